@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it is proven to hold at most this many
+# rows; larger inputs are left to the planner's shuffle joins.
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for a dimension whose row count is checked first.
+
+    Counting is bounded by ``max_rows + 1`` rows, so the check itself never
+    scans more than that. Above the bound the frame is returned unhinted and
+    adaptive execution chooses the join strategy at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
