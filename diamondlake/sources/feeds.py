@@ -393,8 +393,7 @@ def parse_plays(play_feed: DataFrame) -> DataFrame:
 
 def ingest_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
     """Play-by-play rows of known games, one per landed play element."""
-    rows = _known(parse_plays(play_feed), games)
-    return rows.select("sequence", *PLAY_COLUMNS)
+    return known_plays(play_feed, games).select("sequence", *PLAY_COLUMNS)
 
 
 # ---- validation --------------------------------------------------------------------------
@@ -420,3 +419,29 @@ def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
                 .filter(F.col("reason").isNotNull()))
         out = rows if out is None else out.unionByName(rows)
     return out.dropDuplicates(["feed", "sequence"])
+
+
+def known_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
+    """Parsed plays of known games with landing sequence and element position."""
+    return _known(parse_plays(play_feed), games)
+
+
+def own_or_event_hit_data(play: Column) -> Column:
+    """The play's own non-empty hitData, else the first non-empty one among its events."""
+    own = play["hitData"]
+    own_ok = own.isNotNull() & (own != "{}") & (own != "null")
+    return F.when(own_ok, F.from_json(own, HIT_SCHEMA)).otherwise(first_hit_data(play["playEvents"]))
+
+
+def latest_landing_plays(play_feed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Plays of the highest-sequence parseable landing of each wanted key.
+
+    ``keys`` holds the wanted ``key`` values; other landings are dropped
+    before any payload is parsed.
+    """
+    wanted = play_feed.join(keys.select("key").distinct(), "key", "left_semi")
+    parseable = wanted.filter(is_json(F.col("payload")))
+    latest = latest_by_key(parseable.select("key", "sequence"), ["key"], ["sequence"], ["sequence"])
+    chosen = parseable.join(latest, ["key", "sequence"], "left_semi").dropDuplicates(["sequence"])
+    p = chosen.withColumn("j", F.from_json("payload", PLAY_SCHEMA))
+    return p.select("key", "sequence", F.posexplode("j.allPlays").alias("pos", "p"))
