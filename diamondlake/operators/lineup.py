@@ -33,10 +33,17 @@ def batting_with_context(batting: DataFrame, games: DataFrame, teams: DataFrame)
                     "home_score", "away_score"))
 
 
-def _qualifying_lines(batting: DataFrame, games: DataFrame, teams: DataFrame,
+def _qualifying_lines(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                       slot_filter: Column) -> DataFrame:
-    lines = batting.filter(slot_filter & (F.col("at_bats") > 0)).drop("season")
-    return (lines.join(games.select("game_id", "season"), "game_id")
+    """Lines in the slots with at least one at-bat, with season and team name.
+
+    With ``games`` None, ``batting`` is already a context frame (the output
+    of :func:`batting_with_context`), as used when several jobs share one join.
+    """
+    lines = batting.filter(slot_filter & (F.col("at_bats") > 0))
+    if games is None:
+        return lines
+    return (lines.drop("season").join(games.select("game_id", "season"), "game_id")
             .join(_team_names(teams), "team_id", "left"))
 
 
@@ -55,7 +62,7 @@ def _slot_rates(keys: list[str], lines: DataFrame, count_name: str,
     return grouped.select(*cols)
 
 
-def team_slot_stats(batting: DataFrame, games: DataFrame, teams: DataFrame,
+def team_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                     slot: int = 9, min_lines: int = 30) -> DataFrame:
     """Batting rates of one lineup slot per team name and season.
 
@@ -70,7 +77,7 @@ def team_slot_stats(batting: DataFrame, games: DataFrame, teams: DataFrame,
                      F.col("team_name").asc_nulls_last()))
 
 
-def player_slot_stats(batting: DataFrame, games: DataFrame, teams: DataFrame,
+def player_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                       slot: int = 9, min_lines: int = 20) -> DataFrame:
     """Slot batting rates per player, team name and season, most lines first."""
     lines = _qualifying_lines(batting, games, teams, F.col("batting_order") == slot)
@@ -80,7 +87,7 @@ def player_slot_stats(batting: DataFrame, games: DataFrame, teams: DataFrame,
                      F.col("team_name").asc_nulls_last()))
 
 
-def lineup_slot_stats(batting: DataFrame, games: DataFrame, teams: DataFrame,
+def lineup_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                       season: int | None = None, team: str | None = None) -> DataFrame:
     """Rates for every slot one to nine per season and team name, optionally filtered."""
     lines = _qualifying_lines(batting, games, teams, F.col("batting_order").between(1, 9))
@@ -134,7 +141,7 @@ def slot_impact(batting: DataFrame, games: DataFrame, high_scoring: int = 5) ->
         .orderBy(F.col("avg_total_runs").desc_nulls_last(), "ninth_hitter_status"))
 
 
-def team_season_features(batting: DataFrame, games: DataFrame, teams: DataFrame,
+def team_season_features(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                          min_games: int = 30) -> DataFrame:
     """OPS and wOBA of slot nine and of slots one to eight per team-season.
 
@@ -142,9 +149,12 @@ def team_season_features(batting: DataFrame, games: DataFrame, teams: DataFrame,
     the number of distinct games. Rows need both OPS values and at least
     ``min_games`` games.
     """
-    lines = batting.filter(F.col("batting_order").between(1, 9) & (F.col("at_bats") > 0)).drop("season")
-    g = games.select("game_id", "season", (F.col("home_score") + F.col("away_score")).alias("game_total"))
-    j = lines.join(g, "game_id").join(_team_names(teams), "team_id", "left")
+    lines = batting.filter(F.col("batting_order").between(1, 9) & (F.col("at_bats") > 0))
+    if games is None:
+        j = lines.withColumn("game_total", F.col("home_score") + F.col("away_score"))
+    else:
+        g = games.select("game_id", "season", (F.col("home_score") + F.col("away_score")).alias("game_total"))
+        j = lines.drop("season").join(g, "game_id").join(_team_names(teams), "team_id", "left")
     nine = F.col("batting_order") == 9
     top = F.col("batting_order").between(1, 8)
     agg = j.groupBy("season", "team_name").agg(

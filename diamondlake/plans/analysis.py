@@ -104,25 +104,6 @@ r AS (
 SELECT * FROM r WHERE ops_9 IS NOT NULL AND ops_1_8 IS NOT NULL AND games_played >= 30
 """
 
-TEAM_GAME_BATTING_SQL = """
-SELECT game_id, team_id,
-  SUM(COALESCE(at_bats, 0)) AS at_bats, SUM(COALESCE(runs, 0)) AS runs, SUM(COALESCE(hits, 0)) AS hits,
-  SUM(COALESCE(doubles, 0)) AS doubles, SUM(COALESCE(triples, 0)) AS triples,
-  SUM(COALESCE(home_runs, 0)) AS home_runs, SUM(COALESCE(rbi, 0)) AS rbi,
-  SUM(COALESCE(walks, 0)) AS walks, SUM(COALESCE(strikeouts, 0)) AS strikeouts,
-  SUM(COALESCE(stolen_bases, 0)) AS stolen_bases
-FROM box_scores_batting GROUP BY game_id, team_id
-"""
-
-TEAM_GAME_PITCHING_SQL = """
-SELECT game_id, team_id,
-  SUM(COALESCE(CAST(innings_pitched AS DECIMAL(38, 6)), 0))::DOUBLE AS innings_pitched,
-  SUM(COALESCE(hits_allowed, 0)) AS hits_allowed, SUM(COALESCE(runs_allowed, 0)) AS runs_allowed,
-  SUM(COALESCE(earned_runs, 0)) AS earned_runs, SUM(COALESCE(walks, 0)) AS walks,
-  SUM(COALESCE(strikeouts, 0)) AS strikeouts, SUM(COALESCE(home_runs_allowed, 0)) AS home_runs_allowed
-FROM box_scores_pitching GROUP BY game_id, team_id
-"""
-
 BATTING_WITH_CONTEXT_SQL = """
 SELECT b.game_id, b.player_id, b.team_id, t.team_name, g.season, g.game_date, b.batting_order,
   b.at_bats, b.hits, b.doubles, b.triples, b.home_runs, b.walks, b.hit_by_pitch,
