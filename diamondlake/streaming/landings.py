@@ -42,8 +42,8 @@ def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, pars
                        continuous: bool = False):
     """Start (or resume) the stream of one landing folder into ``state_root``.
 
-    ``feed_path`` is a folder receiving landing files, or a single landed
-    Parquet file, which is then read as a one-file stream.
+    ``feed_path`` is a folder receiving landing files (subfolders included),
+    or a single landed Parquet file, which is then read as a one-file stream.
 
     With ``continuous`` false the stream processes what has landed and stops
     (an available-now trigger); otherwise it keeps running and the caller
@@ -52,7 +52,7 @@ def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, pars
     reader = spark.readStream.schema(table_schema(feed_name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(feed_path) if not feed_path.endswith(".parquet") else (
+    stream = reader.option("recursiveFileLookup", "true").parquet(feed_path) if not feed_path.endswith(".parquet") else (
         reader.option("basePath", feed_path.rsplit("/", 1)[0]).parquet(feed_path + "*"))
     writer = (stream.writeStream.foreachBatch(_batch_writer(state_root, feed_name, parse))
               .option("checkpointLocation", f"{state_root}/_checkpoint"))
