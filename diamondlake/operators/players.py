@@ -9,9 +9,9 @@ every player, players are indexed by the distinct character n-grams of their
 lower-cased names (n = 1 to 3). A name is joined only with players sharing
 one n-gram taken from the longest literal (wildcard-free) part of its
 pattern; every real match contains that part, so the candidate set is exact
-before the LIKE check. Names made only of wildcards carry no literal part
-and are matched against all players, a set as small as the number of such
-names.
+before the LIKE check. Names made only of wildcards carry no literal part;
+such a name matches every player whose name is at least as long as its
+count of '_', so it is matched against the lowest id per name length.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondlake.functions.joins import broadcast_if_bounded
+
 GRAM = 3
 
 
@@ -38,7 +40,9 @@ def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
              .groupBy("name").agg(F.min("player_id").alias("player_id")))
 
     pending = names.join(exact.select("name"), "name", "left_anti")
-    pattern = F.concat(F.lit("%"), F.lower(F.col("name")), F.lit("%"))
+    # Backslash is LIKE's escape character; double it so it matches itself.
+    typed = F.regexp_replace(F.lower(F.col("name")), r"\\", r"\\\\")
+    pattern = F.concat(F.lit("%"), typed, F.lit("%"))
     literal_parts = F.split(F.lower(F.col("name")), "[%_]")
     longest = F.aggregate(literal_parts, F.lit(""),
                           lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
@@ -54,8 +58,14 @@ def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
     via_gram = (with_gram.join(index, ["n", "gram"])
                 .filter(F.like(F.col("lname"), F.col("pattern")))
                 .groupBy("name").agg(F.min("player_id").alias("player_id")))
-    wildcard_only = probe.filter(F.col("n") == 0)
-    via_all = (F.broadcast(wildcard_only).join(people, F.like(people["lname"], wildcard_only["pattern"]))
+    # A name made only of wildcards matches every player whose name has at
+    # least as many characters as the name has '_'. Players are reduced to
+    # the lowest id per name length, a table bounded by the longest name.
+    wildcard_only = probe.filter(F.col("n") == 0).select(
+        "name", (F.length("name") - F.length(F.regexp_replace("name", "_", ""))).alias("needed"))
+    by_length = broadcast_if_bounded(people.groupBy(F.length("lname").alias("len"))
+                                     .agg(F.min("player_id").alias("player_id")))
+    via_all = (wildcard_only.join(by_length, by_length["len"] >= wildcard_only["needed"])
                .groupBy("name").agg(F.min("player_id").alias("player_id")))
     substring = via_gram.unionByName(via_all)
 
