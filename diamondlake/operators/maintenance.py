@@ -11,12 +11,14 @@ it repairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.sources.feeds import (
     BATTER_FIELDS, PITCHER_FIELDS, PLAY_COLUMNS, SCHEDULE_COLUMNS, earliest_by_key, latest_by_key,
-    latest_lineups,
+    latest_lineup_arrays,
 )
 
 GAME_OUTPUT = ["game_id", "game_pk", "game_date", "game_datetime", "season", "game_type", "status",
@@ -39,6 +41,27 @@ _GAME_TYPES = {"game_datetime": "timestamp", "venue_id": "bigint", "weather_cond
                "game_duration_minutes": "int"}
 
 
+def _merge(stored: DataFrame, written: DataFrame, keys: list[str], cols: list[str],
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``written`` replace stored rows with the same keys; other rows pass through.
+
+    One full outer join on the keys, so the written side is computed once and
+    a stored row is read once, whether or not it is replaced. Columns in
+    ``keep`` hold the stored value whenever a stored row exists.
+    """
+    hit = "__written"
+    s = stored.select(*keys, *[F.col(c).alias(f"s__{c}") for c in cols], F.lit(True).alias("__stored"))
+    w = written.select(*keys, *[F.col(c).alias(f"w__{c}") for c in cols], F.lit(True).alias(hit))
+    merged = s.join(w, keys, "full_outer")
+
+    def pick(c: str) -> Column:
+        if c in keep:
+            return F.when(F.col("__stored"), F.col(f"s__{c}")).otherwise(F.col(f"w__{c}")).alias(c)
+        return F.when(F.col(hit), F.col(f"w__{c}")).otherwise(F.col(f"s__{c}")).alias(c)
+
+    return merged.select(*keys, *[pick(c) for c in cols])
+
+
 def upsert_games(games: DataFrame, schedule: DataFrame) -> DataFrame:
     """Merge current schedule rows (one per game_pk) into games.
 
@@ -48,12 +71,9 @@ def upsert_games(games: DataFrame, schedule: DataFrame) -> DataFrame:
     """
     sched = schedule.filter(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
     filler = [F.lit(None).cast(t).alias(c) for c, t in _GAME_TYPES.items()]
-    replaced = (games.select("game_id", "game_pk").join(sched, "game_pk")
-                .select("*", *filler).select(*GAME_OUTPUT))
-    new = (sched.join(games.select("game_pk"), "game_pk", "left_anti")
-           .select(F.col("game_pk").alias("game_id"), "*", *filler).select(*GAME_OUTPUT))
-    untouched = games.join(sched.select("game_pk"), "game_pk", "left_anti").select(*GAME_OUTPUT)
-    return untouched.unionByName(replaced).unionByName(new)
+    written = sched.select("*", F.col("game_pk").alias("game_id"), *filler)
+    cols = [c for c in GAME_OUTPUT if c != "game_pk"]
+    return _merge(games, written, ["game_pk"], cols, keep=("game_id",)).select(*GAME_OUTPUT)
 
 
 def _latest_lines(parsed: DataFrame, cols: list[str]) -> DataFrame:
@@ -72,10 +92,9 @@ def upsert_batting_lines(batting: DataFrame, parsed: DataFrame, games: DataFrame
     written = (latest.join(games.select("game_id", "season"), "game_id")
                .select("*", F.lit(None).cast("int").alias("batting_order"),
                        *[F.lit(0).alias(c) for c in ("caught_stealing", "hit_by_pitch", "sacrifice_hits",
-                                                     "sacrifice_flies", "left_on_base")])
-               .select(*BATTING_OUTPUT))
-    kept = batting.join(written.select("game_id", "player_id"), ["game_id", "player_id"], "left_anti")
-    return kept.select(*BATTING_OUTPUT).unionByName(written)
+                                                     "sacrifice_flies", "left_on_base")]))
+    keys = ["game_id", "player_id"]
+    return _merge(batting, written, keys, [c for c in BATTING_OUTPUT if c not in keys])
 
 
 def upsert_pitching_lines(pitching: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
@@ -84,10 +103,9 @@ def upsert_pitching_lines(pitching: DataFrame, parsed: DataFrame, games: DataFra
     latest = _latest_lines(parsed, ["team_id", "line_no", "innings_pitched", *counts])
     written = (latest.join(games.select("game_id", "season"), "game_id")
                .select("*", *[F.lit(0).alias(c) for c in ("hit_batsmen", "pitches_thrown", "strikes", "balls")],
-                       *[F.lit(False).alias(c) for c in ("win", "loss", "save", "hold", "blown_save")])
-               .select(*PITCHING_OUTPUT))
-    kept = pitching.join(written.select("game_id", "player_id"), ["game_id", "player_id"], "left_anti")
-    return kept.select(*PITCHING_OUTPUT).unionByName(written)
+                       *[F.lit(False).alias(c) for c in ("win", "loss", "save", "hold", "blown_save")]))
+    keys = ["game_id", "player_id"]
+    return _merge(pitching, written, keys, [c for c in PITCHING_OUTPUT if c not in keys])
 
 
 def insert_players_if_absent(players: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -144,64 +162,73 @@ def dedupe_stored_plays(plays: DataFrame) -> DataFrame:
     return first.unionByName(loose.select(*first.columns))
 
 
-def _starter_slots(boxscore_feed: DataFrame, games: DataFrame) -> DataFrame:
-    """(game_id, player_id, slot) from each game's latest lineup; the smaller slot if listed twice."""
-    lineup = latest_lineups(boxscore_feed).filter(F.col("player_id").isNotNull())
-    slots = lineup.groupBy("game_pk", "player_id").agg(F.min("batting_order").alias("slot"))
-    return slots.join(games.select("game_id", "game_pk"), "game_pk").select("game_id", "player_id", "slot")
+def _game_lineups(boxscore_feed: DataFrame, games: DataFrame) -> DataFrame:
+    """(game_id, starters): each known game's latest landed lineup as one array."""
+    return (latest_lineup_arrays(boxscore_feed)
+            .join(games.select("game_id", "game_pk"), "game_pk").select("game_id", "starters"))
 
 
-def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
-    """Lines without a slot take their player's slot from the game's latest landed lineup."""
-    unset = batting.filter(F.col("batting_order").isNull())
-    filled = (unset.join(_starter_slots(boxscore_feed, games), ["game_id", "player_id"], "left")
-              .withColumn("batting_order", F.col("slot")).drop("slot"))
-    return batting.filter(F.col("batting_order").isNotNull()).unionByName(filled.select(*batting.columns))
+def _slot_of(starters: Column, player_id: Column) -> Column:
+    """The player's slot in the lineup array, the smaller one if listed twice; NULL if absent."""
+    return F.array_min(F.transform(F.filter(starters, lambda s: s["player_id"] == player_id),
+                                   lambda s: s["batting_order"]))
 
 
-def fill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
-                       min_lines: int = 18) -> DataFrame:
-    """Positional fill: the i-th stored line of a game (by line_no) takes the i-th lineup slot.
+def _repair_unset(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
+                  slot: Callable[[Column, Column], Column]) -> DataFrame:
+    """Lines with a NULL slot take ``slot(starters, player_id)``; other lines pass through.
 
-    The lineup lists away slots then home slots. Only games with an unset
-    slot, a lineup and at least ``min_lines`` lines change, and only their
-    first ``min_lines`` lines.
+    Only unset lines meet the lineups, in one join on game_id against one
+    row per game, so set lines are never shuffled.
     """
-    lineup = latest_lineups(boxscore_feed).filter(F.col("player_id").isNotNull())
-    ordered = lineup.withColumn("i", F.row_number().over(
-        Window.partitionBy("game_pk").orderBy(F.when(F.col("side") == "away", 0).otherwise(1),
-                                              "batting_order", "player_id")) - 1)
-    entries = (ordered.filter(F.col("i") < min_lines)
-               .join(games.select("game_id", "game_pk"), "game_pk").select("game_id", "i", "batting_order"))
-    per_game = batting.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"),
-                                              F.max(F.col("batting_order").isNull().cast("int")).alias("unset"))
-    eligible = (per_game.filter((F.col("n") >= min_lines) & (F.col("unset") == 1)).select("game_id")
-                .join(entries.select("game_id").distinct(), "game_id"))
-    touched = batting.join(eligible, "game_id", "left_semi")
-    numbered = touched.withColumn("i", F.row_number().over(
-        Window.partitionBy("game_id").orderBy("line_no", "player_id")) - 1)
-    assigned = (numbered.join(entries.withColumnRenamed("batting_order", "slot"), ["game_id", "i"], "left")
-                .withColumn("batting_order", F.coalesce(F.col("slot"), F.col("batting_order")))
-                .select(*batting.columns))
-    rest = batting.join(eligible, "game_id", "left_anti")
-    return rest.unionByName(assigned)
+    unset = batting.filter(F.col("batting_order").isNull())
+    lined = unset.join(_game_lineups(boxscore_feed, games), "game_id", "left")
+    filled = lined.withColumn("batting_order", slot(F.col("starters"), F.col("player_id")))
+    return batting.filter(F.col("batting_order").isNotNull()).unionByName(filled.select(*batting.columns))
+
+
+def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
+    """Lines without a slot take their player's slot from the game's latest landed lineup."""
+    return _repair_unset(batting, games, boxscore_feed, _slot_of)
 
 
 def mark_missing_lineups(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
     """Unset slots become 0 in games whose latest landed box score lists no starter."""
-    lineup = latest_lineups(boxscore_feed)
-    no_starter = (lineup.groupBy("game_pk").agg(F.count("player_id").alias("starters"))
-                  .filter(F.col("starters") == 0)
-                  .join(games.select("game_id", "game_pk"), "game_pk").select("game_id"))
-    unset = batting.filter(F.col("batting_order").isNull())
-    marked = (unset.join(no_starter.withColumn("mark", F.lit(0)), "game_id", "left")
-              .withColumn("batting_order", F.col("mark")).select(*batting.columns))
-    return batting.filter(F.col("batting_order").isNotNull()).unionByName(marked)
+    return _repair_unset(batting, games, boxscore_feed,
+                         lambda starters, _: F.when(F.size(starters) == 0, F.lit(0)))
 
 
 def lineup_repair(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
-    """Backfill slots by player from landed lineups, then mark checked games without lineups."""
-    return mark_missing_lineups(backfill_batting_order(batting, games, boxscore_feed), games, boxscore_feed)
+    """Backfill slots by player from landed lineups, then mark checked games without lineups.
+
+    Backfilling never sets a slot in a game without starters, so both steps
+    are one pass: a starter's slot, else 0 when the lineup is empty.
+    """
+    return _repair_unset(batting, games, boxscore_feed, lambda starters, pid: F.coalesce(
+        _slot_of(starters, pid), F.when(F.size(starters) == 0, F.lit(0))))
+
+
+def fill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
+                       min_lines: int = 18) -> DataFrame:
+    """Positional fill: the i-th stored line of a game (by line_no) takes the i-th lineup slot.
+
+    The lineup lists away slots then home slots. Only games with an unset
+    slot, a lineup and at least ``min_lines`` lines change, and only their
+    first ``min_lines`` lines. The lineups join and the per-game window share
+    one partitioning by game_id.
+    """
+    lineups = _game_lineups(boxscore_feed, games).filter(F.size("starters") > 0)
+    lined = batting.join(lineups, "game_id", "left")
+    per_game = Window.partitionBy("game_id")
+    i = F.row_number().over(per_game.orderBy("line_no", "player_id")) - 1
+    n = F.count(F.lit(1)).over(per_game)
+    unset = F.max(F.col("batting_order").isNull().cast("int")).over(per_game)
+    take = (F.col("starters").isNotNull() & (F.col("n") >= min_lines) & (F.col("unset") == 1)
+            & (F.col("i") < min_lines) & (F.col("i") < F.size("starters")))
+    slot = F.element_at(F.col("starters"), (F.col("i") + 1).cast("int"))["batting_order"]
+    return (lined.select("*", i.alias("i"), n.alias("n"), unset.alias("unset"))
+            .withColumn("batting_order", F.when(take, slot).otherwise(F.col("batting_order")))
+            .select(*batting.columns))
 
 
 def backfill_players(players: DataFrame, batting: DataFrame, pitching: DataFrame,

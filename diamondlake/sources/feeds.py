@@ -6,10 +6,16 @@ replayed as identical rows, may be truncated or not JSON at all, and the same
 key may land again with newer content.
 
 Every parser reads scalars as text and types them with the lenient helpers,
-so one odd value never voids a whole payload. Payloads that are not valid
-JSON are left out here and listed by :func:`payload_quarantine`. Nested lists
-are unpacked with array functions inside each row; the only shuffles are the
-joins to ``games`` and the per-key choice of the winning landing.
+so one odd value never voids a whole payload. A payload that is not valid
+JSON parses to a record of NULL fields and so yields no rows; such landings
+are listed by :func:`payload_quarantine`. Nested lists are unpacked with
+array functions inside each row; the only shuffles are the joins to ``games``
+and the per-key choice of the winning landing.
+
+Each payload is parsed exactly once. Conditions on parsed fields are folded
+into the arrays that are exploded rather than written as filters: the
+optimizer pushes a filter below the projection that parses the payload and
+would parse it again to evaluate the condition.
 """
 
 from __future__ import annotations
@@ -66,8 +72,8 @@ def is_json(payload: Column) -> Column:
 
 
 def _parsed(feed: DataFrame, schema: str) -> DataFrame:
-    """Valid-JSON landings with the payload parsed as ``j``."""
-    return feed.filter(is_json(F.col("payload"))).withColumn("j", F.from_json("payload", schema))
+    """Landings with the payload parsed as ``j``; invalid JSON gives NULL fields."""
+    return feed.withColumn("j", F.from_json("payload", schema))
 
 
 def _known(df: DataFrame, games: DataFrame, key: str = "key") -> DataFrame:
@@ -107,21 +113,26 @@ def earliest_by_key(rows: DataFrame, key: list[str], order: list[str], cols: lis
 
 
 def ingest_teams(team_feed: DataFrame, teams: DataFrame | None = None) -> DataFrame:
-    """Teams after applying landings: the highest-sequence landing wins per team id."""
+    """Teams after applying landings: the highest-sequence landing wins per team id.
+
+    Stored teams enter the same choice as candidates older than any landing,
+    so stored teams that no landing mentions stay unchanged.
+    """
     cols = ["team_name", "team_abbr", "division", "league"]
-    latest = latest_by_key(parse_teams(team_feed), ["team_id"], ["sequence", "pos"], cols)
-    if teams is None:
-        return latest
-    kept = teams.select("team_id", *cols).join(latest.select("team_id"), "team_id", "left_anti")
-    return kept.unionByName(latest)
+    candidates = parse_teams(team_feed).select("team_id", "sequence", "pos", *cols)
+    if teams is not None:
+        stored = teams.select("team_id", F.lit(None).cast("bigint").alias("sequence"),
+                              F.lit(None).cast("int").alias("pos"), *cols)
+        candidates = stored.unionByName(candidates)
+    return latest_by_key(candidates, ["team_id"], ["sequence", "pos"], cols)
 
 
 # ---- schedule ----------------------------------------------------------------------------
 
 def parse_schedule(schedule_feed: DataFrame) -> DataFrame:
     """Every usable schedule entry with its landing sequence and position."""
-    p = _parsed(schedule_feed, SCHEDULE_SCHEMA).select(
-        "sequence", F.posexplode("j").alias("pos", "e"))
+    entries = F.coalesce(F.col("j"), F.array().cast(SCHEDULE_SCHEMA))
+    p = _parsed(schedule_feed, SCHEDULE_SCHEMA).select("sequence", F.posexplode(entries).alias("pos", "e"))
     game_date = lenient_date(F.col("e.game_date"))
     season_text = F.col("e.season")
     season = F.coalesce(F.when(season_text.rlike("^[0-9]+$"), season_text.try_cast("int")),
@@ -244,47 +255,80 @@ def players_from_boxscores(boxscore_feed: DataFrame, games: DataFrame) -> DataFr
     return earliest_by_key(rows, ["player_id"], ["sequence", "pos"], PLAYER_COLUMNS)
 
 
+def _starter_array() -> Column:
+    """The starters of a parsed box score as an array of (side, batting_order, player_id).
+
+    Starters are map entries whose battingOrder is exactly 100, 200, ... 900
+    and whose key is 'ID' followed by the player id; a player listed twice
+    on one side counts once. Away entries come before home entries.
+    """
+    def side_starters(side: str) -> Column:
+        entries = F.map_entries(F.coalesce(F.col(f"j.{side}.players"),
+                                           F.create_map().cast("map<string,struct<battingOrder:string>>")))
+        typed = F.transform(entries, lambda e: F.struct(
+            F.lit(side).alias("side"),
+            F.when(e["value"]["battingOrder"].isin(*STARTER_ORDERS),
+                   (e["value"]["battingOrder"].cast("int") / 100).cast("int")).alias("batting_order"),
+            F.regexp_extract(e["key"], r"^ID([0-9]+)$", 1).try_cast("long").alias("player_id")))
+        kept = F.filter(typed, lambda x: x["batting_order"].isNotNull() & x["player_id"].isNotNull())
+        return F.array_sort(kept)
+
+    both = F.concat(side_starters("away"), side_starters("home"))
+    # array_sort orders by (side, batting_order, player_id); drop a repeated player per side.
+    return F.filter(both, lambda x, i: (i == 0) | ~F.exists(
+        F.slice(both, F.lit(1), i), lambda y: (y["side"] == x["side"]) & (y["player_id"] == x["player_id"])))
+
+
+def _landing_lineups(boxscore_feed: DataFrame) -> DataFrame:
+    """Per landing that parses and carries gameId: game_pk, sequence and its starters array."""
+    p = _parsed(boxscore_feed, BOXSCORE_SCHEMA)
+    game_pk = int_or_null(F.col("j.gameId"), "long")
+    per_landing = p.select("sequence", game_pk.alias("game_pk"),
+                           F.when(F.col("j.gameId").isNotNull(), _starter_array()).alias("starters"))
+    # One row per landing that carries a usable gameId; the array is exploded,
+    # so the condition stays inside the projection that parses the payload.
+    return per_landing.select(
+        "sequence", F.explode(F.when(F.col("game_pk").isNotNull(), F.array(F.struct(
+            F.col("game_pk"), F.col("starters"))))).alias("l")).select(
+        "sequence", "l.game_pk", "l.starters")
+
+
 def starting_lineups(boxscore_feed: DataFrame) -> DataFrame:
     """Starters (batting order exactly 100, 200, ... 900) of every landing that carries gameId."""
-    p = _parsed(boxscore_feed, BOXSCORE_SCHEMA).filter(F.col("j.gameId").isNotNull())
-    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"j.{s}.players").alias("players"))
-                      for s in ("away", "home")])
-    per_side = p.select("sequence", int_or_null(F.col("j.gameId"), "long").alias("game_pk"),
-                        F.explode(sides).alias("s"))
-    entries = per_side.select("sequence", "game_pk", F.col("s.side").alias("side"),
-                              F.explode(F.col("s.players")).alias("pkey", "pval"))
-    order = F.col("pval.battingOrder")
-    starters = entries.filter(order.isin(*STARTER_ORDERS)).select(
-        "sequence", "game_pk", "side", (order.cast("int") / 100).cast("int").alias("batting_order"),
-        F.regexp_extract("pkey", r"^ID([0-9]+)$", 1).try_cast("long").alias("player_id"))
-    return (starters.filter(F.col("player_id").isNotNull() & F.col("game_pk").isNotNull())
-            .dropDuplicates(["sequence", "side", "player_id"])
+    landings = _landing_lineups(boxscore_feed).dropDuplicates(["sequence"])
+    starters = landings.select("sequence", "game_pk", F.explode("starters").alias("s"))
+    return (starters.select("sequence", "game_pk", "s.side", "s.batting_order", "s.player_id")
             .orderBy("sequence", "side", "batting_order", "player_id"))
 
 
+def latest_lineup_arrays(boxscore_feed: DataFrame) -> DataFrame:
+    """Per game_pk, the starters array of its highest-sequence landing that carries gameId.
+
+    The array lists away starters then home starters, each side by slot; it
+    is empty when that landing names no starter. The latest landing is chosen
+    by a partial max_by, so each payload is parsed once and only one starters
+    array per game crosses the shuffle.
+    """
+    return latest_by_key(_landing_lineups(boxscore_feed), ["game_pk"], ["sequence"], ["starters"])
+
+
 def latest_lineups(boxscore_feed: DataFrame) -> DataFrame:
     """Starters of the highest-sequence landing per game that parses and carries gameId.
 
-    One row per (game_pk, side, player_id). ``has_lineup`` marks landings
-    with at least one starter; games whose latest such landing lists none
-    appear once with NULL player fields and ``has_lineup`` false.
+    One row per (game_pk, side, player_id); games whose latest such landing
+    lists no starter appear once with NULL side, slot and player.
     """
-    p = _parsed(boxscore_feed, BOXSCORE_SCHEMA).filter(F.col("j.gameId").isNotNull())
-    latest = latest_by_key(p.select(int_or_null(F.col("j.gameId"), "long").alias("game_pk"), "sequence"),
-                           ["game_pk"], ["sequence"], ["sequence"]).withColumnRenamed("sequence", "latest")
-    starters = starting_lineups(boxscore_feed)
-    chosen = latest.join(starters, (latest.game_pk == starters.game_pk) & (latest.latest == starters.sequence),
-                         "left").select(latest.game_pk, "side", "batting_order", "player_id")
-    return chosen.filter(F.col("game_pk").isNotNull())
+    chosen = latest_lineup_arrays(boxscore_feed).select("game_pk", F.explode_outer("starters").alias("s"))
+    return chosen.select("game_pk", "s.side", "s.batting_order", "s.player_id")
 
 
 # ---- people ------------------------------------------------------------------------------
 
 def parse_people(person_feed: DataFrame) -> DataFrame:
     """Usable person landings: the first person has a non-empty full name."""
-    p = _parsed(person_feed, PERSON_SCHEMA).select(
-        "key", "sequence", F.try_element_at(F.col("j.people"), F.lit(1)).alias("x"))
-    p = p.filter(F.col("x.fullName").isNotNull() & (F.col("x.fullName") != ""))
+    first = F.slice(F.coalesce(F.col("j.people"), F.array()), 1, 1)
+    usable = F.filter(first, lambda x: x["fullName"].isNotNull() & (x["fullName"] != ""))
+    p = _parsed(person_feed, PERSON_SCHEMA).select("key", "sequence", F.explode(usable).alias("x"))
     return p.select(
         F.col("key").alias("player_id"), "sequence", F.col("x.fullName").alias("full_name"),
         _blank(F.col("x.firstName")).alias("first_name"), _blank(F.col("x.lastName")).alias("last_name"),
@@ -299,9 +343,10 @@ def ingest_people(person_feed: DataFrame) -> DataFrame:
 
 def person_names(person_feed: DataFrame) -> DataFrame:
     """Distinct non-empty names of the first person in parseable person landings."""
-    p = _parsed(person_feed, PERSON_SCHEMA).select(
-        F.try_element_at(F.col("j.people"), F.lit(1)).getField("fullName").alias("name"))
-    return p.filter(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
+    first = F.slice(F.coalesce(F.col("j.people"), F.array()), 1, 1)
+    names = F.filter(F.transform(first, lambda x: x["fullName"]),
+                     lambda n: n.isNotNull() & (n != ""))
+    return _parsed(person_feed, PERSON_SCHEMA).select(F.explode(names).alias("name")).distinct()
 
 
 # ---- plays -------------------------------------------------------------------------------
