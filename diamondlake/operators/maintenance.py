@@ -262,7 +262,9 @@ def patch_coordinates(plays: DataFrame, worklist: DataFrame, games: DataFrame,
                             ["key", "at_bat_index"], ["pos"], ["x", "y"])
     patch = (first.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
              .join(listed, ["key", "at_bat_index"]).select("game_id", "at_bat_index", "x", "y"))
-    touched = plays.join(patch, ["game_id", "at_bat_index"])
-    patched = touched.withColumn("coord_x", F.col("x")).withColumn("coord_y", F.col("y")).drop("x", "y")
-    rest = plays.join(patch.select("game_id", "at_bat_index"), ["game_id", "at_bat_index"], "left_anti")
-    return rest.unionByName(patched.select(*plays.columns))
+    # One left join: the patch holds at most one row per key, so stored rows
+    # (repeated ones included) are neither lost nor multiplied.
+    joined = plays.join(patch, ["game_id", "at_bat_index"], "left")
+    return (joined.withColumn("coord_x", F.coalesce(F.col("x"), F.col("coord_x")))
+            .withColumn("coord_y", F.coalesce(F.col("y"), F.col("coord_y")))
+            .select(*plays.columns))

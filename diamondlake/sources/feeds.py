@@ -41,15 +41,16 @@ BOXSCORE_SCHEMA = (f"gameId string, teamInfo struct<away struct<id string>, home
                    f"awayBatters array<{_BATTER}>, homeBatters array<{_BATTER}>, "
                    f"awayPitchers array<{_PITCHER}>, homePitchers array<{_PITCHER}>, "
                    f"away {_SIDE}, home {_SIDE}")
-PLAY_SCHEMA = ("allPlays array<struct<playId string, atBatIndex string, playEndTime string, "
-               "about struct<inning string, halfInning string>, "
-               "result struct<eventType string, description string, type string, rbi string, "
-               "runners array<struct<runs string>>>, "
-               "matchup struct<batter struct<id string>, pitcher struct<id string>>, "
-               "count struct<outs string, balls string, strikes string>, "
-               "pitchData struct<pitchType string, startSpeed string>, "
-               "runners array<struct<movement struct<end string>, details struct<runner struct<id string>>>>, "
-               "playEvents array<struct<hitData string>>, hitData string>>")
+_PLAY = ("struct<playId string, atBatIndex string, playEndTime string, "
+         "about struct<inning string, halfInning string>, "
+         "result struct<eventType string, description string, type string, rbi string, "
+         "runners array<struct<runs string>>>, "
+         "matchup struct<batter struct<id string>, pitcher struct<id string>>, "
+         "count struct<outs string, balls string, strikes string>, "
+         "pitchData struct<pitchType string, startSpeed string>, "
+         "runners array<struct<movement struct<end string>, details struct<runner struct<id string>>>>, "
+         "playEvents array<struct<hitData string>>, hitData string>")
+PLAY_SCHEMA = f"allPlays array<{_PLAY}>"
 HIT_SCHEMA = ("launchSpeed string, launchAngle string, totalDistance string, trajectory string, "
               "hardness string, location string, coordinates struct<coordX string, coordY string>")
 PERSON_SCHEMA = ("people array<struct<id string, fullName string, firstName string, lastName string, "
@@ -458,10 +459,14 @@ def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, feed in feeds.items():
         key = F.col("season").cast("long") if name == "team_feed" else F.col("key")
-        v = F.try_parse_json(F.col("payload"))
+        checked = feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), "payload",
+                              F.try_parse_json(F.col("payload")).alias("v"))
+        v = F.col("v")
         reason = F.when(v.isNull(), "not_json").when(~_shape_ok(name, v, F.col("payload")), "bad_shape")
-        rows = (feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), reason.alias("reason"))
-                .filter(F.col("reason").isNotNull()))
+        # The reason is exploded rather than filtered on, so the payload is
+        # parsed once: a filter would be pushed below the parse and repeat it.
+        rows = checked.select("feed", "sequence", "key",
+                              F.explode(F.filter(F.array(reason), lambda r: r.isNotNull())).alias("reason"))
         out = rows if out is None else out.unionByName(rows)
     return out.dropDuplicates(["feed", "sequence"])
 
@@ -482,11 +487,16 @@ def latest_landing_plays(play_feed: DataFrame, keys: DataFrame) -> DataFrame:
     """Plays of the highest-sequence parseable landing of each wanted key.
 
     ``keys`` holds the wanted ``key`` values; other landings are dropped
-    before any payload is parsed.
+    before any payload is parsed. Each wanted payload is parsed once: the
+    parse also tells whether the text is valid JSON, and only the plays of
+    the winning landing per key leave the partial aggregation.
     """
     wanted = play_feed.join(keys.select("key").distinct(), "key", "left_semi")
-    parseable = wanted.filter(is_json(F.col("payload")))
-    latest = latest_by_key(parseable.select("key", "sequence"), ["key"], ["sequence"], ["sequence"])
-    chosen = parseable.join(latest, ["key", "sequence"], "left_semi").dropDuplicates(["sequence"])
-    p = chosen.withColumn("j", F.from_json("payload", PLAY_SCHEMA))
-    return p.select("key", "sequence", F.posexplode("j.allPlays").alias("pos", "p"))
+    parsed = wanted.select("key", "sequence", "payload", F.from_json(
+        "payload", PLAY_SCHEMA + ", _bad string", {"columnNameOfCorruptRecord": "_bad"}).alias("j"))
+    valid = F.col("j._bad").isNull() | is_json(F.col("payload"))
+    landings = parsed.select("key", F.explode(F.when(valid, F.array(F.struct(
+        F.col("sequence"), F.coalesce(F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>")).alias("plays")))))
+        .alias("l")).select("key", "l.sequence", "l.plays")
+    latest = latest_by_key(landings, ["key"], ["sequence"], ["sequence", "plays"])
+    return latest.select("key", "sequence", F.posexplode("plays").alias("pos", "p"))
