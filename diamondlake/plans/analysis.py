@@ -113,6 +113,137 @@ LEFT JOIN teams t ON b.team_id = t.team_id
 """
 
 
+# Reports over the slot tables, stated in SQL over the same stored tables.
+_TS, _PS, _LS = (f"({TEAM_SLOT_STATS_SQL})", f"({PLAYER_SLOT_STATS_SQL})",
+                 f"({LINEUP_SLOT_STATS_SQL})")
+
+LEAGUE_TREND_SQL = f"SELECT season, AVG(avg_ops) AS mean_ops FROM {_TS} s GROUP BY season"
+
+TEAM_SUMMARY_SQL = f"""
+SELECT AVG(avg_ops) AS mean_ops, MAX(avg_ops) AS max_ops, MIN(avg_ops) AS min_ops,
+       COUNT(*) AS team_seasons
+FROM {_TS} s
+"""
+
+PLAYER_SUMMARY_SQL = f"""
+SELECT COUNT(DISTINCT player_id) AS players, COALESCE(MAX(games_batting_ninth), 0) AS max_games
+FROM {_PS} s
+"""
+
+LINEUP_PROFILE_SQL = f"""
+SELECT batting_order, AVG(avg_ops) AS mean_ops, SUM(plate_appearances) AS plate_appearances
+FROM {_LS} s GROUP BY batting_order
+"""
+
+LINEUP_GAP_SQL = f"""
+WITH p AS ({LINEUP_PROFILE_SQL}),
+a AS (SELECT MAX(CASE WHEN batting_order = 9 THEN mean_ops END) AS slot9_ops,
+             AVG(CASE WHEN batting_order BETWEEN 1 AND 8 THEN mean_ops END) AS slots_1_8_ops,
+             AVG(mean_ops) AS all_slots_ops
+      FROM p)
+SELECT slot9_ops, slots_1_8_ops, slot9_ops - slots_1_8_ops AS gap, all_slots_ops FROM a
+"""
+
+TEAM_LINEUP_GAPS_SQL = f"""
+WITH l AS (SELECT * FROM {_LS} s WHERE team_name IS NOT NULL),
+first9 AS (
+  SELECT team_name, avg_ops AS slot9_ops FROM l WHERE batting_order = 9
+  QUALIFY row_number() OVER (PARTITION BY team_name ORDER BY season) = 1),
+rest AS (
+  SELECT team_name, AVG(CASE WHEN batting_order BETWEEN 1 AND 8 THEN avg_ops END) AS ops_1_8
+  FROM l GROUP BY team_name)
+SELECT rest.team_name, first9.slot9_ops, rest.ops_1_8, first9.slot9_ops - rest.ops_1_8 AS gap
+FROM rest LEFT JOIN first9 ON rest.team_name = first9.team_name
+"""
+
+TEAM_SEASON_PIVOT_SQL = f"""
+SELECT team_name, {", ".join(f"AVG(CASE WHEN season = {y} THEN avg_ops END) AS ops_{y}"
+                             for y in range(2020, 2027))}
+FROM {_TS} s WHERE team_name IS NOT NULL GROUP BY team_name
+"""
+
+TOP_TEAM_SEASONS_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER (ORDER BY avg_ops DESC NULLS LAST, season DESC,
+                                     team_name ASC NULLS LAST) AS rank,
+         team_name, season, avg_ops
+  FROM {_TS} s),
+t AS (SELECT * FROM r WHERE rank <= 15)
+SELECT rank, team_name, season, avg_ops, AVG(avg_ops) OVER () AS top_mean_ops FROM t
+"""
+
+TOP_TEAMS_IN_SEASON_SQL = f"""
+SELECT season, rank, team_name, avg_ops FROM (
+  SELECT season, team_name, avg_ops,
+         row_number() OVER (PARTITION BY season
+                            ORDER BY avg_ops DESC NULLS LAST, team_name ASC NULLS LAST) AS rank
+  FROM {_TS} s) r
+WHERE rank <= 10
+"""
+
+TOP_TEAM_TRENDS_SQL = f"""
+WITH named AS (SELECT * FROM {_TS} s WHERE team_name IS NOT NULL),
+means AS (SELECT team_name, AVG(avg_ops) AS team_mean_ops FROM named GROUP BY team_name),
+best AS (SELECT * FROM means ORDER BY team_mean_ops DESC NULLS LAST, team_name LIMIT 8)
+SELECT named.team_name, named.season, named.avg_ops, best.team_mean_ops
+FROM named JOIN best ON named.team_name = best.team_name
+"""
+
+COMPARED_SEASON, COMPARED_TEAM = 2025, "Northgate Ospreys"
+
+SEASON_COMPARISON_SQL = f"""
+WITH s AS (SELECT * FROM {_TS} x WHERE season = {COMPARED_SEASON})
+SELECT team_name, avg_ops, AVG(avg_ops) OVER () AS season_mean_ops,
+       COALESCE(team_name = '{COMPARED_TEAM}', FALSE) AS is_team
+FROM s WHERE EXISTS (SELECT 1 FROM s WHERE team_name = '{COMPARED_TEAM}')
+"""
+
+TEAM_VS_LEAGUE_TREND_SQL = f"""
+WITH s AS (SELECT * FROM {_TS} x),
+league AS (SELECT season, AVG(avg_ops) AS league_ops FROM s GROUP BY season)
+SELECT s.season, s.avg_ops AS team_ops, league.league_ops
+FROM s JOIN league ON s.season = league.season
+WHERE s.team_name = '{COMPARED_TEAM}'
+"""
+
+MOST_FREQUENT_SLOT_HITTERS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY games_batting_ninth DESC, player_id, season,
+                                     team_name ASC NULLS LAST) AS rank,
+         player_id, team_name, season, games_batting_ninth,
+         CAST(player_id AS VARCHAR) || ' (' || team_name || ')' AS label
+  FROM {_PS} s) r
+WHERE rank <= 15
+"""
+
+BEST_SLOT_HITTERS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg_ops DESC NULLS LAST, player_id, season,
+                                     team_name ASC NULLS LAST) AS rank,
+         player_id, team_name, season, games_batting_ninth, avg_ops
+  FROM {_PS} s WHERE games_batting_ninth >= 50) r
+WHERE rank <= 10
+"""
+
+OPS_EXTREMES_SQL = f"""
+WITH s AS (SELECT team_name, season, avg_ops FROM {_TS} x WHERE avg_ops IS NOT NULL),
+best AS (SELECT 'best' AS kind, team_name, season, avg_ops AS ops FROM s
+         ORDER BY avg_ops DESC, season, team_name NULLS LAST LIMIT 1),
+worst AS (SELECT 'worst' AS kind, team_name, season, avg_ops AS ops FROM s
+          ORDER BY avg_ops, season, team_name NULLS LAST LIMIT 1),
+team AS (SELECT 'best_team' AS kind, team_name, CAST(NULL AS INTEGER) AS season, AVG(avg_ops) AS ops
+         FROM s WHERE team_name IS NOT NULL GROUP BY team_name
+         ORDER BY ops DESC, team_name LIMIT 1)
+SELECT * FROM best UNION ALL SELECT * FROM worst UNION ALL SELECT * FROM team
+"""
+
+FILTER_TEAM_SEASONS_SQL = f"SELECT * FROM {_TS} s WHERE season = {COMPARED_SEASON}"
+
+SEARCH_PATTERN = "a[lr]"
+
+SEARCH_TEAMS_SQL = f"SELECT * FROM {_TS} s WHERE regexp_matches(team_name, '{SEARCH_PATTERN}', 'i')"
+
+
 def _tables(spark: SparkSession, root: str):
     w = Warehouse(spark, root)
     return w.box_scores_batting, w.games, w.teams
@@ -202,11 +333,11 @@ def top_team_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return reports.season_comparison(team_slot_stats(spark, root), 2025, "Northgate Ospreys")
+    return reports.season_comparison(team_slot_stats(spark, root), COMPARED_SEASON, COMPARED_TEAM)
 
 
 def team_vs_league_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.team_vs_league_trend(team_slot_stats(spark, root), "Northgate Ospreys")
+    return reports.team_vs_league_trend(team_slot_stats(spark, root), COMPARED_TEAM)
 
 
 def most_frequent_slot_hitters(spark: SparkSession, root: str) -> DataFrame:
@@ -222,8 +353,8 @@ def ops_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_team_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return reports.filter_team_seasons(team_slot_stats(spark, root), season=2025)
+    return reports.filter_team_seasons(team_slot_stats(spark, root), season=COMPARED_SEASON)
 
 
 def search_teams(spark: SparkSession, root: str) -> DataFrame:
-    return reports.search_teams(team_slot_stats(spark, root), "a[lr]")
+    return reports.search_teams(team_slot_stats(spark, root), SEARCH_PATTERN)

@@ -21,6 +21,19 @@ def test_job_matches_reference_sql(spark, mod, job, sql, folder):
     assert_same_rows(getattr(mod, job)(spark, root), sql, root)
 
 
+REPORTS = [c for c in CASES if c[0] is analysis]
+
+
+@pytest.mark.parametrize("mod,job,sql", REPORTS, ids=[c[1] for c in REPORTS])
+def test_report_matches_reference_sql_at_larger_scale(spark, mod, job, sql):
+    """At sf0.1 the flagship has rows, so the reports built on it are not empty."""
+    import os
+    from conftest import data_root
+
+    root = os.path.join(data_root(), "sf0.1")
+    assert_same_rows(getattr(mod, job)(spark, root), sql, root)
+
+
 def test_flagship_has_rows_at_larger_scale(spark):
     import os
     from conftest import data_root
