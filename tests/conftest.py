@@ -5,22 +5,17 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 
 from diamondlake.session import build_session
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
     probe = build_session("diamondlake-tests", master="local[4]", shuffle_partitions=8)
     if not (probe.conf.get("spark.checkpoint.dir", None) or probe.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="diamondlake-tests-")
@@ -42,38 +37,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if v is not None and type(v).__name__ == "Decimal":
-        return round(float(v), 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duckdb_rows(sql: str, folder: str) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v) for v in r) for r in out), key=repr)
-
-
-def assert_same_rows(df, sql: str, folder: str):
-    got, want = rows_of(df), duckdb_rows(sql, folder)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root, rows_of
+from support import data_root, rows_of
 from diamondlake.operators import maintenance as M
 from diamondlake.sources import feeds
 from diamondlake.sources.tables import Warehouse

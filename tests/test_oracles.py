@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from diamondlake.plans import analysis, games, spray
 
 CASES = [(mod, name[:-4].lower(), getattr(mod, name))
@@ -15,7 +15,7 @@ CASES = [(mod, name[:-4].lower(), getattr(mod, name))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, mod, job, sql, folder):
     import os
-    from conftest import data_root
+    from support import data_root
 
     root = os.path.join(data_root(), folder)
     assert_same_rows(getattr(mod, job)(spark, root), sql, root)
@@ -28,7 +28,7 @@ REPORTS = [c for c in CASES if c[0] is analysis]
 def test_report_matches_reference_sql_at_larger_scale(spark, mod, job, sql):
     """At sf0.1 the flagship has rows, so the reports built on it are not empty."""
     import os
-    from conftest import data_root
+    from support import data_root
 
     root = os.path.join(data_root(), "sf0.1")
     assert_same_rows(getattr(mod, job)(spark, root), sql, root)
@@ -36,7 +36,7 @@ def test_report_matches_reference_sql_at_larger_scale(spark, mod, job, sql):
 
 def test_flagship_has_rows_at_larger_scale(spark):
     import os
-    from conftest import data_root
+    from support import data_root
 
     root = os.path.join(data_root(), "sf0.1")
     assert_same_rows(analysis.team_slot_stats(spark, root), analysis.TEAM_SLOT_STATS_SQL, root)

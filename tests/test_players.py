@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from conftest import data_root
+from support import data_root
 from diamondlake.operators.players import resolve_players
 from diamondlake.sources import feeds
 from diamondlake.sources.tables import Warehouse

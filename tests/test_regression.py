@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from support import data_root
 from diamondlake.operators import regression
 from diamondlake.plans import analysis
 
