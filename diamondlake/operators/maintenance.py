@@ -11,7 +11,7 @@ it repairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,25 +62,36 @@ def _merge(stored: DataFrame, written: DataFrame, keys: list[str], cols: list[st
     return merged.select(*keys, *[pick(c) for c in cols])
 
 
-def upsert_games(games: DataFrame, schedule: DataFrame) -> DataFrame:
+def _carried(written: DataFrame, stored: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Written rows with the carried stored columns: the load time for created_at, else NULL."""
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    return written.select("*", *[
+        (F.current_timestamp() if c == "created_at" else F.lit(None)).cast(types[c]).alias(c)
+        for c in carry])
+
+
+def upsert_games(games: DataFrame, schedule: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Merge current schedule rows (one per game_pk) into games.
 
     A stored game keeps its local id and takes every schedule value; columns
     the schedule does not carry become NULL. A new game gets its feed id as
-    local id. Rows lacking a team are not written.
+    local id. Rows lacking a team are not written. Stored columns named in
+    ``carry`` (such as created_at) are kept for unchanged games and set
+    fresh for written ones.
     """
     sched = schedule.filter(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
     filler = [F.lit(None).cast(t).alias(c) for c, t in _GAME_TYPES.items()]
-    written = sched.select("*", F.col("game_pk").alias("game_id"), *filler)
-    cols = [c for c in GAME_OUTPUT if c != "game_pk"]
-    return _merge(games, written, ["game_pk"], cols, keep=("game_id",)).select(*GAME_OUTPUT)
+    written = _carried(sched.select("*", F.col("game_pk").alias("game_id"), *filler), games, carry)
+    cols = [c for c in GAME_OUTPUT if c != "game_pk"] + list(carry)
+    return _merge(games, written, ["game_pk"], cols, keep=("game_id",)).select(*GAME_OUTPUT, *carry)
 
 
 def _latest_lines(parsed: DataFrame, cols: list[str]) -> DataFrame:
     return latest_by_key(parsed, ["game_id", "player_id"], ["sequence", "line_no"], cols)
 
 
-def upsert_batting_lines(batting: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
+def upsert_batting_lines(batting: DataFrame, parsed: DataFrame, games: DataFrame,
+                         carry: Sequence[str] = ()) -> DataFrame:
     """Merge parsed batting lines: per game and player the highest landing sequence wins.
 
     Stored lines count as older than any landing. A written line takes the
@@ -94,10 +105,12 @@ def upsert_batting_lines(batting: DataFrame, parsed: DataFrame, games: DataFrame
                        *[F.lit(0).alias(c) for c in ("caught_stealing", "hit_by_pitch", "sacrifice_hits",
                                                      "sacrifice_flies", "left_on_base")]))
     keys = ["game_id", "player_id"]
-    return _merge(batting, written, keys, [c for c in BATTING_OUTPUT if c not in keys])
+    cols = [c for c in BATTING_OUTPUT if c not in keys] + list(carry)
+    return _merge(batting, _carried(written, batting, carry), keys, cols)
 
 
-def upsert_pitching_lines(pitching: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
+def upsert_pitching_lines(pitching: DataFrame, parsed: DataFrame, games: DataFrame,
+                          carry: Sequence[str] = ()) -> DataFrame:
     """Merge parsed pitching lines: per game and pitcher the highest landing sequence wins."""
     counts = [dst for _, dst in PITCHER_FIELDS]
     latest = _latest_lines(parsed, ["team_id", "line_no", "innings_pitched", *counts])
@@ -105,14 +118,19 @@ def upsert_pitching_lines(pitching: DataFrame, parsed: DataFrame, games: DataFra
                .select("*", *[F.lit(0).alias(c) for c in ("hit_batsmen", "pitches_thrown", "strikes", "balls")],
                        *[F.lit(False).alias(c) for c in ("win", "loss", "save", "hold", "blown_save")]))
     keys = ["game_id", "player_id"]
-    return _merge(pitching, written, keys, [c for c in PITCHING_OUTPUT if c not in keys])
+    cols = [c for c in PITCHING_OUTPUT if c not in keys] + list(carry)
+    return _merge(pitching, _carried(written, pitching, carry), keys, cols)
+
+
+def new_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidate rows whose player id is not stored yet, shaped as player rows."""
+    return (candidates.join(players.select("player_id"), "player_id", "left_anti")
+            .withColumn("current_team_id", F.lit(None).cast("bigint")).select(*PLAYER_OUTPUT))
 
 
 def insert_players_if_absent(players: DataFrame, candidates: DataFrame) -> DataFrame:
     """Stored players unchanged plus candidates whose id is not stored yet."""
-    new = (candidates.join(players.select("player_id"), "player_id", "left_anti")
-           .withColumn("current_team_id", F.lit(None).cast("bigint")).select(*PLAYER_OUTPUT))
-    return players.select(*PLAYER_OUTPUT).unionByName(new)
+    return players.select(*PLAYER_OUTPUT).unionByName(new_players(players, candidates))
 
 
 def fit_to_table(rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -122,19 +140,29 @@ def fit_to_table(rows: DataFrame, target: DataFrame) -> DataFrame:
                          else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields])
 
 
-def append_plays(plays: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
-    """Stored plays plus, for each new (game, play index), the row of the latest landing.
+def new_plays(plays: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
+    """For each (game, play index) not stored yet, the row of the latest landing.
 
-    Within that landing the first play carrying the index is taken.
+    Within that landing the first play carrying the index is taken. Keys are
+    compared null-safely, so appending the same landings again adds nothing.
+    The rows are fitted to the stored table's columns (without created_at).
     """
     cols = [c for c in PLAY_COLUMNS if c not in ("game_id", "at_bat_index")]
     ranked = parsed.withColumn("neg_pos", -F.col("pos")) if "pos" in parsed.columns else \
         parsed.withColumn("neg_pos", F.lit(0))
     latest = latest_by_key(ranked, ["game_id", "at_bat_index"], ["sequence", "neg_pos"], cols)
-    new = (latest.join(plays.select("game_id", "at_bat_index"), ["game_id", "at_bat_index"], "left_anti")
-           .join(games.select("game_id", "season"), "game_id"))
+    stored_keys = plays.select(F.col("game_id").alias("s_game"), F.col("at_bat_index").alias("s_index"))
+    unseen = latest.join(stored_keys, (F.col("game_id") == F.col("s_game"))
+                         & F.col("at_bat_index").eqNullSafe(F.col("s_index")), "left_anti")
+    new = unseen.join(games.select("game_id", "season"), "game_id")
+    stored = plays.drop("created_at") if "created_at" in plays.columns else plays
+    return fit_to_table(new, stored)
+
+
+def append_plays(plays: DataFrame, parsed: DataFrame, games: DataFrame) -> DataFrame:
+    """Stored plays, repeated rows included, plus the new plays of the landings."""
     stored = plays.drop("created_at") if "created_at" in plays.columns else plays
-    return stored.unionByName(fit_to_table(new, stored))
+    return stored.unionByName(new_plays(plays, parsed, games))
 
 
 def conform_batting_rows(parsed: DataFrame) -> DataFrame:

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from diamondlake.operators import games as G
 from diamondlake.operators import maintenance as M
-from diamondlake.session import new_work_dir
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
-from diamondlake.sources.writer import stage, touched_seasons, write_table
+from diamondlake.sources.writer import Saver, stage
 
 
 def date_range(start: str | None = None, days: int | None = None, season: int | None = None,
@@ -35,52 +34,33 @@ def date_range(start: str | None = None, days: int | None = None, season: int |
     return (end - dt.timedelta(days=7)).isoformat(), end.isoformat()
 
 
-class _Saver:
-    def __init__(self, spark: SparkSession, source: str, target: str | None):
-        self.spark = spark
-        self.target = target or new_work_dir(spark, "load")
-        self.in_place = self.target == source
-        self.rows: list[tuple[str, DataFrame, str]] = []
-
-    def save(self, name: str, state: DataFrame, changed: DataFrame | None = None) -> None:
-        seasons = touched_seasons(changed) if (self.in_place and changed is not None) else None
-        stamped = state if "created_at" in state.columns else state.withColumn("created_at", F.current_timestamp())
-        write_table(self.spark, stamped, self.target, name, seasons)
-        note = "all" if seasons is None else ",".join(map(str, seasons))
-        self.rows.append((name, Warehouse(self.spark, self.target).table(name), note))
-
-    def summary(self, extra: dict[str, DataFrame] | None = None) -> DataFrame:
-        out = None
-        for name, df, note in self.rows:
-            r = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("item"), "row_count", F.lit(note).alias("detail"))
-            out = r if out is None else out.unionByName(r)
-        for name, df in (extra or {}).items():
-            r = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("item"), "row_count", F.lit("").alias("detail"))
-            out = r if out is None else out.unionByName(r)
-        return out
-
-
-def _box_scores(saver: _Saver, w: Warehouse, games_state: DataFrame, landings: DataFrame) -> None:
+def _keep(stored: DataFrame, output: list[str]) -> list[str]:
+    """Stored columns a merge does not compute, kept for unchanged rows."""
+    return [c for c in stored.columns if c not in output]
+
+
+def _box_scores(saver: Saver, w: Warehouse, games_state: DataFrame, landings: DataFrame) -> None:
     bat = stage(saver.spark, feeds.ingest_batting(landings, games_state), "load-batting")
     pit = stage(saver.spark, feeds.ingest_pitching(landings, games_state), "load-pitching")
     season_of = games_state.select("game_id", "season")
-    saver.save("box_scores_batting", M.upsert_batting_lines(w.box_scores_batting, bat, games_state),
+    bs, ps = w.box_scores_batting, w.box_scores_pitching
+    saver.save("box_scores_batting",
+               M.upsert_batting_lines(bs, bat, games_state, _keep(bs, M.BATTING_OUTPUT)),
                bat.join(season_of, "game_id"))
-    saver.save("box_scores_pitching", M.upsert_pitching_lines(w.box_scores_pitching, pit, games_state),
+    saver.save("box_scores_pitching",
+               M.upsert_pitching_lines(ps, pit, games_state, _keep(ps, M.PITCHING_OUTPUT)),
                pit.join(season_of, "game_id"))
 
 
 def load_date_range(spark: SparkSession, root: str, start: str = "2024-04-01", end: str = "2024-10-31",
                     target: str | None = None) -> DataFrame:
     """Teams if the table is empty, the schedule of the range, then box scores of its completed games."""
-    w, saver = Warehouse(spark, root), _Saver(spark, root, target)
+    w, saver = Warehouse(spark, root), Saver(spark, root, target)
     if w.teams.limit(1).count() == 0:
         saver.save("teams", feeds.ingest_teams(w.team_feed))
     sched = stage(spark, feeds.ingest_schedule(w.schedule_feed).filter(
         F.col("game_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))), "load-schedule")
-    games_state = stage(spark, M.upsert_games(w.games, sched), "load-games")
+    games_state = stage(spark, M.upsert_games(w.games, sched, _keep(w.games, M.GAME_OUTPUT)), "load-games")
     saver.save("games", games_state, sched)
     todo = G.completed_games(games_state, start, end).select(F.col("game_pk").alias("key"))
     _box_scores(saver, w, games_state, w.boxscore_feed.join(todo, "key", "left_semi"))
@@ -96,12 +76,12 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024,
     every such game from that feed id on) get players, box scores and plays.
     The summary also counts landings of those games that could not be parsed.
     """
-    w, saver = Warehouse(spark, root), _Saver(spark, root, target)
+    w, saver = Warehouse(spark, root), Saver(spark, root, target)
     window = F.col("game_date").between(F.make_date(F.col("season"), F.lit(3), F.lit(1)),
                                         F.make_date(F.col("season"), F.lit(11), F.lit(15)))
     sched = stage(spark, feeds.ingest_schedule(w.schedule_feed)
                   .filter(F.col("season").isin(list(seasons)) & window), "load-schedule")
-    games_state = stage(spark, M.upsert_games(w.games, sched), "load-games")
+    games_state = stage(spark, M.upsert_games(w.games, sched, _keep(w.games, M.GAME_OUTPUT)), "load-games")
     saver.save("games", games_state, sched)
     work = None
     for season in seasons:
@@ -110,11 +90,11 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024,
     keys = work.select(F.col("game_pk").alias("key"))
     box = w.boxscore_feed.join(keys, "key", "left_semi")
     plays = w.play_feed.join(keys, "key", "left_semi")
-    saver.save("players", M.insert_players_if_absent(w.players, feeds.players_from_boxscores(box, games_state)))
+    saver.append("players", M.new_players(w.players, feeds.players_from_boxscores(box, games_state)),
+                 w.players)
     _box_scores(saver, w, games_state, box)
     parsed_plays = stage(spark, feeds.known_plays(plays, games_state), "load-plays")
-    saver.save("play_by_play", M.append_plays(w.play_by_play, parsed_plays, games_state),
-               parsed_plays.join(games_state.select("game_id", "season"), "game_id"))
+    saver.append("play_by_play", M.new_plays(w.play_by_play, parsed_plays, games_state), w.play_by_play)
     errors = feeds.payload_quarantine({"boxscore_feed": box, "play_feed": plays})
     return saver.summary({"games_loaded": work, "landing_errors": errors})
 
@@ -122,7 +102,7 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024,
 def backfill_games(spark: SparkSession, root: str, with_plays: bool = True,
                    target: str | None = None) -> DataFrame:
     """Reload box scores (and plays) of listed games and of games that lack lines."""
-    w, saver = Warehouse(spark, root), _Saver(spark, root, target)
+    w, saver = Warehouse(spark, root), Saver(spark, root, target)
     listed = files.read_backfill_ids(w.landed_lines, w.games)
     missing = G.games_missing_boxscores(w.games, w.box_scores_batting).select("game_id")
     box_ids = listed.filter(F.col("list") == "boxscore").select("game_id").unionByName(missing).distinct()
@@ -134,7 +114,6 @@ def backfill_games(spark: SparkSession, root: str, with_plays: bool = True,
         play_ids = listed.filter(F.col("list") == "playbyplay").select("game_id").distinct()
         plays = w.play_feed.join(with_pk(play_ids).select("key"), "key", "left_semi")
         parsed = stage(spark, feeds.known_plays(plays, w.games), "backfill-plays")
-        saver.save("play_by_play", M.append_plays(w.play_by_play, parsed, w.games),
-                   parsed.join(w.games.select("game_id", "season"), "game_id"))
+        saver.append("play_by_play", M.new_plays(w.play_by_play, parsed, w.games), w.play_by_play)
         extra["play_games"] = play_ids
     return saver.summary(extra)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import maintenance as M
+from diamondlake.plans.ingest import FEEDS
 from diamondlake.operators.quality import order_state_counts as state_counts
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
-from diamondlake.sources.writer import append_rows, stage, touched_seasons, write_table
+from diamondlake.sources.writer import Saver, stage
 
 
 def upsert_games(spark: SparkSession, root: str) -> DataFrame:
@@ -93,35 +94,156 @@ def backfill_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- saving jobs -------------------------------------------------------------------------
+#
+# Each saving job changes a warehouse in place: merges and repairs rewrite only
+# the seasons they touch, inserts and appends add rows only, and unusable
+# input goes to side tables. Landings may come from another folder. Every job
+# returns a summary of (item, row_count, detail) rows.
+
+LANDING_QUARANTINE = "landing_quarantine"
+BATTING_QUARANTINE = "batting_quarantine"
+
+
+def _open(spark: SparkSession, root: str, landings_root: str | None):
+    return Warehouse(spark, root), Warehouse(spark, landings_root or root), Saver(spark, root, root)
+
+
+def _kept(stored: DataFrame, output: list[str]) -> list[str]:
+    return [c for c in stored.columns if c not in output]
+
+
+def _quarantine(saver: Saver, lw: Warehouse, *feed_names: str) -> None:
+    saver.side_table(LANDING_QUARANTINE, feeds.payload_quarantine({n: lw.table(n) for n in feed_names}))
+
+
+def apply_ingest_teams(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Replace team rows by team id from team landings; quarantine unusable landings."""
+    w, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, "team_feed")
+    saver.save("teams", feeds.ingest_teams(lw.team_feed, w.teams))
+    return saver.summary()
+
 
 def apply_upsert_games(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
     """Merge schedule landings into the stored games and save the touched seasons."""
-    w, lw = Warehouse(spark, root), Warehouse(spark, landings_root or root)
+    w, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, "schedule_feed")
     sched = stage(spark, feeds.ingest_schedule(lw.schedule_feed), "schedule")
-    state = M.upsert_games(w.games, sched)
-    seasons = touched_seasons(sched)
-    write_table(spark, state.withColumn("created_at", F.current_timestamp()), root, "games", seasons)
-    return Warehouse(spark, root).games
+    saver.save("games", M.upsert_games(w.games, sched, _kept(w.games, M.GAME_OUTPUT)), sched)
+    return saver.summary()
+
+
+def apply_upsert_box_scores(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Merge box-score landings into batting and pitching lines, touched seasons only.
+
+    Landings that are not JSON are quarantined and landings of unknown games
+    are counted in the summary.
+    """
+    w, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, "boxscore_feed")
+    season_of = w.games.select("game_id", "season")
+    bat = stage(spark, feeds.ingest_batting(lw.boxscore_feed, w.games), "batting-landings")
+    pit = stage(spark, feeds.ingest_pitching(lw.boxscore_feed, w.games), "pitching-landings")
+    bs, ps = w.box_scores_batting, w.box_scores_pitching
+    saver.save("box_scores_batting", M.upsert_batting_lines(bs, bat, w.games, _kept(bs, M.BATTING_OUTPUT)),
+               bat.join(season_of, "game_id"))
+    saver.save("box_scores_pitching", M.upsert_pitching_lines(ps, pit, w.games, _kept(ps, M.PITCHING_OUTPUT)),
+               pit.join(season_of, "game_id"))
+    return saver.summary({"unknown_game_landings": feeds.unknown_game_landings(lw.boxscore_feed, w.games)})
+
+
+def apply_conform_batting_rows(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Merge accepted box-score batting lines; rejected lines go to a quarantine table."""
+    w, lw, saver = _open(spark, root, landings_root)
+    checked = stage(spark, M.conform_batting_rows(feeds.ingest_batting(lw.boxscore_feed, w.games)),
+                    "conformed-batting")
+    saver.side_table(BATTING_QUARANTINE, checked.filter(~F.col("accepted")))
+    accepted = checked.filter(F.col("accepted"))
+    bs = w.box_scores_batting
+    saver.save("box_scores_batting",
+               M.upsert_batting_lines(bs, accepted, w.games, _kept(bs, M.BATTING_OUTPUT)),
+               accepted.join(w.games.select("game_id", "season"), "game_id"))
+    return saver.summary()
+
+
+def apply_insert_players(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Insert players first seen in box-score landings; stored players never change."""
+    w, lw, saver = _open(spark, root, landings_root)
+    saver.append("players", M.new_players(w.players, feeds.players_from_boxscores(lw.boxscore_feed, w.games)),
+                 w.players)
+    return saver.summary()
+
+
+def apply_backfill_players(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Insert person rows for line player ids missing from players; quarantine bad landings."""
+    w, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, "person_feed")
+    state = M.backfill_players(w.players, w.box_scores_batting, w.box_scores_pitching,
+                               feeds.ingest_people(lw.person_feed))
+    added = state.join(w.players.select("player_id"), "player_id", "left_anti")
+    saver.append("players", added, w.players)
+    return saver.summary()
+
+
+def apply_append_plays(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Append plays of landings whose game and play index are not stored yet."""
+    w, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, "play_feed")
+    saver.append("play_by_play", M.new_plays(w.play_by_play, feeds.known_plays(lw.play_feed, w.games), w.games),
+                 w.play_by_play)
+    return saver.summary()
+
+
+def apply_dedupe_stored_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Remove repeated plays, rewriting only the seasons that hold repeats."""
+    w, _, saver = _open(spark, root, None)
+    plays = w.play_by_play
+    repeated = (plays.filter(F.col("at_bat_index").isNotNull())
+                .groupBy("game_id", "at_bat_index", "season").count().filter(F.col("count") > 1))
+    saver.save("play_by_play", M.dedupe_stored_plays(plays), repeated)
+    return saver.summary()
+
+
+def apply_patch_coordinates(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Fill missing coordinates of listed plays, rewriting the seasons of listed plays."""
+    w, lw, saver = _open(spark, root, landings_root)
+    worklist = files.read_missing_coords(w.landed_lines)
+    listed = w.play_by_play.join(worklist.select("game_id", "at_bat_index").distinct(),
+                                 ["game_id", "at_bat_index"], "left_semi")
+    saver.save("play_by_play", M.patch_coordinates(w.play_by_play, worklist, w.games, lw.play_feed), listed)
+    return saver.summary()
+
+
+def _apply_order_repair(spark: SparkSession, root: str, landings_root: str | None, repair) -> DataFrame:
+    w, lw, saver = _open(spark, root, landings_root)
+    before = w.box_scores_batting
+    saver.save("box_scores_batting", repair(before, w.games, lw.boxscore_feed),
+               before.filter(F.col("batting_order").isNull()))
+    return state_counts(Warehouse(spark, root).box_scores_batting)
+
+
+def apply_backfill_batting_order(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Backfill slots by player from landed lineups; report the order states after it."""
+    return _apply_order_repair(spark, root, landings_root, M.backfill_batting_order)
+
+
+def apply_fill_batting_order(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Positional lineup fill; report the order states after it."""
+    return _apply_order_repair(spark, root, landings_root, M.fill_batting_order)
+
+
+def apply_mark_missing_lineups(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Mark unset slots of games without a landed lineup; report the order states after it."""
+    return _apply_order_repair(spark, root, landings_root, M.mark_missing_lineups)
 
 
 def apply_lineup_repair(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
-    """Repair batting-order slots, save the touched seasons and report the order states."""
-    w, lw = Warehouse(spark, root), Warehouse(spark, landings_root or root)
-    before = w.box_scores_batting
-    state = M.lineup_repair(before, w.games, lw.boxscore_feed)
-    seasons = touched_seasons(before.filter(F.col("batting_order").isNull()))
-    write_table(spark, state, root, "box_scores_batting", seasons)
-    return state_counts(Warehouse(spark, root).box_scores_batting)
+    """Backfill and mark in one pass, save the touched seasons and report the order states."""
+    return _apply_order_repair(spark, root, landings_root, M.lineup_repair)
 
 
-def apply_append_plays(spark: SparkSession, root: str, landings_root: str | None = None) -> int:
-    """Append new plays from landings; returns the number of rows appended."""
-    w, lw = Warehouse(spark, root), Warehouse(spark, landings_root or root)
-    stored = w.play_by_play
-    new = M.append_plays(stored.limit(0), feeds.known_plays(lw.play_feed, w.games), w.games)
-    fresh = stage(spark, new.join(stored.select("game_id", "at_bat_index").distinct(),
-                                  ["game_id", "at_bat_index"], "left_anti"), "new-plays")
-    n = fresh.count()
-    if n:
-        append_rows(fresh.withColumn("created_at", F.current_timestamp()), root, "play_by_play")
-    return n
+def apply_payload_quarantine(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
+    """Write every unusable landing of the five feeds to the landing quarantine table."""
+    _, lw, saver = _open(spark, root, landings_root)
+    _quarantine(saver, lw, *FEEDS)
+    return saver.summary()

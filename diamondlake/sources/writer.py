@@ -5,6 +5,9 @@ it touched, using dynamic partition overwrite. A new state is first written
 to a staging folder below the shared checkpoint root and read back, so the
 final write never reads from the table it replaces and a lost executor
 recomputes from the staged files rather than from the whole lineage.
+
+Every write is fitted to the table's declared columns, so a job that
+computes only some columns never changes a table's shape.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.session import new_work_dir
-from diamondlake.sources.tables import table_path
+from diamondlake.sources.tables import TABLE_DDL, Warehouse, table_path, table_schema
 
 SEASON_PARTITIONED = ("games", "box_scores_batting", "box_scores_pitching", "play_by_play")
 
@@ -32,22 +35,119 @@ def touched_seasons(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("season").distinct().collect() if r[0] is not None)
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Rows shaped as the declared table: columns by name and type, created_at now if absent."""
+    if name not in TABLE_DDL:
+        return df
+    have = set(df.columns)
+    cols = []
+    for f in table_schema(name).fields:
+        if f.name in have:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "created_at":
+            cols.append(F.current_timestamp().alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def is_season_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder with ``season=`` partitions (on any file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(s.getPath().getName().startswith("season=") for s in fs.listStatus(hpath))
+
+
 def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
                 seasons: Iterable[int] | None = None) -> None:
-    """Save a table state; for season-partitioned tables, only the given seasons."""
-    staged = stage(spark, df, f"stage-{name}")
+    """Save a table state; for season-partitioned tables, only the given seasons.
+
+    A table still stored without season partitions is rewritten whole, once,
+    into the partitioned layout; after that only touched seasons are written.
+    """
+    path = table_path(root, name)
+    staged = stage(spark, conform(df, name), f"stage-{name}")
+    partitioned = name in SEASON_PARTITIONED
     writer_df = staged
-    if seasons is not None and name in SEASON_PARTITIONED:
+    if seasons is not None and partitioned and is_season_partitioned(spark, path):
         writer_df = staged.filter(F.col("season").isin(list(seasons)))
-    w = writer_df.write.mode("overwrite")
-    if name in SEASON_PARTITIONED:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy("season")
-    w.parquet(table_path(root, name))
+        w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = writer_df.write.mode("overwrite")
+    if partitioned:
+        w = w.partitionBy("season")
+    w.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def append_rows(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a table."""
-    w = df.write.mode("append")
-    if name in SEASON_PARTITIONED:
+    """Append rows to a table, fitted to its declared columns, in the table's own layout.
+
+    A season-partitioned (or new) fact table receives season partitions; a
+    table stored without partitions receives plain files, so the folder
+    never mixes both layouts.
+    """
+    spark, path = df.sparkSession, table_path(root, name)
+    w = conform(df, name).write.mode("append")
+    if name in SEASON_PARTITIONED and (is_season_partitioned(spark, path) or not _exists(spark, path)):
         w = w.partitionBy("season")
-    w.parquet(table_path(root, name))
+    w.parquet(path)
+
+
+class Saver:
+    """Saves table states of one job and reports what was written.
+
+    The target is the source warehouse (touched seasons are rewritten in
+    place) or another folder, which receives the full state of each table;
+    without a target a fresh folder below the checkpoint root is used, so a
+    trial run never changes the source.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, target: str | None):
+        self.spark = spark
+        self.target = target or new_work_dir(spark, "load")
+        self.in_place = self.target == source
+        self.rows: list[tuple[str, DataFrame, str]] = []
+
+    def save(self, name: str, state: DataFrame, changed: DataFrame | None = None) -> None:
+        """Write a table state; ``changed`` rows name the seasons to rewrite in place."""
+        seasons = touched_seasons(changed) if (self.in_place and changed is not None) else None
+        write_table(self.spark, state, self.target, name, seasons)
+        note = "all" if seasons is None else ",".join(map(str, seasons))
+        self.rows.append((name, Warehouse(self.spark, self.target).table(name), note))
+
+    def append(self, name: str, rows: DataFrame, stored: DataFrame) -> None:
+        """Add new rows: appended in place (inserts only), else written with the stored rows."""
+        if not self.in_place:
+            self.save(name, conform(stored, name).unionByName(conform(rows, name)))
+            return
+        staged = stage(self.spark, rows, f"append-{name}")
+        append_rows(staged, self.target, name)
+        self.rows.append((name, staged, "appended"))
+
+    def side_table(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a side table of the target, such as a quarantine."""
+        staged = stage(self.spark, rows, f"side-{name}")
+        staged.write.mode("append").parquet(table_path(self.target, name))
+        self.rows.append((name, staged, "appended"))
+
+    def summary(self, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+        """One row per written table (its row count) and per extra count."""
+        out = None
+        for name, df, note in self.rows:
+            r = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("item"), "row_count", F.lit(note).alias("detail"))
+            out = r if out is None else out.unionByName(r)
+        for name, df in (extra or {}).items():
+            r = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("item"), "row_count", F.lit("").alias("detail"))
+            out = r if out is None else out.unionByName(r)
+        return out
