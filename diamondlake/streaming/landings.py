@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from diamondlake.operators import maintenance as M
 from diamondlake.session import new_work_dir
@@ -86,16 +87,35 @@ def compact(spark: SparkSession, state_root: str, schema) -> DataFrame:
 
 # ---- the three feeds ---------------------------------------------------------------------
 
+# Each parser also merges its batch: one row per key, the latest landing
+# winning, with the landing sequence kept so that later merges across
+# batches still pick the highest sequence whatever the arrival order.
+
 def boxscore_parser(games: DataFrame) -> Parser:
-    return lambda batch: feeds.ingest_batting(batch, games)
+    """Merged batting lines of a batch: per (game, player) the highest sequence, then line."""
+    def parse(batch: DataFrame) -> DataFrame:
+        lines = feeds.ingest_batting(batch, games)
+        cols = [c for c in lines.columns if c not in ("game_id", "player_id")]
+        return feeds.latest_by_key(lines, ["game_id", "player_id"], ["sequence", "line_no"], cols)
+    return parse
 
 
 def play_parser(games: DataFrame) -> Parser:
-    return lambda batch: feeds.known_plays(batch, games).drop("key")
+    """Plays of a batch: per (game, play index) the latest landing's first play."""
+    def parse(batch: DataFrame) -> DataFrame:
+        plays = feeds.known_plays(batch, games).drop("key").withColumn("neg_pos", -F.col("pos"))
+        cols = [c for c in plays.columns if c not in ("game_id", "at_bat_index", "neg_pos")]
+        return feeds.latest_by_key(plays, ["game_id", "at_bat_index"], ["sequence", "neg_pos"], cols)
+    return parse
 
 
 def schedule_parser() -> Parser:
-    return feeds.parse_schedule
+    """Schedule entries of a batch: per feed game id the latest landing's last entry."""
+    def parse(batch: DataFrame) -> DataFrame:
+        rows = feeds.parse_schedule(batch)
+        cols = [c for c in rows.columns if c != "game_pk"]
+        return feeds.latest_by_key(rows, ["game_pk"], ["sequence", "pos"], cols)
+    return parse
 
 
 def batting_state(stored: DataFrame, delta_rows: DataFrame, games: DataFrame) -> DataFrame:
