@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from diamondlake.operators import games as G
+from diamondlake.operators import pitching as P
 from diamondlake.operators import quality as Q
 from diamondlake.plans.sqlparts import rnd
 from diamondlake.sources.tables import Warehouse
@@ -170,6 +171,29 @@ FROM c
 """
 
 
+PITCHER_SEASON_LINES_SQL = f"""
+WITH l AS (
+  SELECT p.*, g.season AS g_season,
+         COALESCE(CAST(FLOOR(innings_pitched) AS BIGINT) * 3
+                  + CAST(ROUND((innings_pitched - FLOOR(innings_pitched)) * 10) AS BIGINT), 0) AS o
+  FROM box_scores_pitching p JOIN games g ON p.game_id = g.game_id),
+a AS (
+  SELECT player_id, g_season AS season, COUNT(*) AS games, SUM(o) AS outs,
+         SUM(COALESCE(hits_allowed, 0)) AS hits_allowed, SUM(COALESCE(runs_allowed, 0)) AS runs_allowed,
+         SUM(COALESCE(earned_runs, 0)) AS earned_runs, SUM(COALESCE(walks, 0)) AS walks,
+         SUM(COALESCE(strikeouts, 0)) AS strikeouts,
+         SUM(COALESCE(home_runs_allowed, 0)) AS home_runs_allowed
+  FROM l GROUP BY player_id, g_season)
+SELECT a.player_id, pl.full_name, a.season, a.games, a.outs,
+       CASE WHEN a.outs > 0 THEN a.outs / 3.0 END AS innings,
+       (a.outs // 3) + (a.outs % 3) / 10.0 AS innings_notation,
+       a.hits_allowed, a.runs_allowed, a.earned_runs, a.walks, a.strikeouts, a.home_runs_allowed,
+       {rnd('27 * a.earned_runs', 'a.outs', 2)} AS era,
+       {rnd('3 * (a.walks + a.hits_allowed)', 'a.outs', 2)} AS whip
+FROM a LEFT JOIN players pl ON a.player_id = pl.player_id
+"""
+
+
 def team_game_batting(spark: SparkSession, root: str) -> DataFrame:
     return G.team_game_batting(Warehouse(spark, root).box_scores_batting)
 
@@ -256,3 +280,9 @@ def order_state_counts(spark: SparkSession, root: str) -> DataFrame:
 def status_report(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return Q.status_report(w.teams, w.games, w.box_scores_batting, w.box_scores_pitching)
+
+
+def pitcher_season_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Season lines of every pitcher with innings counted in outs, ERA and WHIP."""
+    w = Warehouse(spark, root)
+    return P.pitcher_season_lines(w.box_scores_pitching, w.games, w.players)
