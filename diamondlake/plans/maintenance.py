@@ -25,12 +25,14 @@ def upsert_games(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_batting_lines(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return M.upsert_batting_lines(w.box_scores_batting, feeds.ingest_batting(w.boxscore_feed, w.games), w.games)
+    parsed = feeds.ingest_batting(w.boxscore_feed, w.games, replays_once=False)
+    return M.upsert_batting_lines(w.box_scores_batting, parsed, w.games)
 
 
 def upsert_pitching_lines(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return M.upsert_pitching_lines(w.box_scores_pitching, feeds.ingest_pitching(w.boxscore_feed, w.games),
+    return M.upsert_pitching_lines(w.box_scores_pitching,
+                                   feeds.ingest_pitching(w.boxscore_feed, w.games, replays_once=False),
                                    w.games)
 
 

@@ -197,9 +197,16 @@ def parse_batting(boxscore_feed: DataFrame) -> DataFrame:
         *[int_or_zero(F.col(f"x.e.{src}")).alias(dst) for src, dst in BATTER_FIELDS])
 
 
-def ingest_batting(boxscore_feed: DataFrame, games: DataFrame) -> DataFrame:
-    """Batting lines of known games, one per landing and kept entry (replays once)."""
-    rows = _known(parse_batting(boxscore_feed), games).dropDuplicates(["sequence", "line_no"])
+def ingest_batting(boxscore_feed: DataFrame, games: DataFrame, replays_once: bool = True) -> DataFrame:
+    """Batting lines of known games, one per landing and kept entry (replays once).
+
+    Merging jobs pass ``replays_once=False``: their per-key choice of the
+    latest landing already collapses replayed copies, so the separate
+    shuffle that drops them is skipped.
+    """
+    rows = _known(parse_batting(boxscore_feed), games)
+    if replays_once:
+        rows = rows.dropDuplicates(["sequence", "line_no"])
     return rows.select("sequence", "line_no", "game_id", "player_id", "team_id",
                        *[dst for _, dst in BATTER_FIELDS])
 
@@ -215,9 +222,11 @@ def parse_pitching(boxscore_feed: DataFrame) -> DataFrame:
         *[int_or_zero(F.col(f"x.e.{src}")).alias(dst) for src, dst in PITCHER_FIELDS])
 
 
-def ingest_pitching(boxscore_feed: DataFrame, games: DataFrame) -> DataFrame:
-    """Pitching lines of known games, innings kept in stored notation (replays once)."""
-    rows = _known(parse_pitching(boxscore_feed), games).dropDuplicates(["sequence", "line_no"])
+def ingest_pitching(boxscore_feed: DataFrame, games: DataFrame, replays_once: bool = True) -> DataFrame:
+    """Pitching lines of known games, innings kept in stored notation (replays once unless merging)."""
+    rows = _known(parse_pitching(boxscore_feed), games)
+    if replays_once:
+        rows = rows.dropDuplicates(["sequence", "line_no"])
     return rows.select("sequence", "line_no", "game_id", "player_id", "team_id", "innings_pitched",
                        *[dst for _, dst in PITCHER_FIELDS])
 

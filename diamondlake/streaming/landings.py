@@ -94,7 +94,7 @@ def compact(spark: SparkSession, state_root: str, schema) -> DataFrame:
 def boxscore_parser(games: DataFrame) -> Parser:
     """Merged batting lines of a batch: per (game, player) the highest sequence, then line."""
     def parse(batch: DataFrame) -> DataFrame:
-        lines = feeds.ingest_batting(batch, games)
+        lines = feeds.ingest_batting(batch, games, replays_once=False)
         cols = [c for c in lines.columns if c not in ("game_id", "player_id")]
         return feeds.latest_by_key(lines, ["game_id", "player_id"], ["sequence", "line_no"], cols)
     return parse
