@@ -43,7 +43,7 @@ def insert_players_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def append_plays(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
-    return M.append_plays(w.play_by_play, feeds.known_plays(w.play_feed, w.games), w.games)
+    return M.append_plays(w.play_by_play, feeds.known_plays(w.play_feed, w.games, replays_once=False), w.games)
 
 
 def conform_batting_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +191,7 @@ def apply_append_plays(spark: SparkSession, root: str, landings_root: str | None
     """Append plays of landings whose game and play index are not stored yet."""
     w, lw, saver = _open(spark, root, landings_root)
     _quarantine(saver, lw, "play_feed")
-    saver.append("play_by_play", M.new_plays(w.play_by_play, feeds.known_plays(lw.play_feed, w.games), w.games),
+    saver.append("play_by_play", M.new_plays(w.play_by_play, feeds.known_plays(lw.play_feed, w.games, replays_once=False), w.games),
                  w.play_by_play)
     return saver.summary()
 

@@ -386,27 +386,34 @@ def hit_columns(h: Column) -> list[Column]:
 
 
 def exploded_plays(play_feed: DataFrame) -> DataFrame:
-    """One row per allPlays element of every parseable landing, replays once."""
+    """One row per allPlays element of every parseable landing, with its position ``pos``.
+
+    Replayed landings appear once per copy; callers drop copies after
+    projecting the few typed columns they need, so the shuffle that drops
+    them moves small rows rather than whole parsed plays.
+    """
     p = _parsed(play_feed, PLAY_SCHEMA)
-    ex = p.select("key", "sequence", F.posexplode("j.allPlays").alias("pos", "p"))
-    return ex.dropDuplicates(["sequence", "pos"])
+    plays = F.coalesce(F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>"))
+    return p.select("key", "sequence", F.posexplode(plays).alias("pos", "p"))
 
 
 def play_base_runners(play_feed: DataFrame) -> DataFrame:
-    """Runners on first, second and third after each landed play."""
+    """Runners on first, second and third after each landed play (replays once)."""
     ex = exploded_plays(play_feed)
     r = F.col("p.runners")
-    return ex.select("sequence", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
+    return ex.select("sequence", "pos", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
                      last_runner_on(r, "1B").alias("runner_on_first_id"),
                      last_runner_on(r, "2B").alias("runner_on_second_id"),
-                     last_runner_on(r, "3B").alias("runner_on_third_id"))
+                     last_runner_on(r, "3B").alias("runner_on_third_id")
+                     ).dropDuplicates(["sequence", "pos"]).drop("pos")
 
 
 def play_hit_data(play_feed: DataFrame) -> DataFrame:
     """Batted-ball measurements of each landed play from its first non-empty event hit data."""
     ex = exploded_plays(play_feed)
-    return ex.select("sequence", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
-                     *hit_columns(first_hit_data(F.col("p.playEvents"))))
+    return ex.select("sequence", "pos", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
+                     *hit_columns(first_hit_data(F.col("p.playEvents")))
+                     ).dropDuplicates(["sequence", "pos"]).drop("pos")
 
 
 PLAY_COLUMNS = ["game_id", "play_id", "inning", "half_inning", "at_bat_index", "pitch_number",
@@ -417,13 +424,17 @@ PLAY_COLUMNS = ["game_id", "play_id", "inning", "half_inning", "at_bat_index", "
                 "location", "coord_x", "coord_y", "play_end_time"]
 
 
-def parse_plays(play_feed: DataFrame) -> DataFrame:
-    """Play rows of every parseable landing (key and sequence kept, no game id yet)."""
+def parse_plays(play_feed: DataFrame, replays_once: bool = True) -> DataFrame:
+    """Play rows of every parseable landing (key and sequence kept, no game id yet).
+
+    With ``replays_once`` false, copies of a replayed landing are kept; the
+    merging jobs collapse them in their own choice of the latest landing.
+    """
     ex = exploded_plays(play_feed)
     p = F.col("p")
     balls, strikes = int_or_null(p["count"]["balls"]), int_or_null(p["count"]["strikes"])
     first_runs = F.try_element_at(F.coalesce(p["result"]["runners"], F.array()), F.lit(1)).getField("runs")
-    return ex.select(
+    rows = ex.select(
         "key", "sequence", "pos",
         p["playId"].alias("play_id"), int_or_null(p["about"]["inning"]).alias("inning"),
         p["about"]["halfInning"].alias("half_inning"),
@@ -444,6 +455,7 @@ def parse_plays(play_feed: DataFrame) -> DataFrame:
         F.coalesce(int_or_null(p["result"]["rbi"]), F.lit(0)).alias("rbi"),
         *hit_columns(first_hit_data(p["playEvents"])),
         p["playEndTime"].alias("play_end_time"))
+    return rows.dropDuplicates(["sequence", "pos"]) if replays_once else rows
 
 
 def ingest_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
@@ -480,9 +492,9 @@ def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
     return out.dropDuplicates(["feed", "sequence"])
 
 
-def known_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
+def known_plays(play_feed: DataFrame, games: DataFrame, replays_once: bool = True) -> DataFrame:
     """Parsed plays of known games with landing sequence and element position."""
-    return _known(parse_plays(play_feed), games)
+    return _known(parse_plays(play_feed, replays_once), games)
 
 
 def own_or_event_hit_data(play: Column) -> Column:

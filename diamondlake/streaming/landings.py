@@ -103,7 +103,7 @@ def boxscore_parser(games: DataFrame) -> Parser:
 def play_parser(games: DataFrame) -> Parser:
     """Plays of a batch: per (game, play index) the latest landing's first play."""
     def parse(batch: DataFrame) -> DataFrame:
-        plays = feeds.known_plays(batch, games).drop("key").withColumn("neg_pos", -F.col("pos"))
+        plays = feeds.known_plays(batch, games, replays_once=False).drop("key").withColumn("neg_pos", -F.col("pos"))
         cols = [c for c in plays.columns if c not in ("game_id", "at_bat_index", "neg_pos")]
         return feeds.latest_by_key(plays, ["game_id", "at_bat_index"], ["sequence", "neg_pos"], cols)
     return parse
