@@ -215,9 +215,20 @@ def _repair_unset(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame
     return batting.filter(F.col("batting_order").isNotNull()).unionByName(filled.select(*batting.columns))
 
 
-def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
-    """Lines without a slot take their player's slot from the game's latest landed lineup."""
-    return _repair_unset(batting, games, boxscore_feed, _slot_of)
+def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
+                           match: str = "player") -> DataFrame:
+    """Lines without a slot take a slot from the game's latest landed lineup.
+
+    ``match="player"`` gives a line its own player's slot. ``match="position"``
+    assigns by position instead: in a game with an unset slot, the i-th
+    stored line in player-id order takes the i-th lineup entry (away slots,
+    then home slots) until either list ends, whatever player it holds.
+    """
+    if match == "player":
+        return _repair_unset(batting, games, boxscore_feed, _slot_of)
+    if match == "position":
+        return _positional_fill(batting, games, boxscore_feed, ["player_id"], None)
+    raise ValueError(f"match must be 'player' or 'position', not {match!r}")
 
 
 def mark_missing_lineups(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
@@ -236,29 +247,41 @@ def lineup_repair(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame
         _slot_of(starters, pid), F.when(F.size(starters) == 0, F.lit(0))))
 
 
-def fill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
-                       min_lines: int = 18) -> DataFrame:
-    """Positional fill: the i-th stored line of a game (by line_no) takes the i-th lineup slot.
+def _positional_fill(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
+                     order: list[str], min_lines: int | None) -> DataFrame:
+    """The i-th line of a game in ``order`` takes the i-th lineup slot.
 
-    The lineup lists away slots then home slots. Only games with an unset
-    slot, a lineup and at least ``min_lines`` lines change, and only their
-    first ``min_lines`` lines. The lineups join and the per-game window share
-    one partitioning by game_id.
+    Only games with an unset slot and a lineup change; with ``min_lines``,
+    only games with at least that many lines, and only their first
+    ``min_lines`` lines. The lineups join and the per-game window share one
+    partitioning by game_id.
     """
     lineups = _game_lineups(boxscore_feed, games).filter(F.size("starters") > 0)
     lined = batting.join(lineups, "game_id", "left")
     per_game = Window.partitionBy("game_id")
-    i = F.row_number().over(per_game.orderBy("line_no", "player_id")) - 1
+    i = F.row_number().over(per_game.orderBy(*order)) - 1
     n = F.count(F.lit(1)).over(per_game)
     unset = F.max(F.col("batting_order").isNull().cast("int")).over(per_game)
-    take = (F.col("starters").isNotNull() & (F.col("n") >= min_lines) & (F.col("unset") == 1)
-            & (F.col("i") < min_lines) & (F.col("i") < F.size("starters")))
+    take = F.col("starters").isNotNull() & (F.col("unset") == 1) & (F.col("i") < F.size("starters"))
+    if min_lines is not None:
+        take = take & (F.col("n") >= min_lines) & (F.col("i") < min_lines)
     slot = F.element_at(F.col("starters"), (F.col("i") + 1).cast("int"))["batting_order"]
     return (lined.select("*", i.alias("i"), n.alias("n"), unset.alias("unset"))
             .withColumn("batting_order", F.when(take, slot).otherwise(F.col("batting_order")))
             .select(*batting.columns))
 
 
+def fill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
+                       min_lines: int = 18) -> DataFrame:
+    """Positional fill: the i-th stored line of a game (by line_no) takes the i-th lineup slot.
+
+    The lineup lists away slots then home slots. Only games with an unset
+    slot, a lineup and at least ``min_lines`` lines change, and only their
+    first ``min_lines`` lines.
+    """
+    return _positional_fill(batting, games, boxscore_feed, ["line_no", "player_id"], min_lines)
+
+
 def backfill_players(players: DataFrame, batting: DataFrame, pitching: DataFrame,
                      people: DataFrame) -> DataFrame:
     """Stored players plus person rows for line player ids not stored yet."""

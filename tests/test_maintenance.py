@@ -93,6 +93,24 @@ def test_fill_batting_order_matches_brute_force(spark, wh):
     assert got == want
 
 
+def test_positional_backfill_matches_brute_force(spark, wh):
+    lineups, pk_of = _latest_lineups_py(wh), _pk_of(wh)
+    lines = wh.box_scores_batting.select("game_id", "player_id", "batting_order").collect()
+    by_game = {}
+    for r in lines:
+        by_game.setdefault(r.game_id, []).append(r)
+    want = {}
+    for g, rows in by_game.items():
+        lineup = sorted(lineups.get(pk_of.get(g), []), key=lambda t: (t[0] != "away", t[1], t[2]))
+        fill = any(r.batting_order is None for r in rows) and lineup
+        for i, r in enumerate(sorted(rows, key=lambda r: r.player_id)):
+            want[(g, r.player_id)] = lineup[i][1] if fill and i < len(lineup) else r.batting_order
+    got = {(r.game_id, r.player_id): r.batting_order for r in
+           M.backfill_batting_order(wh.box_scores_batting, wh.games, wh.boxscore_feed,
+                                    match="position").collect()}
+    assert got == want
+
+
 def test_lineup_repair_is_idempotent(spark, wh):
     once = M.lineup_repair(wh.box_scores_batting, wh.games, wh.boxscore_feed)
     twice = M.lineup_repair(once, wh.games, wh.boxscore_feed)
