@@ -87,6 +87,9 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024,
     for season in seasons:
         part = G.season_worklist(games_state, w.box_scores_batting, season, resume_from)
         work = part if work is None else work.unionByName(part)
+    # The worklist is fixed before anything is written: it reads the batting
+    # table that this load rewrites.
+    work = stage(spark, work, "load-worklist")
     keys = work.select(F.col("game_pk").alias("key"))
     box = w.boxscore_feed.join(keys, "key", "left_semi")
     plays = w.play_feed.join(keys, "key", "left_semi")
@@ -105,13 +108,17 @@ def backfill_games(spark: SparkSession, root: str, with_plays: bool = True,
     w, saver = Warehouse(spark, root), Saver(spark, root, target)
     listed = files.read_backfill_ids(w.landed_lines, w.games)
     missing = G.games_missing_boxscores(w.games, w.box_scores_batting).select("game_id")
-    box_ids = listed.filter(F.col("list") == "boxscore").select("game_id").unionByName(missing).distinct()
+    # Both id lists are fixed before anything is written: they read tables
+    # that this job rewrites.
+    box_ids = stage(spark, listed.filter(F.col("list") == "boxscore").select("game_id")
+                    .unionByName(missing).distinct(), "backfill-box-ids")
     with_pk = lambda ids: ids.join(w.games.select("game_id", F.col("game_pk").alias("key")), "game_id")
     box = w.boxscore_feed.join(with_pk(box_ids).select("key"), "key", "left_semi")
     _box_scores(saver, w, w.games, box)
     extra = {"box_score_games": box_ids}
     if with_plays:
-        play_ids = listed.filter(F.col("list") == "playbyplay").select("game_id").distinct()
+        play_ids = stage(spark, listed.filter(F.col("list") == "playbyplay").select("game_id").distinct(),
+                         "backfill-play-ids")
         plays = w.play_feed.join(with_pk(play_ids).select("key"), "key", "left_semi")
         parsed = stage(spark, feeds.known_plays(plays, w.games), "backfill-plays")
         saver.append("play_by_play", M.new_plays(w.play_by_play, parsed, w.games), w.play_by_play)

@@ -46,3 +46,23 @@ def assert_same_rows(df, sql: str, folder: str):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def copy_warehouse(spark, src: str) -> str:
+    """A private copy of a table folder, so jobs that save can change it."""
+    import tempfile
+
+    from diamondlake.sources.tables import LANDING_DDL, TABLE_DDL, table_path
+
+    root = tempfile.mkdtemp(prefix="warehouse-copy-")
+    for name in (*TABLE_DDL, *LANDING_DDL):
+        spark.read.parquet(table_path(src, name)).write.parquet(table_path(root, name))
+    return root
+
+
+def table_rows(spark, root: str, name: str) -> list[tuple]:
+    """Rows of a stored table without its load time, columns in declared order, sorted."""
+    from diamondlake.sources.tables import Warehouse, table_schema
+
+    df = Warehouse(spark, root).table(name)
+    return rows_of(df.select(*[f.name for f in table_schema(name).fields if f.name != "created_at"]))

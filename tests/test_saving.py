@@ -3,29 +3,22 @@
 from __future__ import annotations
 
 import os
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
-from support import data_root, rows_of
+from support import copy_warehouse, data_root, table_rows
 from diamondlake.plans import maintenance as P
-from diamondlake.sources.tables import LANDING_DDL, TABLE_DDL, Warehouse, table_path, table_schema
+from diamondlake.sources.tables import Warehouse, table_path, table_schema
 from diamondlake.sources.writer import is_season_partitioned
 
 
 @pytest.fixture(scope="module")
 def copy(spark):
-    src = os.path.join(data_root(), "odd")
-    root = tempfile.mkdtemp(prefix="warehouse-copy-")
-    for name in (*TABLE_DDL, *LANDING_DDL):
-        spark.read.parquet(table_path(src, name)).write.parquet(table_path(root, name))
-    return root
+    return copy_warehouse(spark, os.path.join(data_root(), "odd"))
 
 
 def _state(spark, root, name):
-    df = Warehouse(spark, root).table(name)
-    return rows_of(df.drop("created_at")) if "created_at" in df.columns else rows_of(df)
+    return table_rows(spark, root, name)
 
 
 def test_merges_rerun_change_nothing_and_keep_shape(spark, copy):
