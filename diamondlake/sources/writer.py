@@ -51,6 +51,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _clustered(df: DataFrame, name: str) -> DataFrame:
+    """Fact rows sorted by season and game within each task (no shuffle).
+
+    The writer needs rows grouped by the partition column anyway; sorting by
+    game_id as well gives every written file narrow game_id ranges, so
+    lookups by game skip row groups through their min/max statistics.
+    """
+    if name in SEASON_PARTITIONED:
+        return df.sortWithinPartitions("season", "game_id")
+    return df
+
+
 def is_season_partitioned(spark: SparkSession, path: str) -> bool:
     """Whether a stored table is a folder with ``season=`` partitions (on any file system)."""
     jvm = spark.sparkContext._jvm
@@ -71,9 +83,9 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
     path = table_path(root, name)
     staged = stage(spark, conform(df, name), f"stage-{name}")
     partitioned = name in SEASON_PARTITIONED
-    writer_df = staged
+    writer_df = _clustered(staged, name)
     if seasons is not None and partitioned and is_season_partitioned(spark, path):
-        writer_df = staged.filter(F.col("season").isin(list(seasons)))
+        writer_df = writer_df.filter(F.col("season").isin(list(seasons)))
         w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         w = writer_df.write.mode("overwrite")
@@ -96,7 +108,7 @@ def append_rows(df: DataFrame, root: str, name: str) -> None:
     never mixes both layouts.
     """
     spark, path = df.sparkSession, table_path(root, name)
-    w = conform(df, name).write.mode("append")
+    w = _clustered(conform(df, name), name).write.mode("append")
     if name in SEASON_PARTITIONED and (is_season_partitioned(spark, path) or not _exists(spark, path)):
         w = w.partitionBy("season")
     w.parquet(path)
