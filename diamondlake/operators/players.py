@@ -7,11 +7,12 @@ typed name act as wildcards. Each name takes the lowest matching id.
 The substring match is a pattern join. To avoid comparing every name with
 every player, players are indexed by the distinct character n-grams of their
 lower-cased names (n = 1 to 3). A name is joined only with players sharing
-one n-gram taken from the longest literal (wildcard-free) part of its
-pattern; every real match contains that part, so the candidate set is exact
-before the LIKE check. Names made only of wildcards carry no literal part;
-such a name matches every player whose name is at least as long as its
-count of '_', so it is matched against the lowest id per name length.
+one n-gram of the longest literal (wildcard-free) part of its pattern: the
+n-gram that the fewest players hold. Every real match contains that part,
+so the candidate set is exact before the LIKE check. Names made only of
+wildcards carry no literal part; such a name matches every player whose
+name is at least as long as its count of '_', so it is matched against the
+lowest id per name length.
 """
 
 from __future__ import annotations
@@ -48,13 +49,23 @@ def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
                           lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
     probe = pending.select("name", pattern.alias("pattern"), longest.alias("lit"))
     probe = probe.withColumn("n", F.least(F.length("lit"), F.lit(GRAM)))
-    with_gram = probe.filter(F.col("n") > 0).withColumn(
-        "gram", F.col("lit").substr(F.lit(1), F.col("n")))
     index = None
     for n in range(1, GRAM + 1):
         part = people.select("player_id", "lname", F.lit(n).alias("n"),
                              F.explode(_grams(F.col("lname"), n)).alias("gram"))
         index = part if index is None else index.unionByName(part)
+    # Any n-gram of the literal part is exact, so a long literal probes with
+    # its rarest n-gram: a common one ('an', 'son') would pair the name with
+    # a large share of all players before the LIKE check.
+    gram_counts = index.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("players"))
+    long_probe = probe.filter(F.col("n") == GRAM).select(
+        "name", "pattern", "n", F.explode(_grams(F.col("lit"), GRAM)).alias("gram"))
+    rarest = (long_probe.join(gram_counts, ["n", "gram"], "left")
+              .groupBy("name", "pattern", "n")
+              .agg(F.min_by("gram", F.coalesce("players", F.lit(0))).alias("gram")))
+    short_probe = probe.filter((F.col("n") > 0) & (F.col("n") < GRAM)).select(
+        "name", "pattern", "n", F.col("lit").alias("gram"))
+    with_gram = rarest.unionByName(short_probe)
     via_gram = (with_gram.join(index, ["n", "gram"])
                 .filter(F.like(F.col("lname"), F.col("pattern")))
                 .groupBy("name").agg(F.min("player_id").alias("player_id")))
