@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +64,20 @@ def _clustered(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _stored_files(spark: SparkSession, path: str) -> list[str] | None:
+    """Data files of a stored table, or None when there is no readable table at the path."""
+    try:
+        return spark.read.parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def is_season_partitioned(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table is a folder with ``season=`` partitions (on any file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
-        return False
-    return any(s.getPath().getName().startswith("season=") for s in fs.listStatus(hpath))
+    """Whether a stored table keeps its rows in ``season=`` partition folders (any file system)."""
+    files = _stored_files(spark, path)
+    return bool(files) and all("/season=" in f for f in files)
 
 
 def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
@@ -94,24 +101,26 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
     w.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def append_rows(df: DataFrame, root: str, name: str) -> None:
     """Append rows to a table, fitted to its declared columns, in the table's own layout.
 
     A season-partitioned (or new) fact table receives season partitions; a
     table stored without partitions receives plain files, so the folder
-    never mixes both layouts.
+    never mixes both layouts. An empty fact table, as created by the
+    warehouse set-up, is replaced by the rows in the partitioned layout.
     """
     spark, path = df.sparkSession, table_path(root, name)
-    w = _clustered(conform(df, name), name).write.mode("append")
-    if name in SEASON_PARTITIONED and (is_season_partitioned(spark, path) or not _exists(spark, path)):
-        w = w.partitionBy("season")
-    w.parquet(path)
+    rows = _clustered(conform(df, name), name)
+    if name not in SEASON_PARTITIONED:
+        rows.write.mode("append").parquet(path)
+        return
+    files = _stored_files(spark, path)
+    if files is None or is_season_partitioned(spark, path):
+        rows.write.mode("append").partitionBy("season").parquet(path)
+    elif spark.read.parquet(path).limit(1).count() == 0:
+        rows.write.mode("overwrite").partitionBy("season").parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 class Saver:
