@@ -48,3 +48,32 @@ def test_names_from_person_landings(spark):
     got = {tuple(r) for r in resolve_players(w.players, names).collect()}
     players = [(r.player_id, r.full_name) for r in w.players.select("player_id", "full_name").collect()]
     assert got == _brute(players, [r.name for r in names.collect()])
+
+
+def test_named_spray_charts_against_brute_force(spark):
+    import math
+
+    from diamondlake.operators import spray
+
+    root = os.path.join(data_root(), "odd")
+    w = Warehouse(spark, root)
+    resolved = resolve_players(w.players, feeds.person_names(w.person_feed))
+    got = spray.named_spray_charts(resolved, w.play_by_play, w.games, "2020-01-01", "2026-12-31",
+                                   outcome="single").collect()
+    ids = {}
+    for r in resolved.collect():
+        if r.player_id is not None:
+            ids.setdefault(r.player_id, []).append(r.name)
+    known = {r.game_id: r.game_date for r in w.games.select("game_id", "game_date").collect()}
+    want = []
+    for p in w.play_by_play.collect():
+        if (p.batter_id in ids and p.game_id in known and p.coord_x is not None and p.coord_y is not None
+                and p.event_type is not None and p.event_type.lower() == "single"):
+            x, y = 2.5 * (p.coord_x - 125.42), 2.5 * (198.27 - p.coord_y)
+            for name in ids[p.batter_id]:
+                want.append((name, p.game_id, p.at_bat_index, round(x, 6), round(y, 6),
+                             round(math.hypot(x, y), 6), round(math.degrees(math.atan2(x, y)), 6)))
+    have = [(r.name, r.game_id, r.at_bat_index, round(r.x_ft, 6), round(r.y_ft, 6),
+             round(r.distance_ft, 6), round(r.angle_deg, 6)) for r in got]
+    assert sorted(have, key=repr) == sorted(want, key=repr) and len(want) > 0
+    assert {r.outcome for r in got} == {"single"} and {r.color for r in got} == {"green"}
