@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diamondlake.sources.feeds import (
-    BATTER_FIELDS, PITCHER_FIELDS, PLAY_COLUMNS, SCHEDULE_COLUMNS, earliest_by_key, latest_by_key,
+    BATTER_FIELDS, PITCHER_FIELDS, PLAY_COLUMNS, earliest_by_key, latest_by_key,
     latest_lineup_arrays,
 )
 
