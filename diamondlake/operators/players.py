@@ -32,7 +32,11 @@ def _grams(col, n: int):
 
 
 def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per distinct name: the lowest matching player id and how it matched."""
+    """One row per distinct name: the lowest matching player id and how it matched.
+
+    ``names`` is read by three branches of the plan; pass a stored or staged
+    table rather than an expensive computation.
+    """
     names = names.select("name").distinct()
     people = players.select("player_id", F.lower(F.col("full_name")).alias("lname")).filter(
         F.col("lname").isNotNull())
