@@ -26,19 +26,22 @@ def _fold(metrics: DataFrame, names: list[str]) -> DataFrame:
                                     F.lit(0).cast("long")).alias(n) for n in names])
 
 
-def _metric(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
+def _metrics(df: DataFrame, **values) -> DataFrame:
+    """(metric, value) rows from one aggregation pass over df."""
+    one = df.agg(*[v.cast("long").alias(k) for k, v in values.items()])
+    return one.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("metric"), F.col(k).alias("value")) for k in values])).alias("m")
+    ).select("m.metric", "m.value")
 
 
 def boxscore_coverage(teams: DataFrame, games: DataFrame, batting: DataFrame,
                       pitching: DataFrame) -> DataFrame:
     """Table sizes and the share of completed games that have batting lines."""
     parts = [
-        _metric(teams, "teams", F.count(F.lit(1))),
-        _metric(batting, "batting_lines", F.count(F.lit(1))),
-        _metric(pitching, "pitching_lines", F.count(F.lit(1))),
-        _metric(batting, "games_with_lines", F.count_distinct("game_id")),
-        _metric(games, "completed_games", F.count_if(F.col("status").isin(*COMPLETED_STATUSES))),
+        _metrics(teams, teams=F.count(F.lit(1))),
+        _metrics(batting, batting_lines=F.count(F.lit(1)), games_with_lines=F.count_distinct("game_id")),
+        _metrics(pitching, pitching_lines=F.count(F.lit(1))),
+        _metrics(games, completed_games=F.count_if(F.col("status").isin(*COMPLETED_STATUSES))),
     ]
     metrics = parts[0]
     for p in parts[1:]:

@@ -106,11 +106,16 @@ def top_teams_in_season(stats: DataFrame, k: int = 10, season: int | None = None
 
 
 def top_team_trends(stats: DataFrame, k: int = 8) -> DataFrame:
-    """Every season of the k teams with the best mean OPS."""
+    """Every season of the k teams with the best mean OPS.
+
+    One pass over the stats: team means come from a window per team and the
+    teams are ranked by a window over all rows, which is bounded by teams
+    times seasons, so the slot aggregation behind ``stats`` runs once.
+    """
     named = stats.filter(F.col("team_name").isNotNull())
-    means = named.groupBy("team_name").agg(F.avg("avg_ops").alias("team_mean_ops"))
-    best = means.orderBy(F.col("team_mean_ops").desc_nulls_last(), "team_name").limit(k)
-    return (named.join(best, "team_name")
+    with_mean = named.withColumn("team_mean_ops", F.avg("avg_ops").over(Window.partitionBy("team_name")))
+    rank = F.dense_rank().over(Window.orderBy(F.col("team_mean_ops").desc_nulls_last(), "team_name"))
+    return (with_mean.withColumn("team_rank", rank).filter(F.col("team_rank") <= k)
             .select("team_name", "season", "avg_ops", "team_mean_ops")
             .orderBy("team_name", "season"))
 
@@ -131,10 +136,10 @@ def season_comparison(stats: DataFrame, season: int, team: str) -> DataFrame:
 
 
 def team_vs_league_trend(stats: DataFrame, team: str) -> DataFrame:
-    """One team's OPS per season beside the league mean of those seasons."""
-    league = stats.groupBy("season").agg(F.avg("avg_ops").alias("league_ops"))
-    mine = stats.filter(F.col("team_name") == F.lit(team)).select("season", F.col("avg_ops").alias("team_ops"))
-    return mine.join(league, "season").select("season", "team_ops", "league_ops").orderBy("season")
+    """One team's OPS per season beside the league mean of those seasons (one pass over stats)."""
+    league = F.avg("avg_ops").over(Window.partitionBy("season"))
+    return (stats.withColumn("league_ops", league).filter(F.col("team_name") == F.lit(team))
+            .select("season", F.col("avg_ops").alias("team_ops"), "league_ops").orderBy("season"))
 
 
 def most_frequent_slot_hitters(player_stats: DataFrame, k: int = 15) -> DataFrame:
@@ -159,21 +164,33 @@ def best_slot_hitters(player_stats: DataFrame, min_games: int = 50, k: int = 10)
 
 
 def ops_extremes(stats: DataFrame) -> DataFrame:
-    """Best and worst team-season by OPS and the team with the best mean OPS."""
+    """Best and worst team-season by OPS and the team with the best mean OPS.
+
+    All three come from one pass over the stats: each row is flagged by
+    windows (the rankings span all rows, bounded by teams times seasons)
+    and emits the kinds it wins, so the slot aggregation runs once.
+    """
     rows = stats.filter(F.col("avg_ops").isNotNull()).select("team_name", "season", "avg_ops")
     tie = [F.col("season").asc(), F.col("team_name").asc_nulls_last()]
-    best = rows.orderBy(F.col("avg_ops").desc(), *tie).limit(1)
-    worst = rows.orderBy(F.col("avg_ops").asc(), *tie).limit(1)
-    team = (rows.filter(F.col("team_name").isNotNull()).groupBy("team_name")
-            .agg(F.avg("avg_ops").alias("ops"))
-            .orderBy(F.col("ops").desc(), "team_name").limit(1))
-    shape = ["kind", "team_name", "season", "ops"]
-    return (best.select(F.lit("best").alias("kind"), "team_name", "season", F.col("avg_ops").alias("ops"))
-            .unionByName(worst.select(F.lit("worst").alias("kind"), "team_name", "season",
-                                      F.col("avg_ops").alias("ops")))
-            .unionByName(team.select(F.lit("best_team").alias("kind"), "team_name",
-                                     F.lit(None).cast("int").alias("season"), "ops"))
-            .select(*shape))
+    best = F.row_number().over(Window.orderBy(F.col("avg_ops").desc(), *tie)) == 1
+    worst = F.row_number().over(Window.orderBy(F.col("avg_ops").asc(), *tie)) == 1
+    team_mean = F.avg("avg_ops").over(Window.partitionBy("team_name"))
+    flagged = rows.select("*", best.alias("is_best"), worst.alias("is_worst"), team_mean.alias("team_ops"))
+    # The best team is the named team with the highest mean; rank its rows
+    # so that exactly one row carries it.
+    top_team = F.row_number().over(Window.orderBy(
+        F.col("team_name").isNull(), F.col("team_ops").desc(), F.col("team_name"), *tie)) == 1
+    flagged = flagged.withColumn("is_best_team", top_team & F.col("team_name").isNotNull())
+    kinds = F.array(
+        F.when(F.col("is_best"), F.struct(F.lit("best").alias("kind"), F.col("team_name"),
+                                          F.col("season"), F.col("avg_ops").alias("ops"))),
+        F.when(F.col("is_worst"), F.struct(F.lit("worst").alias("kind"), F.col("team_name"),
+                                           F.col("season"), F.col("avg_ops").alias("ops"))),
+        F.when(F.col("is_best_team"), F.struct(F.lit("best_team").alias("kind"), F.col("team_name"),
+                                               F.lit(None).cast("int").alias("season"),
+                                               F.col("team_ops").alias("ops"))))
+    won = flagged.select(F.explode(F.filter(kinds, lambda x: x.isNotNull())).alias("k"))
+    return won.select("k.kind", "k.team_name", "k.season", "k.ops")
 
 
 def filter_team_seasons(stats: DataFrame, season: int | None = None,
