@@ -99,27 +99,35 @@ def lineup_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFr
     return out.orderBy("season", F.col("team_name").asc_nulls_first(), "batting_order")
 
 
-def game_slot_status(batting: DataFrame, games: DataFrame, slot: int = 9) -> DataFrame:
-    """Per known game with lines: did any hitter in the slot reach base?
+def _slot_status_per_game(batting: DataFrame, slot: int) -> DataFrame:
+    """(game_id, ninth_hitter_status) for every game with lines, known or not.
 
-    Lines are reduced to one row per game before the semi join with games, so
-    the join input is one row per game rather than one per line.
+    Lines are reduced to one row per game before any join, so joins see one
+    row per game rather than one per line.
     """
     in_slot = F.col("batting_order") == slot
     reached = (zero_if_null("hits") + zero_if_null("walks") + zero_if_null("hit_by_pitch")) > 0
     per_game = batting.groupBy("game_id").agg(
         F.max(F.when(in_slot, 1).otherwise(0)).alias("has_slot"),
         F.max(F.when(in_slot & reached, 1).otherwise(0)).alias("reached"))
-    known = per_game.join(games.select("game_id"), "game_id", "left_semi")
     status = (F.when(F.col("reached") == 1, "Reached Base")
               .when(F.col("has_slot") == 1, "No Reach")
               .otherwise("No 9th Hitter"))
-    return known.select("game_id", status.alias("ninth_hitter_status"))
+    return per_game.select("game_id", status.alias("ninth_hitter_status"))
+
+
+def game_slot_status(batting: DataFrame, games: DataFrame, slot: int = 9) -> DataFrame:
+    """Per known game with lines: did any hitter in the slot reach base?"""
+    return _slot_status_per_game(batting, slot).join(games.select("game_id"), "game_id", "left_semi")
 
 
 def slot_impact(batting: DataFrame, games: DataFrame, high_scoring: int = 5) -> DataFrame:
-    """Scoring and win rates of games grouped by their ninth-hitter status."""
-    status = game_slot_status(batting, games)
+    """Scoring and win rates of games grouped by their ninth-hitter status.
+
+    The join that brings the scores also keeps only known games, so games
+    is read once.
+    """
+    status = _slot_status_per_game(batting, 9)
     g = status.join(games.select("game_id", "home_score", "away_score"), "game_id")
     tot = F.col("home_score") + F.col("away_score")
     agg = g.groupBy("ninth_hitter_status").agg(
