@@ -9,6 +9,49 @@ from diamondlake.sources.tables import Warehouse
 
 FEEDS = ("team_feed", "schedule_feed", "boxscore_feed", "play_feed", "person_feed")
 
+# The person and team parsers stated with DuckDB's JSON functions over the
+# same landing tables; the tests compare the jobs with them.
+INGEST_PEOPLE_SQL = """
+WITH first AS (
+  SELECT key, sequence, json_extract(payload, '$.people[0]') AS x
+  FROM person_feed WHERE json_valid(payload)),
+usable AS (
+  SELECT key AS player_id, sequence, json_extract_string(x, '$.fullName') AS full_name,
+         COALESCE(json_extract_string(x, '$.firstName'), '') AS first_name,
+         COALESCE(json_extract_string(x, '$.lastName'), '') AS last_name,
+         COALESCE(json_extract_string(x, '$.primaryPosition.abbreviation'), '') AS position,
+         COALESCE(json_extract_string(x, '$.batSide.code'), '') AS bat_side,
+         COALESCE(json_extract_string(x, '$.pitchHand.code'), '') AS pitch_hand
+  FROM first)
+SELECT player_id, full_name, first_name, last_name, position, bat_side, pitch_hand
+FROM usable WHERE full_name IS NOT NULL AND full_name <> ''
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence) = 1
+"""
+
+INGEST_TEAMS_SQL = """
+WITH landed AS (
+  SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
+elements AS (
+  SELECT sequence, e.i AS pos, json_extract(payload, '$.teams[' || e.i || ']') AS t
+  FROM landed, LATERAL (SELECT unnest(range(CAST(json_array_length(payload, '$.teams') AS BIGINT))) AS i) e),
+candidates AS (
+  SELECT TRY_CAST(trim(json_extract_string(t, '$.id')) AS BIGINT) AS team_id, sequence, pos,
+         json_extract_string(t, '$.name') AS team_name,
+         COALESCE(json_extract_string(t, '$.abbreviation'), json_extract_string(t, '$.fileCode'), '')
+           AS team_abbr,
+         COALESCE(json_extract_string(t, '$.division.name'), '') AS division,
+         COALESCE(json_extract_string(t, '$.league.name'), '') AS league
+  FROM elements),
+latest AS (
+  SELECT * FROM candidates
+  WHERE team_id IS NOT NULL AND team_name IS NOT NULL AND team_name <> ''
+  QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY sequence DESC, pos DESC) = 1)
+SELECT team_id, team_name, team_abbr, division, league FROM latest
+UNION ALL
+SELECT team_id, team_name, team_abbr, division, league FROM teams
+WHERE team_id NOT IN (SELECT team_id FROM latest)
+"""
+
 
 def ingest_teams(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
