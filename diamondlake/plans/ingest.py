@@ -28,6 +28,43 @@ FROM usable WHERE full_name IS NOT NULL AND full_name <> ''
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence) = 1
 """
 
+def _int_text(expr: str, sql_type: str = "BIGINT") -> str:
+    """Integer from trimmed all-digit text (optional sign), else NULL, in DuckDB SQL."""
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS {sql_type}) END"
+
+
+INGEST_SCHEDULE_SQL = f"""
+WITH landed AS (
+  SELECT DISTINCT sequence, payload FROM schedule_feed WHERE json_valid(payload)),
+entries AS (
+  SELECT sequence, e.i AS pos, json_extract(payload, '$[' || e.i || ']') AS x
+  FROM landed, LATERAL (SELECT unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS i) e),
+typed AS (
+  SELECT sequence, pos,
+         {_int_text("json_extract_string(x, '$.game_id')")} AS game_pk,
+         CASE WHEN regexp_matches(regexp_replace(json_extract_string(x, '$.game_date'), '^\\s+|\\s+$', '', 'g'),
+                                  '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+              THEN CAST(try_strptime(regexp_replace(json_extract_string(x, '$.game_date'),
+                                                    '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE) END
+           AS game_date,
+         json_extract_string(x, '$.season') AS season_text,
+         COALESCE(json_extract_string(x, '$.game_type'), 'R') AS game_type,
+         COALESCE(json_extract_string(x, '$.status'), 'Unknown') AS status,
+         {_int_text("json_extract_string(x, '$.home_id')")} AS home_team_id,
+         {_int_text("json_extract_string(x, '$.away_id')")} AS away_team_id,
+         {_int_text("json_extract_string(x, '$.home_score')", "INTEGER")} AS home_score,
+         {_int_text("json_extract_string(x, '$.away_score')", "INTEGER")} AS away_score,
+         COALESCE(json_extract_string(x, '$.venue_name'), '') AS venue_name
+  FROM entries)
+SELECT game_pk, game_date,
+       COALESCE(CASE WHEN regexp_matches(season_text, '^[0-9]+$') THEN TRY_CAST(season_text AS INTEGER) END,
+                CAST(year(game_date) AS INTEGER)) AS season,
+       game_type, status, home_team_id, away_team_id, home_score, away_score, venue_name
+FROM typed WHERE game_pk IS NOT NULL AND game_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_pk ORDER BY sequence DESC, pos DESC) = 1
+"""
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
