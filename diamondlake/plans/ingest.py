@@ -65,6 +65,54 @@ FROM typed WHERE game_pk IS NOT NULL AND game_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY game_pk ORDER BY sequence DESC, pos DESC) = 1
 """
 
+def _box_sql(lists: tuple[str, str], values: list[tuple[str, str]]) -> str:
+    """Lines of two box-score lists (away, home) of known games, in DuckDB JSON SQL."""
+    sides = []
+    for side, (name, team) in enumerate(zip(lists, ("away", "home"))):
+        sides.append(f"""
+  SELECT sequence, game_id, {side} AS side, e.i AS idx,
+         json_extract(payload, '$.{name}[' || e.i || ']') AS x,
+         {_int_text(f"json_extract_string(payload, '$.teamInfo.{team}.id')")} AS team_id
+  FROM known, LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.{name}'), 0)
+                                                AS BIGINT))) AS i) e""")
+    cols = ",\n         ".join(f"{expr} AS {dst}" for dst, expr in values)
+    return f"""
+WITH landed AS (
+  SELECT DISTINCT key, sequence, payload FROM boxscore_feed WHERE json_valid(payload)),
+known AS (
+  SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk),
+entries AS ({" UNION ALL ".join(sides)}),
+kept AS (
+  SELECT *, {_int_text("json_extract_string(x, '$.personId')")} AS player_id FROM entries)
+SELECT sequence,
+       CAST(row_number() OVER (PARTITION BY sequence ORDER BY side, idx) - 1 AS INTEGER) AS line_no,
+       game_id, player_id, team_id,
+         {cols}
+FROM kept WHERE player_id IS NOT NULL AND player_id <> 0
+"""
+
+
+def _count(field: str) -> str:
+    value = _int_text(f"json_extract_string(x, '$.{field}')", "INTEGER")
+    return f"COALESCE({value}, 0)"
+
+
+_IP_TEXT = "regexp_replace(json_extract_string(x, '$.ip'), '^\\s+|\\s+$', '', 'g')"
+
+INGEST_BATTING_SQL = _box_sql(
+    ("awayBatters", "homeBatters"),
+    [("at_bats", _count("ab")), ("runs", _count("r")), ("hits", _count("h")),
+     ("doubles", _count("doubles")), ("triples", _count("triples")), ("home_runs", _count("hr")),
+     ("rbi", _count("rbi")), ("walks", _count("bb")), ("strikeouts", _count("k")),
+     ("stolen_bases", _count("sb"))])
+
+INGEST_PITCHING_SQL = _box_sql(
+    ("awayPitchers", "homePitchers"),
+    [("innings_pitched", f"COALESCE(CASE WHEN regexp_matches({_IP_TEXT}, "
+                         f"'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN TRY_CAST({_IP_TEXT} AS DOUBLE) END, 0.0)"),
+     ("hits_allowed", _count("h")), ("runs_allowed", _count("r")), ("earned_runs", _count("er")),
+     ("walks", _count("bb")), ("strikeouts", _count("k")), ("home_runs_allowed", _count("hr"))])
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),

@@ -6,16 +6,16 @@ replayed as identical rows, may be truncated or not JSON at all, and the same
 key may land again with newer content.
 
 Every parser reads scalars as text and types them with the lenient helpers,
-so one odd value never voids a whole payload. A payload that is not valid
-JSON parses to a record of NULL fields and so yields no rows; such landings
-are listed by :func:`payload_quarantine`. Nested lists are unpacked with
-array functions inside each row; the only shuffles are the joins to ``games``
-and the per-key choice of the winning landing.
+so one odd value never voids a whole payload. Landings that are not valid
+JSON yield no rows and are listed by :func:`payload_quarantine`. Nested
+lists are unpacked with array functions inside each row; the only shuffles
+are the joins to ``games`` and the per-key choice of the winning landing.
 
 Each payload is parsed exactly once. Conditions on parsed fields are folded
 into the arrays that are exploded rather than written as filters: the
 optimizer pushes a filter below the projection that parses the payload and
-would parse it again to evaluate the condition.
+would parse it again to evaluate the condition. A payload that is not valid
+JSON contributes nothing, even where Spark could read a prefix of it.
 """
 
 from __future__ import annotations
@@ -73,8 +73,24 @@ def is_json(payload: Column) -> Column:
 
 
 def _parsed(feed: DataFrame, schema: str) -> DataFrame:
-    """Landings with the payload parsed as ``j``; invalid JSON gives NULL fields."""
-    return feed.withColumn("j", F.from_json("payload", schema))
+    """Landings whose payload is valid JSON, with the payload parsed once as ``j``.
+
+    Spark keeps the fields it read before a syntax error (partial results),
+    so a truncated payload would otherwise yield its first entries. The
+    parse records such payloads in a corrupt-record field; they are dropped
+    unless a separate validity check (run only for them) finds valid JSON of
+    an unexpected shape, which then simply yields no fields. The rows are
+    kept or dropped by exploding a zero- or one-element array rather than by
+    a filter, which the optimizer would push below the parse and repeat it.
+
+    An array payload that is not valid JSON parses to NULL as a whole.
+    """
+    if schema.startswith("array<"):
+        return feed.withColumn("j", F.from_json("payload", schema))
+    parsed = feed.withColumn("j", F.from_json("payload", schema + ", _corrupt string",
+                                             {"columnNameOfCorruptRecord": "_corrupt"}))
+    valid = F.col("j._corrupt").isNull() | is_json(F.col("payload"))
+    return parsed.select(*feed.columns, F.explode(F.when(valid, F.array(F.col("j")))).alias("j"))
 
 
 def _known(df: DataFrame, games: DataFrame, key: str = "key") -> DataFrame:

@@ -79,6 +79,21 @@ def test_ingest_batting_lenient_numbers(spark):
     assert feeds.unknown_game_landings(feed, games).count() == 1
 
 
+def test_truncated_payload_gives_nothing(spark):
+    # A made-up landing cut off after its complete away batters: Spark could
+    # read that prefix, but a payload that is not valid JSON must yield nothing.
+    text = json.dumps(BOX)
+    start = text.index('"personId"', text.index('"homePitchers"'))
+    cut = text[: start + len('"personId"')]
+    feed = _feed(spark, [(700, 1, cut), (700, 2, "[1, 2]")])
+    games = _games(spark, [(7, 700, 2025)])
+    assert feeds.ingest_batting(feed, games).count() == 0
+    assert feeds.players_from_boxscores(feed, games).count() == 0
+    assert feeds.starting_lineups(feed).count() == 0
+    reasons = {r.sequence: r.reason for r in feeds.payload_quarantine({"boxscore_feed": feed}).collect()}
+    assert reasons == {1: "not_json", 2: "bad_shape"}
+
+
 def test_ingest_pitching_innings_and_counts(spark):
     feed = _feed(spark, [(700, 1, json.dumps(BOX))])
     got = sorted(tuple(r) for r in feeds.ingest_pitching(feed, _games(spark, [(7, 700, 2025)])).collect())
