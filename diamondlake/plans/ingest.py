@@ -113,6 +113,62 @@ INGEST_PITCHING_SQL = _box_sql(
      ("hits_allowed", _count("h")), ("runs_allowed", _count("r")), ("earned_runs", _count("er")),
      ("walks", _count("bb")), ("strikeouts", _count("k")), ("home_runs_allowed", _count("hr"))])
 
+STARTING_LINEUPS_SQL = f"""
+WITH landed AS (
+  SELECT DISTINCT sequence, payload FROM boxscore_feed WHERE json_valid(payload)),
+games_of AS (
+  SELECT sequence, payload, {_int_text("json_extract_string(payload, '$.gameId')")} AS game_pk
+  FROM landed),
+sides AS (
+  SELECT sequence, game_pk, 'away' AS side, json_extract(payload, '$.away.players') AS players
+  FROM games_of WHERE game_pk IS NOT NULL
+  UNION ALL
+  SELECT sequence, game_pk, 'home' AS side, json_extract(payload, '$.home.players') AS players
+  FROM games_of WHERE game_pk IS NOT NULL),
+entries AS (
+  SELECT sequence, game_pk, side, k.key AS pkey,
+         json_extract_string(players, '$."' || k.key || '".battingOrder') AS batting_order_text
+  FROM sides, LATERAL (SELECT unnest(json_keys(players)) AS key) k
+  WHERE json_type(players) = 'OBJECT')
+SELECT sequence, game_pk, side, CAST(MIN(CAST(batting_order_text AS INTEGER) // 100) AS INTEGER) AS batting_order,
+       TRY_CAST(regexp_extract(pkey, '^ID([0-9]+)$', 1) AS BIGINT) AS player_id
+FROM entries
+WHERE batting_order_text IN ({", ".join(f"'{100 * slot}'" for slot in range(1, 10))})
+  AND TRY_CAST(regexp_extract(pkey, '^ID([0-9]+)$', 1) AS BIGINT) IS NOT NULL
+GROUP BY sequence, game_pk, side, player_id
+"""
+
+PLAYERS_FROM_BOXSCORES_SQL = """
+WITH landed AS (
+  SELECT DISTINCT key, sequence, payload FROM boxscore_feed
+  WHERE json_valid(payload) AND key IN (SELECT game_pk FROM games)),
+sightings AS (
+  SELECT sequence, l.list_no, e.i AS idx,
+         json_extract(payload, '$.' || l.list_name || '[' || e.i || ']') AS x
+  FROM landed,
+       (VALUES (0, 'awayBatters'), (1, 'awayPitchers'), (2, 'homeBatters'), (3, 'homePitchers'))
+         AS l(list_no, list_name),
+       LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.' || l.list_name), 0)
+                                         AS BIGINT))) AS i) e),
+typed AS (
+  SELECT sequence, list_no, idx,
+         CASE WHEN regexp_matches(trim(json_extract_string(x, '$.personId')), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(json_extract_string(x, '$.personId')) AS BIGINT) END AS player_id,
+         COALESCE(json_extract_string(x, '$.name'), '') AS full_name,
+         COALESCE(json_extract_string(x, '$.position'), '') AS position,
+         COALESCE(json_extract_string(x, '$.batSide'), '') AS bat_side,
+         COALESCE(json_extract_string(x, '$.pitchHand'), '') AS pitch_hand
+  FROM sightings)
+SELECT player_id, full_name,
+       CASE WHEN strpos(full_name, ' ') > 0 THEN substr(full_name, 1, strpos(full_name, ' ') - 1)
+            ELSE full_name END AS first_name,
+       CASE WHEN strpos(full_name, ' ') > 0 THEN substr(full_name, strpos(full_name, ' ') + 1)
+            ELSE '' END AS last_name,
+       position, bat_side, pitch_hand
+FROM typed WHERE player_id IS NOT NULL AND player_id <> 0
+QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence, list_no, idx) = 1
+"""
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
