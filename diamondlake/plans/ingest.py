@@ -169,6 +169,78 @@ FROM typed WHERE player_id IS NOT NULL AND player_id <> 0
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence, list_no, idx) = 1
 """
 
+def _dec_text(expr: str) -> str:
+    """Double from trimmed decimal text ('5', '5.', '.5', '-5.2'), else NULL, in DuckDB SQL."""
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _last_runner(base: str) -> str:
+    return f"""(SELECT arg_max({_int_text("json_extract_string(p, '$.runners[' || r.j || '].details.runner.id')")}, r.j)
+        FROM (SELECT unnest(range(CAST(COALESCE(json_array_length(p, '$.runners'), 0) AS BIGINT))) AS j) r
+        WHERE json_extract_string(p, '$.runners[' || r.j || '].movement.end') = '{base}')"""
+
+
+def _hit(field: str, numeric: bool = True) -> str:
+    value = f"json_extract_string(hit, '$.{field}')"
+    return _dec_text(value) if numeric else value
+
+
+INGEST_PLAYS_SQL = f"""
+WITH landed AS (
+  SELECT DISTINCT key, sequence, payload FROM play_feed WHERE json_valid(payload)),
+known AS (
+  SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk),
+plays AS (
+  SELECT sequence, game_id, e.i AS pos, json_extract(payload, '$.allPlays[' || e.i || ']') AS p
+  FROM known, LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.allPlays'), 0)
+                                                AS BIGINT))) AS i) e),
+with_hit AS (
+  SELECT *, (SELECT arg_min(json_extract(p, '$.playEvents[' || v.j || '].hitData'), v.j)
+             FROM (SELECT unnest(range(CAST(COALESCE(json_array_length(p, '$.playEvents'), 0) AS BIGINT)))
+                     AS j) v
+             WHERE json_type(json_extract(p, '$.playEvents[' || v.j || '].hitData')) NOT IN ('NULL')
+               AND NOT (json_type(json_extract(p, '$.playEvents[' || v.j || '].hitData')) = 'OBJECT'
+                        AND len(json_keys(json_extract(p, '$.playEvents[' || v.j || '].hitData'))) = 0)
+            ) AS hit
+  FROM plays),
+typed AS (
+  SELECT sequence, game_id,
+         json_extract_string(p, '$.playId') AS play_id,
+         {_int_text("json_extract_string(p, '$.about.inning')", "INTEGER")} AS inning,
+         json_extract_string(p, '$.about.halfInning') AS half_inning,
+         {_int_text("json_extract_string(p, '$.atBatIndex')", "INTEGER")} AS at_bat_index,
+         CAST(NULL AS INTEGER) AS pitch_number,
+         json_extract_string(p, '$.result.eventType') AS event_type,
+         json_extract_string(p, '$.result.description') AS event_description,
+         json_extract_string(p, '$.result.type') AS result_type,
+         {_int_text("json_extract_string(p, '$.matchup.batter.id')")} AS batter_id,
+         {_int_text("json_extract_string(p, '$.matchup.pitcher.id')")} AS pitcher_id,
+         {_last_runner("1B")} AS runner_on_first_id,
+         {_last_runner("2B")} AS runner_on_second_id,
+         {_last_runner("3B")} AS runner_on_third_id,
+         {_int_text("json_extract_string(p, '$.count.outs')", "INTEGER")} AS outs,
+         {_int_text("json_extract_string(p, '$.count.balls')", "INTEGER")} AS balls,
+         {_int_text("json_extract_string(p, '$.count.strikes')", "INTEGER")} AS strikes,
+         json_extract_string(p, '$.pitchData.pitchType') AS pitch_type,
+         {_dec_text("json_extract_string(p, '$.pitchData.startSpeed')")} AS pitch_speed,
+         COALESCE({_int_text("json_extract_string(p, '$.result.runners[0].runs')", "INTEGER")}, 0) AS runs_scored,
+         COALESCE({_int_text("json_extract_string(p, '$.result.rbi')", "INTEGER")}, 0) AS rbi,
+         {_hit("launchSpeed")} AS launch_speed, {_hit("launchAngle")} AS launch_angle,
+         {_hit("totalDistance")} AS total_distance, {_hit("trajectory", False)} AS trajectory,
+         {_hit("hardness", False)} AS hardness, {_hit("location", False)} AS location,
+         {_hit("coordinates.coordX")} AS coord_x, {_hit("coordinates.coordY")} AS coord_y,
+         json_extract_string(p, '$.playEndTime') AS play_end_time
+  FROM with_hit)
+SELECT sequence, game_id, play_id, inning, half_inning, at_bat_index, pitch_number, event_type,
+       event_description, result_type, batter_id, pitcher_id, runner_on_first_id,
+       runner_on_second_id, runner_on_third_id, outs, balls, strikes,
+       CAST(balls AS VARCHAR) || '-' || CAST(strikes AS VARCHAR) AS count, pitch_type, pitch_speed,
+       runs_scored, rbi, launch_speed, launch_angle, total_distance, trajectory, hardness, location,
+       coord_x, coord_y, play_end_time
+FROM typed
+"""
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
