@@ -186,11 +186,14 @@ def _hit(field: str, numeric: bool = True) -> str:
     return _dec_text(value) if numeric else value
 
 
-INGEST_PLAYS_SQL = f"""
+def _plays_sql(known_games: bool) -> str:
+    """Typed plays of valid play landings (of known games only, or of all), in DuckDB JSON SQL."""
+    known = ("SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk"
+             if known_games else "SELECT landed.*, CAST(NULL AS BIGINT) AS game_id FROM landed")
+    return f"""
 WITH landed AS (
   SELECT DISTINCT key, sequence, payload FROM play_feed WHERE json_valid(payload)),
-known AS (
-  SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk),
+known AS ({known}),
 plays AS (
   SELECT sequence, game_id, e.i AS pos, json_extract(payload, '$.allPlays[' || e.i || ']') AS p
   FROM known, LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.allPlays'), 0)
@@ -241,6 +244,20 @@ SELECT sequence, game_id, play_id, inning, half_inning, at_bat_index, pitch_numb
 FROM typed
 """
 
+
+INGEST_PLAYS_SQL = _plays_sql(known_games=True)
+
+PLAY_BASE_RUNNERS_SQL = f"""
+SELECT sequence, at_bat_index, runner_on_first_id, runner_on_second_id, runner_on_third_id
+FROM ({_plays_sql(known_games=False)}) p
+"""
+
+PLAY_HIT_DATA_SQL = f"""
+SELECT sequence, at_bat_index, launch_speed, launch_angle, total_distance, trajectory, hardness,
+       location, coord_x, coord_y
+FROM ({_plays_sql(known_games=False)}) p
+"""
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
