@@ -11,12 +11,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import maintenance as M
-from diamondlake.plans.ingest import FEEDS
 from diamondlake.operators.quality import order_state_counts as state_counts
+from diamondlake.plans.ingest import (
+    FEEDS, INGEST_BATTING_SQL, INGEST_PEOPLE_SQL, INGEST_PITCHING_SQL, INGEST_SCHEDULE_SQL,
+    PLAYERS_FROM_BOXSCORES_SQL,
+)
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
 from diamondlake.sources.writer import Saver, stage
 
+# Merges stated in DuckDB SQL over the same tables, built on the parser SQL;
+# the tests compare the jobs with them.
+UPSERT_GAMES_SQL = f"""
+WITH s AS (SELECT * FROM ({INGEST_SCHEDULE_SQL}) x
+           WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL)
+SELECT COALESCE(g.game_id, s.game_pk) AS game_id, s.game_pk, s.game_date,
+       CAST(NULL AS TIMESTAMP) AS game_datetime, s.season, s.game_type, s.status, s.home_team_id,
+       s.away_team_id, s.home_score, s.away_score, s.venue_name, CAST(NULL AS BIGINT) AS venue_id,
+       CAST(NULL AS VARCHAR) AS weather_condition, CAST(NULL AS INTEGER) AS weather_temp,
+       CAST(NULL AS VARCHAR) AS wind, CAST(NULL AS INTEGER) AS attendance,
+       CAST(NULL AS INTEGER) AS game_duration_minutes
+FROM s LEFT JOIN games g ON g.game_pk = s.game_pk
+UNION ALL
+SELECT game_id, game_pk, game_date, game_datetime, season, game_type, status, home_team_id,
+       away_team_id, home_score, away_score, venue_name, venue_id, weather_condition, weather_temp,
+       wind, attendance, game_duration_minutes
+FROM games WHERE game_pk NOT IN (SELECT game_pk FROM s)
+"""
+
+
+def _upsert_lines_sql(parsed: str, stored: str, counts: str, written_extra: str, kept: str) -> str:
+    return f"""
+WITH p AS (SELECT * FROM ({parsed}) x
+           QUALIFY row_number() OVER (PARTITION BY game_id, player_id
+                                      ORDER BY sequence DESC, line_no DESC) = 1),
+w AS (SELECT p.game_id, p.player_id, p.team_id, {written_extra}, {counts}, g.season, p.line_no
+      FROM p JOIN games g ON p.game_id = g.game_id)
+SELECT * FROM w
+UNION ALL
+SELECT {kept} FROM {stored} b
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.game_id = b.game_id AND w.player_id = b.player_id)
+"""
+
+
+UPSERT_BATTING_LINES_SQL = _upsert_lines_sql(
+    INGEST_BATTING_SQL, "box_scores_batting",
+    "p.at_bats, p.runs, p.hits, p.doubles, p.triples, p.home_runs, p.rbi, p.walks, p.strikeouts, "
+    "p.stolen_bases, 0 AS caught_stealing, 0 AS hit_by_pitch, 0 AS sacrifice_hits, "
+    "0 AS sacrifice_flies, 0 AS left_on_base",
+    "CAST(NULL AS INTEGER) AS batting_order",
+    "game_id, player_id, team_id, batting_order, at_bats, runs, hits, doubles, triples, home_runs, "
+    "rbi, walks, strikeouts, stolen_bases, caught_stealing, hit_by_pitch, sacrifice_hits, "
+    "sacrifice_flies, left_on_base, season, line_no")
+
+UPSERT_PITCHING_LINES_SQL = _upsert_lines_sql(
+    INGEST_PITCHING_SQL, "box_scores_pitching",
+    "p.hits_allowed, p.runs_allowed, p.earned_runs, p.walks, p.strikeouts, p.home_runs_allowed, "
+    "0 AS hit_batsmen, 0 AS pitches_thrown, 0 AS strikes, 0 AS balls, FALSE AS win, FALSE AS loss, "
+    "FALSE AS save, FALSE AS hold, FALSE AS blown_save",
+    "p.innings_pitched",
+    "game_id, player_id, team_id, innings_pitched, hits_allowed, runs_allowed, earned_runs, walks, "
+    "strikeouts, home_runs_allowed, hit_batsmen, pitches_thrown, strikes, balls, win, loss, save, "
+    "hold, blown_save, season, line_no")
+
+_PLAYER_COLS = "player_id, full_name, first_name, last_name, position, bat_side, pitch_hand"
+
+INSERT_PLAYERS_IF_ABSENT_SQL = f"""
+SELECT {_PLAYER_COLS}, current_team_id FROM players
+UNION ALL
+SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({PLAYERS_FROM_BOXSCORES_SQL}) x
+WHERE player_id NOT IN (SELECT player_id FROM players)
+"""
+
+BACKFILL_PLAYERS_SQL = f"""
+SELECT {_PLAYER_COLS}, current_team_id FROM players
+UNION ALL
+SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({INGEST_PEOPLE_SQL}) x
+WHERE player_id NOT IN (SELECT player_id FROM players)
+  AND player_id IN (SELECT player_id FROM box_scores_batting UNION SELECT player_id FROM box_scores_pitching)
+"""
+
+CONFORM_BATTING_ROWS_SQL = f"""
+SELECT sequence, line_no, game_id, player_id, team_id, 0 AS hit_by_pitch, 0 AS sacrifice_flies,
+       game_id IS NOT NULL AND player_id IS NOT NULL AND team_id IS NOT NULL AS accepted,
+       CASE WHEN game_id IS NULL THEN 'game_id' WHEN player_id IS NULL THEN 'player_id'
+            WHEN team_id IS NULL THEN 'team_id' END AS reason
+FROM ({INGEST_BATTING_SQL}) x
+"""
+
+DEDUPE_STORED_PLAYS_SQL = """
+SELECT game_id, at_bat_index, play_id, event_type, batter_id, pitcher_id, coord_x, coord_y, season
+FROM play_by_play WHERE at_bat_index IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_id, at_bat_index ORDER BY created_at, play_id) = 1
+UNION ALL
+SELECT game_id, at_bat_index, play_id, event_type, batter_id, pitcher_id, coord_x, coord_y, season
+FROM play_by_play WHERE at_bat_index IS NULL
+"""
+
 
 def upsert_games(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
