@@ -258,6 +258,24 @@ SELECT sequence, at_bat_index, launch_speed, launch_angle, total_distance, traje
 FROM ({_plays_sql(known_games=False)}) p
 """
 
+def _quarantine_sql(feed: str) -> str:
+    key = "CAST(season AS BIGINT)" if feed == "team_feed" else "key"
+    field = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}.get(feed)
+    if feed == "schedule_feed":
+        good = "json_type(payload) = 'ARRAY'"
+    elif feed == "boxscore_feed":
+        good = "json_type(payload) = 'OBJECT'"
+    else:
+        good = (f"json_type(payload) = 'OBJECT' "
+                f"AND COALESCE(json_type(json_extract(payload, '$.{field}')), '') = 'ARRAY'")
+    return f"""
+SELECT DISTINCT '{feed}' AS feed, sequence, {key} AS key,
+       CASE WHEN NOT json_valid(payload) THEN 'not_json' ELSE 'bad_shape' END AS reason
+FROM {feed} WHERE NOT json_valid(payload) OR NOT ({good})"""
+
+
+PAYLOAD_QUARANTINE_SQL = " UNION ALL ".join(_quarantine_sql(f) for f in FEEDS)
+
 INGEST_TEAMS_SQL = """
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM team_feed WHERE json_valid(payload)),
