@@ -186,7 +186,7 @@ def _hit(field: str, numeric: bool = True) -> str:
     return _dec_text(value) if numeric else value
 
 
-def _plays_sql(known_games: bool) -> str:
+def plays_sql(known_games: bool, with_pos: bool = False) -> str:
     """Typed plays of valid play landings (of known games only, or of all), in DuckDB JSON SQL."""
     known = ("SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk"
              if known_games else "SELECT landed.*, CAST(NULL AS BIGINT) AS game_id FROM landed")
@@ -208,7 +208,7 @@ with_hit AS (
             ) AS hit
   FROM plays),
 typed AS (
-  SELECT sequence, game_id,
+  SELECT sequence, game_id, pos,
          json_extract_string(p, '$.playId') AS play_id,
          {_int_text("json_extract_string(p, '$.about.inning')", "INTEGER")} AS inning,
          json_extract_string(p, '$.about.halfInning') AS half_inning,
@@ -235,7 +235,7 @@ typed AS (
          {_hit("coordinates.coordX")} AS coord_x, {_hit("coordinates.coordY")} AS coord_y,
          json_extract_string(p, '$.playEndTime') AS play_end_time
   FROM with_hit)
-SELECT sequence, game_id, play_id, inning, half_inning, at_bat_index, pitch_number, event_type,
+SELECT sequence, game_id, {"pos, " if with_pos else ""}play_id, inning, half_inning, at_bat_index, pitch_number, event_type,
        event_description, result_type, batter_id, pitcher_id, runner_on_first_id,
        runner_on_second_id, runner_on_third_id, outs, balls, strikes,
        CAST(balls AS VARCHAR) || '-' || CAST(strikes AS VARCHAR) AS count, pitch_type, pitch_speed,
@@ -245,17 +245,17 @@ FROM typed
 """
 
 
-INGEST_PLAYS_SQL = _plays_sql(known_games=True)
+INGEST_PLAYS_SQL = plays_sql(known_games=True)
 
 PLAY_BASE_RUNNERS_SQL = f"""
 SELECT sequence, at_bat_index, runner_on_first_id, runner_on_second_id, runner_on_third_id
-FROM ({_plays_sql(known_games=False)}) p
+FROM ({plays_sql(known_games=False)}) p
 """
 
 PLAY_HIT_DATA_SQL = f"""
 SELECT sequence, at_bat_index, launch_speed, launch_angle, total_distance, trajectory, hardness,
        location, coord_x, coord_y
-FROM ({_plays_sql(known_games=False)}) p
+FROM ({plays_sql(known_games=False)}) p
 """
 
 def _quarantine_sql(feed: str) -> str:

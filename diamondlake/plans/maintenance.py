@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from diamondlake.operators import maintenance as M
 from diamondlake.operators.quality import order_state_counts as state_counts
-from diamondlake.plans.ingest import (
-    FEEDS, INGEST_BATTING_SQL, INGEST_PEOPLE_SQL, INGEST_PITCHING_SQL, INGEST_SCHEDULE_SQL,
-    PLAYERS_FROM_BOXSCORES_SQL,
-)
+from diamondlake.plans import ingest as parsers
+from diamondlake.plans.ingest import FEEDS
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
 from diamondlake.sources.writer import Saver, stage
@@ -23,7 +21,7 @@ from diamondlake.sources.writer import Saver, stage
 # Merges stated in DuckDB SQL over the same tables, built on the parser SQL;
 # the tests compare the jobs with them.
 UPSERT_GAMES_SQL = f"""
-WITH s AS (SELECT * FROM ({INGEST_SCHEDULE_SQL}) x
+WITH s AS (SELECT * FROM ({parsers.INGEST_SCHEDULE_SQL}) x
            WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL)
 SELECT COALESCE(g.game_id, s.game_pk) AS game_id, s.game_pk, s.game_date,
        CAST(NULL AS TIMESTAMP) AS game_datetime, s.season, s.game_type, s.status, s.home_team_id,
@@ -55,7 +53,7 @@ WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.game_id = b.game_id AND w.player_id =
 
 
 UPSERT_BATTING_LINES_SQL = _upsert_lines_sql(
-    INGEST_BATTING_SQL, "box_scores_batting",
+    parsers.INGEST_BATTING_SQL, "box_scores_batting",
     "p.at_bats, p.runs, p.hits, p.doubles, p.triples, p.home_runs, p.rbi, p.walks, p.strikeouts, "
     "p.stolen_bases, 0 AS caught_stealing, 0 AS hit_by_pitch, 0 AS sacrifice_hits, "
     "0 AS sacrifice_flies, 0 AS left_on_base",
@@ -65,7 +63,7 @@ UPSERT_BATTING_LINES_SQL = _upsert_lines_sql(
     "sacrifice_flies, left_on_base, season, line_no")
 
 UPSERT_PITCHING_LINES_SQL = _upsert_lines_sql(
-    INGEST_PITCHING_SQL, "box_scores_pitching",
+    parsers.INGEST_PITCHING_SQL, "box_scores_pitching",
     "p.hits_allowed, p.runs_allowed, p.earned_runs, p.walks, p.strikeouts, p.home_runs_allowed, "
     "0 AS hit_batsmen, 0 AS pitches_thrown, 0 AS strikes, 0 AS balls, FALSE AS win, FALSE AS loss, "
     "FALSE AS save, FALSE AS hold, FALSE AS blown_save",
@@ -79,14 +77,14 @@ _PLAYER_COLS = "player_id, full_name, first_name, last_name, position, bat_side,
 INSERT_PLAYERS_IF_ABSENT_SQL = f"""
 SELECT {_PLAYER_COLS}, current_team_id FROM players
 UNION ALL
-SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({PLAYERS_FROM_BOXSCORES_SQL}) x
+SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({parsers.PLAYERS_FROM_BOXSCORES_SQL}) x
 WHERE player_id NOT IN (SELECT player_id FROM players)
 """
 
 BACKFILL_PLAYERS_SQL = f"""
 SELECT {_PLAYER_COLS}, current_team_id FROM players
 UNION ALL
-SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({INGEST_PEOPLE_SQL}) x
+SELECT {_PLAYER_COLS}, CAST(NULL AS BIGINT) AS current_team_id FROM ({parsers.INGEST_PEOPLE_SQL}) x
 WHERE player_id NOT IN (SELECT player_id FROM players)
   AND player_id IN (SELECT player_id FROM box_scores_batting UNION SELECT player_id FROM box_scores_pitching)
 """
@@ -96,7 +94,27 @@ SELECT sequence, line_no, game_id, player_id, team_id, 0 AS hit_by_pitch, 0 AS s
        game_id IS NOT NULL AND player_id IS NOT NULL AND team_id IS NOT NULL AS accepted,
        CASE WHEN game_id IS NULL THEN 'game_id' WHEN player_id IS NULL THEN 'player_id'
             WHEN team_id IS NULL THEN 'team_id' END AS reason
-FROM ({INGEST_BATTING_SQL}) x
+FROM ({parsers.INGEST_BATTING_SQL}) x
+"""
+
+_PLAY_COLS = ("game_id, play_id, inning, half_inning, at_bat_index, pitch_number, event_type, "
+              "event_description, result_type, batter_id, pitcher_id, runner_on_first_id, "
+              "runner_on_second_id, runner_on_third_id, outs, balls, strikes, count, pitch_type, "
+              "pitch_speed, runs_scored, rbi, launch_speed, launch_angle, total_distance, trajectory, "
+              "hardness, location, coord_x, coord_y")
+
+APPEND_PLAYS_SQL = f"""
+WITH parsed AS ({parsers.plays_sql(known_games=True, with_pos=True)}),
+latest AS (
+  SELECT * FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY game_id, at_bat_index ORDER BY sequence DESC, pos) = 1),
+new AS (
+  SELECT latest.*, g.season FROM latest JOIN games g ON latest.game_id = g.game_id
+  WHERE NOT EXISTS (SELECT 1 FROM play_by_play s WHERE s.game_id = latest.game_id
+                    AND s.at_bat_index IS NOT DISTINCT FROM latest.at_bat_index))
+SELECT {_PLAY_COLS}, season, play_end_time FROM play_by_play
+UNION ALL
+SELECT {_PLAY_COLS}, season, play_end_time FROM new
 """
 
 DEDUPE_STORED_PLAYS_SQL = """

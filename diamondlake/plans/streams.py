@@ -4,11 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diamondlake.plans import maintenance as merges
 from diamondlake.session import new_work_dir
 from diamondlake.sources.tables import Warehouse, table_path
 from diamondlake.streaming import landings as L
 
 
+# Once every landing is processed, each stream's table equals the batch merge
+# over the whole feed; these state that result in DuckDB SQL.
+STREAM_BOXSCORE_LANDINGS_SQL = f"""
+SELECT game_id, player_id, team_id, batting_order, at_bats, runs, hits, doubles, triples, home_runs,
+       rbi, walks, strikeouts, stolen_bases, season, line_no
+FROM ({merges.UPSERT_BATTING_LINES_SQL}) x
+"""
+
+STREAM_SCHEDULE_LANDINGS_SQL = f"""
+SELECT game_id, game_pk, game_date, season, status, home_score, away_score FROM ({merges.UPSERT_GAMES_SQL}) x
+"""
+
+STREAM_PLAY_LANDINGS_SQL = f"""
+SELECT game_id, at_bat_index, play_id, event_type, batter_id, coord_x, coord_y FROM ({merges.APPEND_PLAYS_SQL}) x
+"""
+
+
 def _run(spark: SparkSession, root: str, feed: str, parser, state_root: str | None,
          files_per_batch: int | None) -> str:
     state_root = state_root or new_work_dir(spark, f"stream-{feed}")
