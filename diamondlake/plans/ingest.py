@@ -28,7 +28,7 @@ FROM usable WHERE full_name IS NOT NULL AND full_name <> ''
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence) = 1
 """
 
-def _int_text(expr: str, sql_type: str = "BIGINT") -> str:
+def int_text_sql(expr: str, sql_type: str = "BIGINT") -> str:
     """Integer from trimmed all-digit text (optional sign), else NULL, in DuckDB SQL."""
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS {sql_type}) END"
@@ -42,7 +42,7 @@ entries AS (
   FROM landed, LATERAL (SELECT unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS i) e),
 typed AS (
   SELECT sequence, pos,
-         {_int_text("json_extract_string(x, '$.game_id')")} AS game_pk,
+         {int_text_sql("json_extract_string(x, '$.game_id')")} AS game_pk,
          CASE WHEN regexp_matches(regexp_replace(json_extract_string(x, '$.game_date'), '^\\s+|\\s+$', '', 'g'),
                                   '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
               THEN CAST(try_strptime(regexp_replace(json_extract_string(x, '$.game_date'),
@@ -51,10 +51,10 @@ typed AS (
          json_extract_string(x, '$.season') AS season_text,
          COALESCE(json_extract_string(x, '$.game_type'), 'R') AS game_type,
          COALESCE(json_extract_string(x, '$.status'), 'Unknown') AS status,
-         {_int_text("json_extract_string(x, '$.home_id')")} AS home_team_id,
-         {_int_text("json_extract_string(x, '$.away_id')")} AS away_team_id,
-         {_int_text("json_extract_string(x, '$.home_score')", "INTEGER")} AS home_score,
-         {_int_text("json_extract_string(x, '$.away_score')", "INTEGER")} AS away_score,
+         {int_text_sql("json_extract_string(x, '$.home_id')")} AS home_team_id,
+         {int_text_sql("json_extract_string(x, '$.away_id')")} AS away_team_id,
+         {int_text_sql("json_extract_string(x, '$.home_score')", "INTEGER")} AS home_score,
+         {int_text_sql("json_extract_string(x, '$.away_score')", "INTEGER")} AS away_score,
          COALESCE(json_extract_string(x, '$.venue_name'), '') AS venue_name
   FROM entries)
 SELECT game_pk, game_date,
@@ -72,7 +72,7 @@ def _box_sql(lists: tuple[str, str], values: list[tuple[str, str]]) -> str:
         sides.append(f"""
   SELECT sequence, game_id, {side} AS side, e.i AS idx,
          json_extract(payload, '$.{name}[' || e.i || ']') AS x,
-         {_int_text(f"json_extract_string(payload, '$.teamInfo.{team}.id')")} AS team_id
+         {int_text_sql(f"json_extract_string(payload, '$.teamInfo.{team}.id')")} AS team_id
   FROM known, LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.{name}'), 0)
                                                 AS BIGINT))) AS i) e""")
     cols = ",\n         ".join(f"{expr} AS {dst}" for dst, expr in values)
@@ -83,7 +83,7 @@ known AS (
   SELECT landed.*, games.game_id FROM landed JOIN games ON landed.key = games.game_pk),
 entries AS ({" UNION ALL ".join(sides)}),
 kept AS (
-  SELECT *, {_int_text("json_extract_string(x, '$.personId')")} AS player_id FROM entries)
+  SELECT *, {int_text_sql("json_extract_string(x, '$.personId')")} AS player_id FROM entries)
 SELECT sequence,
        CAST(row_number() OVER (PARTITION BY sequence ORDER BY side, idx) - 1 AS INTEGER) AS line_no,
        game_id, player_id, team_id,
@@ -93,7 +93,7 @@ FROM kept WHERE player_id IS NOT NULL AND player_id <> 0
 
 
 def _count(field: str) -> str:
-    value = _int_text(f"json_extract_string(x, '$.{field}')", "INTEGER")
+    value = int_text_sql(f"json_extract_string(x, '$.{field}')", "INTEGER")
     return f"COALESCE({value}, 0)"
 
 
@@ -117,7 +117,7 @@ STARTING_LINEUPS_SQL = f"""
 WITH landed AS (
   SELECT DISTINCT sequence, payload FROM boxscore_feed WHERE json_valid(payload)),
 games_of AS (
-  SELECT sequence, payload, {_int_text("json_extract_string(payload, '$.gameId')")} AS game_pk
+  SELECT sequence, payload, {int_text_sql("json_extract_string(payload, '$.gameId')")} AS game_pk
   FROM landed),
 sides AS (
   SELECT sequence, game_pk, 'away' AS side, json_extract(payload, '$.away.players') AS players
@@ -176,7 +176,7 @@ def _dec_text(expr: str) -> str:
 
 
 def _last_runner(base: str) -> str:
-    return f"""(SELECT arg_max({_int_text("json_extract_string(p, '$.runners[' || r.j || '].details.runner.id')")}, r.j)
+    return f"""(SELECT arg_max({int_text_sql("json_extract_string(p, '$.runners[' || r.j || '].details.runner.id')")}, r.j)
         FROM (SELECT unnest(range(CAST(COALESCE(json_array_length(p, '$.runners'), 0) AS BIGINT))) AS j) r
         WHERE json_extract_string(p, '$.runners[' || r.j || '].movement.end') = '{base}')"""
 
@@ -210,25 +210,25 @@ with_hit AS (
 typed AS (
   SELECT sequence, game_id, pos,
          json_extract_string(p, '$.playId') AS play_id,
-         {_int_text("json_extract_string(p, '$.about.inning')", "INTEGER")} AS inning,
+         {int_text_sql("json_extract_string(p, '$.about.inning')", "INTEGER")} AS inning,
          json_extract_string(p, '$.about.halfInning') AS half_inning,
-         {_int_text("json_extract_string(p, '$.atBatIndex')", "INTEGER")} AS at_bat_index,
+         {int_text_sql("json_extract_string(p, '$.atBatIndex')", "INTEGER")} AS at_bat_index,
          CAST(NULL AS INTEGER) AS pitch_number,
          json_extract_string(p, '$.result.eventType') AS event_type,
          json_extract_string(p, '$.result.description') AS event_description,
          json_extract_string(p, '$.result.type') AS result_type,
-         {_int_text("json_extract_string(p, '$.matchup.batter.id')")} AS batter_id,
-         {_int_text("json_extract_string(p, '$.matchup.pitcher.id')")} AS pitcher_id,
+         {int_text_sql("json_extract_string(p, '$.matchup.batter.id')")} AS batter_id,
+         {int_text_sql("json_extract_string(p, '$.matchup.pitcher.id')")} AS pitcher_id,
          {_last_runner("1B")} AS runner_on_first_id,
          {_last_runner("2B")} AS runner_on_second_id,
          {_last_runner("3B")} AS runner_on_third_id,
-         {_int_text("json_extract_string(p, '$.count.outs')", "INTEGER")} AS outs,
-         {_int_text("json_extract_string(p, '$.count.balls')", "INTEGER")} AS balls,
-         {_int_text("json_extract_string(p, '$.count.strikes')", "INTEGER")} AS strikes,
+         {int_text_sql("json_extract_string(p, '$.count.outs')", "INTEGER")} AS outs,
+         {int_text_sql("json_extract_string(p, '$.count.balls')", "INTEGER")} AS balls,
+         {int_text_sql("json_extract_string(p, '$.count.strikes')", "INTEGER")} AS strikes,
          json_extract_string(p, '$.pitchData.pitchType') AS pitch_type,
          {_dec_text("json_extract_string(p, '$.pitchData.startSpeed')")} AS pitch_speed,
-         COALESCE({_int_text("json_extract_string(p, '$.result.runners[0].runs')", "INTEGER")}, 0) AS runs_scored,
-         COALESCE({_int_text("json_extract_string(p, '$.result.rbi')", "INTEGER")}, 0) AS rbi,
+         COALESCE({int_text_sql("json_extract_string(p, '$.result.runners[0].runs')", "INTEGER")}, 0) AS runs_scored,
+         COALESCE({int_text_sql("json_extract_string(p, '$.result.rbi')", "INTEGER")}, 0) AS rbi,
          {_hit("launchSpeed")} AS launch_speed, {_hit("launchAngle")} AS launch_angle,
          {_hit("totalDistance")} AS total_distance, {_hit("trajectory", False)} AS trajectory,
          {_hit("hardness", False)} AS hardness, {_hit("location", False)} AS location,

@@ -117,6 +117,58 @@ UNION ALL
 SELECT {_PLAY_COLS}, season, play_end_time FROM new
 """
 
+# The latest landed lineup of each known game, for the lineup repairs.
+_LINEUPS = f"""
+landed AS (
+  SELECT DISTINCT sequence,
+         {parsers.int_text_sql("json_extract_string(payload, '$.gameId')")} AS game_pk
+  FROM boxscore_feed WHERE json_valid(payload)),
+latest AS (
+  SELECT game_pk, max(sequence) AS sequence FROM landed WHERE game_pk IS NOT NULL GROUP BY game_pk),
+starters AS (
+  SELECT s.* FROM ({parsers.STARTING_LINEUPS_SQL}) s JOIN latest USING (game_pk, sequence)),
+lineups AS (
+  SELECT g.game_id, latest.game_pk, (SELECT count(*) FROM starters s WHERE s.game_pk = latest.game_pk)
+           AS n_starters
+  FROM latest JOIN games g ON g.game_pk = latest.game_pk),
+slots AS (
+  SELECT g.game_id, s.player_id, min(s.batting_order) AS slot
+  FROM starters s JOIN games g ON g.game_pk = s.game_pk GROUP BY g.game_id, s.player_id)"""
+
+
+def _repair_sql(unset_value: str) -> str:
+    return f"""
+WITH {_LINEUPS}
+SELECT b.game_id, b.player_id,
+       CASE WHEN b.batting_order IS NOT NULL THEN b.batting_order ELSE {unset_value} END AS batting_order
+FROM box_scores_batting b
+LEFT JOIN lineups l ON l.game_id = b.game_id
+LEFT JOIN slots s ON s.game_id = b.game_id AND s.player_id = b.player_id
+"""
+
+
+BACKFILL_BATTING_ORDER_SQL = _repair_sql("s.slot")
+MARK_MISSING_LINEUPS_SQL = _repair_sql("CASE WHEN l.n_starters = 0 THEN 0 END")
+LINEUP_REPAIR_SQL = _repair_sql("COALESCE(s.slot, CASE WHEN l.n_starters = 0 THEN 0 END)")
+
+FILL_BATTING_ORDER_SQL = f"""
+WITH {_LINEUPS},
+entries AS (
+  SELECT g.game_id, s.batting_order,
+         row_number() OVER (PARTITION BY s.game_pk ORDER BY s.side, s.batting_order, s.player_id) - 1 AS i,
+         count(*) OVER (PARTITION BY s.game_pk) AS n_entries
+  FROM starters s JOIN games g ON g.game_pk = s.game_pk),
+lines AS (
+  SELECT b.*, row_number() OVER (PARTITION BY game_id ORDER BY line_no, player_id) - 1 AS i,
+         count(*) OVER (PARTITION BY game_id) AS n_lines,
+         max(CASE WHEN batting_order IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY game_id) AS unset
+  FROM box_scores_batting b)
+SELECT lines.game_id, lines.player_id,
+       CASE WHEN lines.unset = 1 AND lines.n_lines >= 18 AND lines.i < 18 AND e.batting_order IS NOT NULL
+            THEN e.batting_order ELSE lines.batting_order END AS batting_order
+FROM lines LEFT JOIN entries e ON e.game_id = lines.game_id AND e.i = lines.i
+"""
+
 DEDUPE_STORED_PLAYS_SQL = """
 SELECT game_id, at_bat_index, play_id, event_type, batter_id, pitcher_id, coord_x, coord_y, season
 FROM play_by_play WHERE at_bat_index IS NOT NULL
