@@ -169,7 +169,7 @@ FROM typed WHERE player_id IS NOT NULL AND player_id <> 0
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY sequence, list_no, idx) = 1
 """
 
-def _dec_text(expr: str) -> str:
+def dec_text_sql(expr: str) -> str:
     """Double from trimmed decimal text ('5', '5.', '.5', '-5.2'), else NULL, in DuckDB SQL."""
     t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN TRY_CAST({t} AS DOUBLE) END"
@@ -183,7 +183,7 @@ def _last_runner(base: str) -> str:
 
 def _hit(field: str, numeric: bool = True) -> str:
     value = f"json_extract_string(hit, '$.{field}')"
-    return _dec_text(value) if numeric else value
+    return dec_text_sql(value) if numeric else value
 
 
 def plays_sql(known_games: bool, with_pos: bool = False) -> str:
@@ -226,7 +226,7 @@ typed AS (
          {int_text_sql("json_extract_string(p, '$.count.balls')", "INTEGER")} AS balls,
          {int_text_sql("json_extract_string(p, '$.count.strikes')", "INTEGER")} AS strikes,
          json_extract_string(p, '$.pitchData.pitchType') AS pitch_type,
-         {_dec_text("json_extract_string(p, '$.pitchData.startSpeed')")} AS pitch_speed,
+         {dec_text_sql("json_extract_string(p, '$.pitchData.startSpeed')")} AS pitch_speed,
          COALESCE({int_text_sql("json_extract_string(p, '$.result.runners[0].runs')", "INTEGER")}, 0) AS runs_scored,
          COALESCE({int_text_sql("json_extract_string(p, '$.result.rbi')", "INTEGER")}, 0) AS rbi,
          {_hit("launchSpeed")} AS launch_speed, {_hit("launchAngle")} AS launch_angle,

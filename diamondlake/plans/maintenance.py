@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from diamondlake.operators import maintenance as M
 from diamondlake.operators.quality import order_state_counts as state_counts
 from diamondlake.plans import ingest as parsers
+from diamondlake.plans import spray as spray_sql
 from diamondlake.plans.ingest import FEEDS
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
@@ -169,6 +170,52 @@ SELECT lines.game_id, lines.player_id,
 FROM lines LEFT JOIN entries e ON e.game_id = lines.game_id AND e.i = lines.i
 """
 
+def _hit_ok(expr: str) -> str:
+    """Hit data present and not an empty object, in DuckDB JSON SQL."""
+    return (f"(json_type({expr}) <> 'NULL' AND NOT (json_type({expr}) = 'OBJECT' "
+            f"AND len(json_keys({expr})) = 0))")
+
+
+PATCH_COORDINATES_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT w.game_id, w.at_bat_index, g.game_pk
+  FROM ({spray_sql.READ_MISSING_COORDS_SQL}) w JOIN games g ON g.game_id = w.game_id
+  WHERE w.at_bat_index IS NOT NULL),
+landed AS (
+  SELECT DISTINCT key, sequence, payload FROM play_feed
+  WHERE json_valid(payload) AND key IN (SELECT game_pk FROM listed)),
+latest AS (
+  SELECT * FROM landed QUALIFY row_number() OVER (PARTITION BY key ORDER BY sequence DESC) = 1),
+plays AS (
+  SELECT key, e.i AS pos, json_extract(payload, '$.allPlays[' || e.i || ']') AS p
+  FROM latest, LATERAL (SELECT unnest(range(CAST(COALESCE(json_array_length(payload, '$.allPlays'), 0)
+                                                AS BIGINT))) AS i) e),
+indexed AS (
+  SELECT key, pos, p,
+         {parsers.int_text_sql("json_extract_string(p, '$.atBatIndex')", "INTEGER")} AS at_bat_index
+  FROM plays),
+firsts AS (
+  SELECT * FROM indexed WHERE at_bat_index IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, at_bat_index ORDER BY pos) = 1),
+hits AS (
+  SELECT key, at_bat_index,
+         CASE WHEN {_hit_ok("json_extract(p, '$.hitData')")} THEN json_extract(p, '$.hitData')
+              ELSE (SELECT arg_min(json_extract(p, '$.playEvents[' || v.j || '].hitData'), v.j)
+                    FROM (SELECT unnest(range(CAST(COALESCE(json_array_length(p, '$.playEvents'), 0)
+                                                   AS BIGINT))) AS j) v
+                    WHERE {_hit_ok("json_extract(p, '$.playEvents[' || v.j || '].hitData')")}) END AS hit
+  FROM firsts),
+patch AS (
+  SELECT l.game_id, l.at_bat_index,
+         {parsers.dec_text_sql("json_extract_string(h.hit, '$.coordinates.coordX')")} AS x,
+         {parsers.dec_text_sql("json_extract_string(h.hit, '$.coordinates.coordY')")} AS y
+  FROM listed l JOIN hits h ON h.key = l.game_pk AND h.at_bat_index = l.at_bat_index)
+SELECT s.game_id, s.at_bat_index, s.play_id,
+       CASE WHEN p.x IS NOT NULL AND p.y IS NOT NULL THEN p.x ELSE s.coord_x END AS coord_x,
+       CASE WHEN p.x IS NOT NULL AND p.y IS NOT NULL THEN p.y ELSE s.coord_y END AS coord_y
+FROM play_by_play s LEFT JOIN patch p ON p.game_id = s.game_id AND p.at_bat_index = s.at_bat_index
+"""
+
 DEDUPE_STORED_PLAYS_SQL = """
 SELECT game_id, at_bat_index, play_id, event_type, batter_id, pitcher_id, coord_x, coord_y, season
 FROM play_by_play WHERE at_bat_index IS NOT NULL
