@@ -194,6 +194,24 @@ FROM a LEFT JOIN players pl ON a.player_id = pl.player_id
 """
 
 
+STATUS_REPORT_SQL = f"""
+SELECT 'season' AS section, CAST(season AS VARCHAR) AS item,
+       printf('games=%d completed=%d', games, completed) AS value
+FROM ({SEASON_GAME_COUNTS_SQL}) s
+UNION ALL
+SELECT 'coverage', item, value FROM (
+  SELECT unnest(['teams', 'batting_lines', 'pitching_lines', 'games_with_lines', 'completed_games',
+                 'coverage_pct']) AS item,
+         unnest([CAST(teams AS VARCHAR), CAST(batting_lines AS VARCHAR), CAST(pitching_lines AS VARCHAR),
+                 CAST(games_with_lines AS VARCHAR), CAST(completed_games AS VARCHAR),
+                 CAST(coverage_pct AS VARCHAR)]) AS value
+  FROM ({BOXSCORE_COVERAGE_SQL}) c)
+UNION ALL
+SELECT 'recent', CAST(game_pk AS VARCHAR), CAST(game_date AS VARCHAR) || ' ' || COALESCE(status, '')
+FROM ({RECENT_GAMES_SQL}) r
+"""
+
+
 def team_game_batting(spark: SparkSession, root: str) -> DataFrame:
     return G.team_game_batting(Warehouse(spark, root).box_scores_batting)
 
