@@ -244,6 +244,42 @@ SEARCH_PATTERN = "a[lr]"
 SEARCH_TEAMS_SQL = f"SELECT * FROM {_TS} s WHERE regexp_matches(team_name, '{SEARCH_PATTERN}', 'i')"
 
 
+
+def _ols_sql(x1: str, x2: str) -> str:
+    """Two-feature least squares of runs per game over the feature rows, in closed form."""
+    return f"""
+WITH f AS (SELECT * FROM ({TEAM_SEASON_FEATURES_SQL}) x
+           WHERE {x1} IS NOT NULL AND {x2} IS NOT NULL AND runs_per_game IS NOT NULL),
+m AS (SELECT COUNT(*) AS n, AVG({x1}) AS m1, AVG({x2}) AS m2, AVG(runs_per_game) AS my,
+             VAR_POP({x1}) AS s11, VAR_POP({x2}) AS s22, VAR_POP(runs_per_game) AS syy,
+             COVAR_POP({x1}, {x2}) AS s12, COVAR_POP({x1}, runs_per_game) AS s1y,
+             COVAR_POP({x2}, runs_per_game) AS s2y FROM f),
+d AS (SELECT *, s11 * s22 - s12 * s12 AS det,
+             n >= 3 AND syy > 0 AND s11 * s22 - s12 * s12 > 1e-12 * s11 * s22 AS ok FROM m),
+b AS (SELECT *, CASE WHEN ok THEN (s22 * s1y - s12 * s2y) / det END AS b1,
+             CASE WHEN ok THEN (s11 * s2y - s12 * s1y) / det END AS b2 FROM d)
+SELECT *, my - b1 * m1 - b2 * m2 AS b0, (b1 * s1y + b2 * s2y) / syy AS r2 FROM b"""
+
+
+FIT_RUNS_MODEL_SQL = f"""
+SELECT 'ops' AS metric, b1 AS coef_9, b2 AS coef_1_8, b0 AS intercept, r2 AS r_squared, n
+FROM ({_ols_sql("ops_9", "ops_1_8")}) o
+"""
+
+COMPARE_RUNS_MODELS_SQL = f"""
+SELECT 'OPS' AS Metric, b1 AS Coefficient_9, b2 AS Coefficient_1_8, r2 AS R_squared
+FROM ({_ols_sql("ops_9", "ops_1_8")}) o
+UNION ALL
+SELECT 'wOBA', b1, b2, r2 FROM ({_ols_sql("wOBA_9", "wOBA_1_8")}) w
+"""
+
+SCORE_SCENARIOS_SQL = f"""
+SELECT m1 AS base_ops_9, m2 AS base_ops_1_8, b0 + b1 * m1 + b2 * m2 AS baseline_runs,
+       b0 + b1 * (m1 + 0.05) + b2 * m2 AS scenario_runs,
+       (b0 + b1 * (m1 + 0.05) + b2 * m2) - (b0 + b1 * m1 + b2 * m2) AS difference
+FROM ({_ols_sql("ops_9", "ops_1_8")}) o
+"""
+
 def _tables(spark: SparkSession, root: str):
     w = Warehouse(spark, root)
     return w.box_scores_batting, w.games, w.teams
