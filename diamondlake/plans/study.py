@@ -12,10 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import lineup, regression, reports
+from diamondlake.plans import analysis
 from diamondlake.sources.tables import Warehouse
 from diamondlake.sources.writer import stage
 
 
+def _tidy_sql(section: str, sql: str, values: list[str], label: str | None = None) -> str:
+    """Melt a small result into (section, metric, value) rows, in DuckDB SQL."""
+    names = ", ".join((f"{label}_text || ':{v}'" if label else f"'{v}'") for v in values)
+    cols = ", ".join(f"CAST({v} AS DOUBLE)" for v in values)
+    text = f", CAST({label} AS VARCHAR) AS {label}_text" if label else ""
+    return (f"SELECT '{section}' AS section, unnest([{names}]) AS metric, unnest([{cols}]) AS value "
+            f"FROM (SELECT *{text} FROM ({sql}) x) y")
+
+
+NINTH_HITTER_STUDY_SQL = " UNION ALL ".join([
+    _tidy_sql("team_summary", analysis.TEAM_SUMMARY_SQL, ["mean_ops", "max_ops", "min_ops", "team_seasons"]),
+    _tidy_sql("league_trend", analysis.LEAGUE_TREND_SQL, ["mean_ops"], "season"),
+    _tidy_sql("player_summary", analysis.PLAYER_SUMMARY_SQL, ["players", "max_games"]),
+    _tidy_sql("lineup_gap", analysis.LINEUP_GAP_SQL, ["slot9_ops", "slots_1_8_ops", "gap", "all_slots_ops"]),
+    _tidy_sql("slot_impact", analysis.SLOT_IMPACT_SQL,
+              ["games", "avg_total_runs", "pct_high_scoring", "home_win_pct", "away_win_pct",
+               "avg_home_runs", "avg_away_runs"], "ninth_hitter_status"),
+    _tidy_sql("runs_models", analysis.COMPARE_RUNS_MODELS_SQL,
+              ["Coefficient_9", "Coefficient_1_8", "R_squared"], "Metric"),
+    _tidy_sql("score_scenarios", analysis.SCORE_SCENARIOS_SQL,
+              ["base_ops_9", "base_ops_1_8", "baseline_runs", "scenario_runs", "difference"]),
+])
+
+
 def _tidy(section: str, df: DataFrame, label: str | None = None) -> DataFrame:
     """Melt a small result into (section, metric, value) rows; label names a key column."""
     values = [c for c in df.columns if c != label]
