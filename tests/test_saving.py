@@ -36,6 +36,19 @@ def test_merges_rerun_change_nothing_and_keep_shape(spark, copy):
         assert _state(spark, copy, name) == rows
 
 
+def test_written_files_are_sorted_by_game(spark, copy):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    P.apply_upsert_box_scores(spark, copy)
+    files = glob.glob(os.path.join(table_path(copy, "box_scores_batting"), "season=*", "*.parquet"))
+    assert files
+    for f in files:
+        ids = pq.read_table(f, columns=["game_id"]).column("game_id").to_pylist()
+        assert ids == sorted(ids)
+
+
 def test_inserts_and_appends_add_nothing_twice(spark, copy):
     P.apply_insert_players(spark, copy)
     P.apply_backfill_players(spark, copy)
