@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import in_small_batches, staged
 
 SYMBOLS = "#*$%&|<>"
 # Marked documents of a host count against it.
@@ -97,7 +97,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words. Documents without a host are judged by the base rules alone. Other
     columns are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"),
+    rows = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"),
                        measures(F.col(text_col)).alias("m"))
     rows = staged(rows.select("id", "host", "m.*"), "text-measures")
     for name, rule in RULES.items():

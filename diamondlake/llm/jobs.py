@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from diamondlake.llm import curriculum, host_quality, page_text, segmentation, sentence_spans, simhash, url_rules
 from diamondlake.llm import language as lang
 from diamondlake.llm import vector_search
+from diamondlake.llm.staging import in_small_batches
 from diamondlake.sources.tables import read_table
 
 # One document in five is held out of learning, by a checksum of its id.
@@ -64,7 +65,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of every document, and whether the best one decodes to its text."""
-    docs, model = read_table(spark, root, "documents"), piece_model()
+    docs, model = in_small_batches(read_table(spark, root, "documents")), piece_model()
     found = docs.select("doc_id", "text", segmentation.encoded(F.col("text"), model, 3).alias("found"))
     return found.select("doc_id", "found.ids", "found.score", "found.others",
                         segmentation.decoded(F.col("found.ids"), model).eqNullSafe(F.col("text")).alias("decodes"))

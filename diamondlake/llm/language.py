@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diamondlake.llm.staging import in_small_batches
+
 UNDETERMINED = "und"
 _BUCKETS = 1 << 15
 _CHUNK_CHARS = 400_000
@@ -220,7 +222,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     anywhere in the text; only these reach the driver. Rows without a text or
     language are left out; without any labelled row every text is undetermined.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
+    known = in_small_batches(docs).select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"),
                         F.xxhash64(F.col(id_col)).alias("draw")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
@@ -249,5 +251,5 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     One row per input row, in any number and order; repeated rows stay repeated.
     Other columns are not read.
     """
-    return (docs.select(F.col(id_col), language(F.col(text_col), model).alias("found"))
+    return (in_small_batches(docs).select(F.col(id_col), language(F.col(text_col), model).alias("found"))
             .select(id_col, "found.lang_pred", "found.score"))

@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-_REMEMBERED = 200_000
+from diamondlake.llm.staging import in_small_batches
+
+_REMEMBERED = 100_000
 _LONG_PART = 48
 _CELLS = 1 << 15
 _TEXTS_AT_ONCE = 200
@@ -277,10 +279,10 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = 3, id_col: str = "d
     give way to ``ids``. Decoding any of them returns the text exactly. A null text has null
     results, an empty one no pieces. Other columns are not read.
     """
-    return (docs.select(F.col(id_col), encoded(F.col(text_col), model, n).alias("found"))
+    return (in_small_batches(docs).select(F.col(id_col), encoded(F.col(text_col), model, n).alias("found"))
             .select(id_col, "found.ids", "found.score", "found.others"))
 
 
 def decode_documents(encoded_docs: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
     """The texts of encoded documents: the id and ``text``; null ids give a null text."""
-    return encoded_docs.select(F.col(id_col), decoded(F.col("ids"), model).alias("text"))
+    return in_small_batches(encoded_docs).select(F.col(id_col), decoded(F.col("ids"), model).alias("text"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import in_small_batches, staged
 
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORD = re.compile(r"\s*\S+\s*")
@@ -120,7 +120,7 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
             t, np.array([] if r is None else r, np.int64).view(np.uint64), run, least_words)
             for t, r in zip(texts, repeated, strict=True)], dtype=object)
 
-    runs = staged(docs.where(F.col(id_col).isNotNull()).select(
+    runs = staged(in_small_batches(docs).where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.explode(hashes(F.col(text_col))).alias("run")), "sentence-runs")
     shared = (runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last").select("run", "first"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diamondlake.llm.components import connected_components
-from diamondlake.llm.staging import staged
+from diamondlake.llm.staging import in_small_batches, staged
 
 _BYTE_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 _SHINGLES_AT_ONCE = 1 << 18
@@ -110,7 +110,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the others that share their fingerprint, and have a null ``component_id``
     if there are none. Repeated rows stay repeated; other columns are not read.
     """
-    prints = staged(docs.select(F.col(id_col).alias("doc_id"),
+    prints = staged(in_small_batches(docs).select(F.col(id_col).alias("doc_id"),
                                 simhash(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     roots = connected_components(close_pairs(nodes.where("node IS NOT NULL"), max_bits))
