@@ -142,15 +142,16 @@ def completed_games(games: DataFrame, start: str, end: str,
             .select("game_id", "game_pk", "game_date", "status").orderBy("game_date", "game_pk"))
 
 
-def season_worklist(games: DataFrame, batting: DataFrame, season: int,
+def season_worklist(games: DataFrame, batting: DataFrame, season: int | None = None,
                     resume_from: int | None = None) -> DataFrame:
-    """Finished regular-season games of a season still lacking batting lines.
+    """Finished regular-season games (of one season or all) still lacking batting lines.
 
     With a resume point, games from that feed id onward are listed and none
     is skipped.
     """
-    g = games.filter((F.col("season") == season) & (F.col("game_type") == "R")
-                     & F.col("status").isin(*COMPLETED_STATUSES))
+    g = games.filter((F.col("game_type") == "R") & F.col("status").isin(*COMPLETED_STATUSES))
+    if season is not None:
+        g = g.filter(F.col("season") == season)
     if resume_from is None:
         g = g.join(batting.select("game_id"), "game_id", "left_anti")
     else:

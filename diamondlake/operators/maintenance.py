@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from diamondlake.sources.feeds import (
     BATTER_FIELDS, PITCHER_FIELDS, PLAY_COLUMNS, earliest_by_key, latest_by_key,
-    latest_lineup_arrays,
+    latest_lineup_arrays, latest_starter_flags,
 )
 
 GAME_OUTPUT = ["game_id", "game_pk", "game_date", "game_datetime", "season", "game_type", "status",
@@ -202,16 +202,15 @@ def _slot_of(starters: Column, player_id: Column) -> Column:
                                    lambda s: s["batting_order"]))
 
 
-def _repair_unset(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
-                  slot: Callable[[Column, Column], Column]) -> DataFrame:
-    """Lines with a NULL slot take ``slot(starters, player_id)``; other lines pass through.
+def _repair_unset(batting: DataFrame, lineups: DataFrame, slot: Column) -> DataFrame:
+    """Lines with a NULL slot take ``slot``, a column over the line and its game's
+    row in ``lineups``; other lines pass through.
 
     Only unset lines meet the lineups, in one join on game_id against one
     row per game, so set lines are never shuffled.
     """
     unset = batting.filter(F.col("batting_order").isNull())
-    lined = unset.join(_game_lineups(boxscore_feed, games), "game_id", "left")
-    filled = lined.withColumn("batting_order", slot(F.col("starters"), F.col("player_id")))
+    filled = unset.join(lineups, "game_id", "left").withColumn("batting_order", slot)
     return batting.filter(F.col("batting_order").isNotNull()).unionByName(filled.select(*batting.columns))
 
 
@@ -225,7 +224,8 @@ def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed:
     then home slots) until either list ends, whatever player it holds.
     """
     if match == "player":
-        return _repair_unset(batting, games, boxscore_feed, _slot_of)
+        return _repair_unset(batting, _game_lineups(boxscore_feed, games),
+                             _slot_of(F.col("starters"), F.col("player_id")))
     if match == "position":
         return _positional_fill(batting, games, boxscore_feed, ["player_id"], None)
     raise ValueError(f"match must be 'player' or 'position', not {match!r}")
@@ -233,18 +233,13 @@ def backfill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed:
 
 def mark_missing_lineups(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
     """Unset slots become 0 in games whose latest landed box score lists no starter."""
-    return _repair_unset(batting, games, boxscore_feed,
-                         lambda starters, _: F.when(F.size(starters) == 0, F.lit(0)))
+    flags = latest_starter_flags(boxscore_feed).join(games.select("game_id", "game_pk"), "game_pk").drop("game_pk")
+    return _repair_unset(batting, flags, F.when(~F.col("any_starter"), F.lit(0)))
 
 
 def lineup_repair(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame) -> DataFrame:
-    """Backfill slots by player from landed lineups, then mark checked games without lineups.
-
-    Backfilling never sets a slot in a game without starters, so both steps
-    are one pass: a starter's slot, else 0 when the lineup is empty.
-    """
-    return _repair_unset(batting, games, boxscore_feed, lambda starters, pid: F.coalesce(
-        _slot_of(starters, pid), F.when(F.size(starters) == 0, F.lit(0))))
+    """Backfill slots by player from landed lineups, then mark checked games without lineups."""
+    return mark_missing_lineups(backfill_batting_order(batting, games, boxscore_feed), games, boxscore_feed)
 
 
 def _positional_fill(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,

@@ -67,9 +67,9 @@ def load_date_range(spark: SparkSession, root: str, start: str = "2024-04-01", e
     return saver.summary({"games_loaded": todo})
 
 
-def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024, 2025, 2026),
+def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] | None = None,
                  resume_from: int | None = None, target: str | None = None) -> DataFrame:
-    """Incremental load of whole seasons in one job.
+    """Incremental load of whole seasons, by default all, in one job.
 
     The schedule of 1 March to 15 November of each season is merged; finished
     regular-season games without batting lines (or, with a resume point,
@@ -79,17 +79,14 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] = (2024,
     w, saver = Warehouse(spark, root), Saver(spark, root, target)
     window = F.col("game_date").between(F.make_date(F.col("season"), F.lit(3), F.lit(1)),
                                         F.make_date(F.col("season"), F.lit(11), F.lit(15)))
-    sched = stage(spark, feeds.ingest_schedule(w.schedule_feed)
-                  .filter(F.col("season").isin(list(seasons)) & window), "load-schedule")
+    wanted = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
+    sched = stage(spark, feeds.ingest_schedule(w.schedule_feed).filter(wanted & window), "load-schedule")
     games_state = stage(spark, M.upsert_games(w.games, sched, _keep(w.games, M.GAME_OUTPUT)), "load-games")
     saver.save("games", games_state, sched)
-    work = None
-    for season in seasons:
-        part = G.season_worklist(games_state, w.box_scores_batting, season, resume_from)
-        work = part if work is None else work.unionByName(part)
     # The worklist is fixed before anything is written: it reads the batting
     # table that this load rewrites.
-    work = stage(spark, work, "load-worklist")
+    work = stage(spark, G.season_worklist(games_state.filter(wanted), w.box_scores_batting,
+                                          resume_from=resume_from), "load-worklist")
     keys = work.select(F.col("game_pk").alias("key"))
     box = w.boxscore_feed.join(keys, "key", "left_semi")
     plays = w.play_feed.join(keys, "key", "left_semi")

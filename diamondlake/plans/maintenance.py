@@ -323,7 +323,8 @@ def _kept(stored: DataFrame, output: list[str]) -> list[str]:
 
 
 def _quarantine(saver: Saver, lw: Warehouse, *feed_names: str) -> None:
-    saver.side_table(LANDING_QUARANTINE, feeds.payload_quarantine({n: lw.table(n) for n in feed_names}))
+    saver.side_table(LANDING_QUARANTINE, feeds.payload_quarantine({n: lw.table(n) for n in feed_names}),
+                     ["feed", "sequence"])
 
 
 def apply_ingest_teams(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:
@@ -367,7 +368,7 @@ def apply_conform_batting_rows(spark: SparkSession, root: str, landings_root: st
     w, lw, saver = _open(spark, root, landings_root)
     checked = stage(spark, M.conform_batting_rows(feeds.ingest_batting(lw.boxscore_feed, w.games)),
                     "conformed-batting")
-    saver.side_table(BATTING_QUARANTINE, checked.filter(~F.col("accepted")))
+    saver.side_table(BATTING_QUARANTINE, checked.filter(~F.col("accepted")), ["sequence", "line_no"])
     accepted = checked.filter(F.col("accepted"))
     bs = w.box_scores_batting
     saver.save("box_scores_batting",

@@ -69,28 +69,29 @@ STARTER_ORDERS = tuple(str(100 * slot) for slot in range(1, 10))
 
 
 def is_json(payload: Column) -> Column:
-    return F.try_parse_json(payload).isNotNull()
+    """Whether a payload is exactly one JSON value, of any size.
+
+    The payload is read as the only element of an array, which text after the
+    value, a second value or an empty payload breaks. Single quotes and NaN aren't JSON.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)
+    return F.coalesce(F.size(elements) == 1, F.lit(False))
 
 
 def _parsed(feed: DataFrame, schema: str) -> DataFrame:
     """Landings whose payload is valid JSON, with the payload parsed once as ``j``.
 
-    Spark keeps the fields it read before a syntax error (partial results),
-    so a truncated payload would otherwise yield its first entries. The
-    parse records such payloads in a corrupt-record field; they are dropped
-    unless a separate validity check (run only for them) finds valid JSON of
-    an unexpected shape, which then simply yields no fields. The rows are
-    kept or dropped by exploding a zero- or one-element array rather than by
+    Spark's parser accepts more than JSON and keeps the fields it read before a
+    syntax error, so validity is tested apart. Valid JSON of an
+    unexpected shape yields no fields; a schedule must be an array. The rows
+    are kept or dropped by exploding a zero- or one-element array rather than by
     a filter, which the optimizer would push below the parse and repeat it.
-
-    An array payload that is not valid JSON parses to NULL as a whole.
     """
+    valid = is_json(F.col("payload"))
     if schema.startswith("array<"):
-        return feed.withColumn("j", F.from_json("payload", schema))
-    parsed = feed.withColumn("j", F.from_json("payload", schema + ", _corrupt string",
-                                             {"columnNameOfCorruptRecord": "_corrupt"}))
-    valid = F.col("j._corrupt").isNull() | is_json(F.col("payload"))
-    return parsed.select(*feed.columns, F.explode(F.when(valid, F.array(F.col("j")))).alias("j"))
+        valid = valid & F.col("payload").rlike(r"^\s*\[")
+    return feed.withColumn("j", F.explode(F.when(valid, F.array(F.from_json("payload", schema)))))
 
 
 def _known(df: DataFrame, games: DataFrame, key: str = "key") -> DataFrame:
@@ -306,17 +307,21 @@ def _starter_array() -> Column:
 
 
 def _landing_lineups(boxscore_feed: DataFrame) -> DataFrame:
-    """Per landing that parses and carries gameId: game_pk, sequence and its starters array."""
+    """Per landing that parses and carries gameId: key, game_pk, sequence, its starters
+    array, and whether any entry, whatever its key, is a starter's."""
     p = _parsed(boxscore_feed, BOXSCORE_SCHEMA)
     game_pk = int_or_null(F.col("j.gameId"), "long")
-    per_landing = p.select("sequence", game_pk.alias("game_pk"),
+    any_starter = F.exists(F.concat(*(F.coalesce(F.map_values(f"j.{side}.players"), F.array())
+                                      for side in ("away", "home"))),
+                           lambda entry: F.coalesce(entry["battingOrder"].isin(*STARTER_ORDERS), F.lit(False)))
+    per_landing = p.select("key", "sequence", game_pk.alias("game_pk"), any_starter.alias("any_starter"),
                            F.when(F.col("j.gameId").isNotNull(), _starter_array()).alias("starters"))
     # One row per landing that carries a usable gameId; the array is exploded,
     # so the condition stays inside the projection that parses the payload.
     return per_landing.select(
-        "sequence", F.explode(F.when(F.col("game_pk").isNotNull(), F.array(F.struct(
-            F.col("game_pk"), F.col("starters"))))).alias("l")).select(
-        "sequence", "l.game_pk", "l.starters")
+        "key", "sequence", F.explode(F.when(F.col("game_pk").isNotNull(), F.array(F.struct(
+            "game_pk", "starters", "any_starter")))).alias("l")).select(
+        "key", "sequence", "l.game_pk", "l.starters", "l.any_starter")
 
 
 def starting_lineups(boxscore_feed: DataFrame) -> DataFrame:
@@ -338,6 +343,12 @@ def latest_lineup_arrays(boxscore_feed: DataFrame) -> DataFrame:
     return latest_by_key(_landing_lineups(boxscore_feed), ["game_pk"], ["sequence"], ["starters"])
 
 
+def latest_starter_flags(boxscore_feed: DataFrame) -> DataFrame:
+    """Per requested game (``game_pk``), whether its latest landing that carries gameId lists a starter."""
+    found = latest_by_key(_landing_lineups(boxscore_feed), ["key"], ["sequence"], ["any_starter"])
+    return found.withColumnRenamed("key", "game_pk")
+
+
 def latest_lineups(boxscore_feed: DataFrame) -> DataFrame:
     """Starters of the highest-sequence landing per game that parses and carries gameId.
 
@@ -481,14 +492,14 @@ def ingest_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
 
 # ---- validation --------------------------------------------------------------------------
 
-def _shape_ok(feed_name: str, v: Column, payload: Column) -> Column:
-    first = F.regexp_extract(payload, r"^\s*(.)", 1)
+def _shape_ok(feed_name: str, payload: Column) -> Column:
     if feed_name == "schedule_feed":
-        return first == "["
+        return payload.rlike(r"^\s*\[")
+    is_object = payload.rlike(r"^\s*\{")
     if feed_name == "boxscore_feed":
-        return first == "{"
+        return is_object
     field = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}[feed_name]
-    return (first == "{") & F.try_variant_get(v, f"$.{field}", "array<variant>").isNotNull()
+    return is_object & F.from_json(payload, f"{field} array<string>")[field].isNotNull()
 
 
 def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -496,10 +507,9 @@ def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, feed in feeds.items():
         key = F.col("season").cast("long") if name == "team_feed" else F.col("key")
-        checked = feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), "payload",
-                              F.try_parse_json(F.col("payload")).alias("v"))
-        v = F.col("v")
-        reason = F.when(v.isNull(), "not_json").when(~_shape_ok(name, v, F.col("payload")), "bad_shape")
+        checked = feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), "payload")
+        payload = F.col("payload")
+        reason = F.when(~is_json(payload), "not_json").when(~_shape_ok(name, payload), "bad_shape")
         # The reason is exploded rather than filtered on, so the payload is
         # parsed once: a filter would be pushed below the parse and repeat it.
         rows = checked.select("feed", "sequence", "key",
@@ -524,16 +534,11 @@ def latest_landing_plays(play_feed: DataFrame, keys: DataFrame) -> DataFrame:
     """Plays of the highest-sequence parseable landing of each wanted key.
 
     ``keys`` holds the wanted ``key`` values; other landings are dropped
-    before any payload is parsed. Each wanted payload is parsed once: the
-    parse also tells whether the text is valid JSON, and only the plays of
-    the winning landing per key leave the partial aggregation.
+    before any payload is parsed. Only the plays of the winning landing per
+    key leave the partial aggregation.
     """
     wanted = play_feed.join(keys.select("key").distinct(), "key", "left_semi")
-    parsed = wanted.select("key", "sequence", "payload", F.from_json(
-        "payload", PLAY_SCHEMA + ", _bad string", {"columnNameOfCorruptRecord": "_bad"}).alias("j"))
-    valid = F.col("j._bad").isNull() | is_json(F.col("payload"))
-    landings = parsed.select("key", F.explode(F.when(valid, F.array(F.struct(
-        F.col("sequence"), F.coalesce(F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>")).alias("plays")))))
-        .alias("l")).select("key", "l.sequence", "l.plays")
+    landings = _parsed(wanted, PLAY_SCHEMA).select("key", "sequence", F.coalesce(
+        F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>")).alias("plays"))
     latest = latest_by_key(landings, ["key"], ["sequence"], ["sequence", "plays"])
     return latest.select("key", "sequence", F.posexplode("plays").alias("pos", "p"))

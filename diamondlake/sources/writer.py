@@ -85,17 +85,21 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, name: str,
     """Save a table state; for season-partitioned tables, only the given seasons.
 
     A table still stored without season partitions is rewritten whole, once,
-    into the partitioned layout; after that only touched seasons are written.
+    into the partitioned layout; after that only touched seasons are staged and
+    written, unless one of them is left without rows.
     """
-    path = table_path(root, name)
-    staged = stage(spark, conform(df, name), f"stage-{name}")
+    path, rows = table_path(root, name), conform(df, name)
     partitioned = name in SEASON_PARTITIONED
-    writer_df = _clustered(staged, name)
-    if seasons is not None and partitioned and is_season_partitioned(spark, path):
-        writer_df = writer_df.filter(F.col("season").isin(list(seasons)))
-        w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        w = writer_df.write.mode("overwrite")
+    by_season = seasons is not None and partitioned and is_season_partitioned(spark, path)
+    if by_season:
+        staged = stage(spark, rows.filter(F.col("season").isin(list(seasons))), f"stage-{name}")
+        # Overwriting partitions can't empty one.
+        by_season = set(touched_seasons(staged)) == set(seasons)
+    if not by_season:
+        staged = stage(spark, rows, f"stage-{name}")
+    w = _clustered(staged, name).write.mode("overwrite")
+    if by_season:
+        w = w.option("partitionOverwriteMode", "dynamic")
     if partitioned:
         w = w.partitionBy("season")
     w.parquet(path)
@@ -139,8 +143,16 @@ class Saver:
         self.rows: list[tuple[str, DataFrame, str]] = []
 
     def save(self, name: str, state: DataFrame, changed: DataFrame | None = None) -> None:
-        """Write a table state; ``changed`` rows name the seasons to rewrite in place."""
-        seasons = touched_seasons(changed) if (self.in_place and changed is not None) else None
+        """Write a table state; ``changed`` rows name the seasons to rewrite in place.
+
+        A changed game may have stood in another season, which is rewritten too.
+        """
+        seasons = None
+        if self.in_place and changed is not None and name in SEASON_PARTITIONED:
+            key = "game_pk" if name == "games" else "game_id"
+            before = Warehouse(self.spark, self.target).table(name).join(
+                changed.select(key).distinct(), key, "left_semi")
+            seasons = sorted({*touched_seasons(before), *touched_seasons(changed)})
         write_table(self.spark, state, self.target, name, seasons)
         note = "all" if seasons is None else ",".join(map(str, seasons))
         self.rows.append((name, Warehouse(self.spark, self.target).table(name), note))
@@ -154,10 +166,13 @@ class Saver:
         append_rows(staged, self.target, name)
         self.rows.append((name, staged, "appended"))
 
-    def side_table(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a side table of the target, such as a quarantine."""
+    def side_table(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Add rows whose key is new to a side table of the target, such as a quarantine."""
+        path = table_path(self.target, name)
+        if _stored_files(self.spark, path):
+            rows = rows.join(self.spark.read.parquet(path).select(*key), key, "left_anti")
         staged = stage(self.spark, rows, f"side-{name}")
-        staged.write.mode("append").parquet(table_path(self.target, name))
+        staged.write.mode("append").parquet(path)
         self.rows.append((name, staged, "appended"))
 
     def summary(self, extra: dict[str, DataFrame] | None = None) -> DataFrame:
