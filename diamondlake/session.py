@@ -2,14 +2,12 @@
 
 Every job that writes intermediate tables (exports, merged tables, stream
 state) writes below the folder named by ``spark.checkpoint.dir``, which on a
-cluster must be shared storage. The folder is read from the session; a local
-session without the setting gets a private temporary folder.
+cluster must be shared storage. The folder is read from the session.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,18 +41,10 @@ def build_session(app: str = "diamondlake", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
-
-    A local-mode session without the setting gets a fresh temporary folder;
-    a cluster session without it is an error, because a machine-local folder
-    is not visible to other executors.
-    """
+    """The shared folder for intermediate tables, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="diamondlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
