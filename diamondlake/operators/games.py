@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diamondlake.functions.joins import broadcast_if_bounded
 from diamondlake.functions.measures import COMPLETED_STATUSES, RANGE_LOAD_STATUSES, total
 
 BATTING_TOTALS = ("at_bats", "runs", "hits", "doubles", "triples", "home_runs", "rbi", "walks",
@@ -39,7 +38,7 @@ def team_game_pitching(pitching: DataFrame) -> DataFrame:
 
 def games_with_teams(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Non-spring games whose two teams are known, with the team names."""
-    names = broadcast_if_bounded(teams.select("team_id", "team_name"))
+    names = teams.select("team_id", "team_name")
     home = names.select(F.col("team_id").alias("home_team_id"), F.col("team_name").alias("home_team"))
     away = names.select(F.col("team_id").alias("away_team_id"), F.col("team_name").alias("away_team"))
     kept = games.filter(F.col("game_type").isNotNull() & (F.col("game_type") != "S"))
@@ -115,6 +114,33 @@ def games_needing_order(batting: DataFrame, games: DataFrame | None = None,
     return ids.limit(limit) if limit is not None else ids
 
 
+def season_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Wins, losses, runs and games behind per season and known team, over finished regular games.
+
+    Each game counts once for either side; one with the same team on both
+    sides counts for nobody, and equal scores are neither a win nor a loss.
+    """
+    played = games.filter((F.col("game_type") == "R") & F.col("status").isin(*COMPLETED_STATUSES)
+                          & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+                          & ~F.col("home_team_id").eqNullSafe(F.col("away_team_id")))
+    sides = played.select("season", F.inline(F.array(*[
+        F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{own}_score").cast("long").alias("scored"),
+                 F.col(f"{other}_score").cast("long").alias("conceded"))
+        for own, other in (("home", "away"), ("away", "home"))])))
+    totals = sides.groupBy("season", "team_id").agg(
+        F.count_if(F.col("scored") > F.col("conceded")).alias("wins"),
+        F.count_if(F.col("scored") < F.col("conceded")).alias("losses"),
+        F.sum("scored").alias("runs_for"), F.sum("conceded").alias("runs_against"))
+    lead = F.col("wins") - F.col("losses")
+    # One row per team and season is left here, so a division is a small window.
+    division = Window.partitionBy("season", "league", "division")
+    return (totals.join(teams.select("team_id", "team_name", "league", "division"), "team_id").select(
+        "season", "team_id", "team_name", "league", "division", "wins", "losses",
+        F.try_divide("wins", F.col("wins") + F.col("losses")).alias("win_pct"), "runs_for", "runs_against",
+        ((F.max(lead).over(division) - lead) / 2).alias("games_behind"))
+        .orderBy("season", "league", "division", "games_behind", "team_id"))
+
+
 def games_by_team(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Games per known team, home or away; a team on both sides counts once.
 
@@ -124,7 +150,7 @@ def games_by_team(games: DataFrame, teams: DataFrame) -> DataFrame:
     per_team = (games.select(F.explode(F.array_distinct(F.array("home_team_id", "away_team_id")))
                              .alias("team_id"))
                 .groupBy("team_id").agg(F.count(F.lit(1)).alias("games")))
-    names = broadcast_if_bounded(teams.select("team_id", "team_name"))
+    names = teams.select("team_id", "team_name")
     return (per_team.join(names, "team_id").select("team_id", "team_name", "games")
             .orderBy(F.col("games").desc(), "team_id"))
 

@@ -8,17 +8,18 @@ teams stay in one NULL-named group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.functions.joins import broadcast_if_bounded
 from diamondlake.functions.measures import (
     batting_sums, rate_columns, round_ratio, total, zero_if_null,
 )
 
 
 def _team_names(teams: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(teams.select("team_id", "team_name"))
+    return teams.select("team_id", "team_name")
 
 
 def batting_with_context(batting: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _qualifying_lines(batting: DataFrame, games: DataFrame | None, teams: DataFr
 
 
 def _slot_rates(keys: list[str], lines: DataFrame, count_name: str,
-                with_totals: bool) -> DataFrame:
+                with_totals: bool, with_woba: bool = False) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias(count_name), *batting_sums("s_")]
     if with_totals:
         aggs += [total("rbi").alias("s_rbi"), total("runs").alias("s_runs")]
@@ -59,6 +60,8 @@ def _slot_rates(keys: list[str], lines: DataFrame, count_name: str,
     if with_totals:
         cols += [F.col("s_rbi").cast("double").alias("total_rbi"),
                  F.col("s_runs").cast("double").alias("total_runs")]
+    if with_woba:
+        cols.append(r["woba"].alias("woba"))
     return grouped.select(*cols)
 
 
@@ -77,6 +80,25 @@ def team_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFram
                      F.col("team_name").asc_nulls_last()))
 
 
+def slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
+               slots: Sequence[int] = tuple(range(1, 10)), min_lines: int = 30) -> DataFrame:
+    """The rates of :func:`team_slot_stats` for every chosen slot, in one pass over the lines."""
+    lines = _qualifying_lines(batting, games, teams, F.col("batting_order").isin(*slots))
+    out = _slot_rates(["batting_order", "team_name", "season"], lines, "games_in_slot", True)
+    return (out.filter(F.col("games_in_slot") >= min_lines)
+            .orderBy("batting_order", F.col("season").desc(), F.col("avg_ops").desc_nulls_last(),
+                     F.col("team_name").asc_nulls_last()))
+
+
+def player_slot_measures(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
+                         slot: int = 9, min_lines: int = 20) -> DataFrame:
+    """OPS and wOBA of the players that :func:`player_slot_stats` lists."""
+    lines = _qualifying_lines(batting, games, teams, F.col("batting_order") == slot)
+    out = _slot_rates(["season", "player_id", "team_name"], lines, "lines", False, with_woba=True)
+    return out.filter(F.col("lines") >= min_lines).select(
+        "season", "player_id", "team_name", F.col("avg_ops").alias("ops"), "woba")
+
+
 def player_slot_stats(batting: DataFrame, games: DataFrame | None, teams: DataFrame | None,
                       slot: int = 9, min_lines: int = 20) -> DataFrame:
     """Slot batting rates per player, team name and season, most lines first."""

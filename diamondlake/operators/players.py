@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from diamondlake.functions.joins import broadcast_if_bounded
 
 GRAM = 3
 
@@ -78,7 +77,7 @@ def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
     # the lowest id per name length, a table bounded by the longest name.
     wildcard_only = probe.filter(F.col("n") == 0).select(
         "name", (F.length("name") - F.length(F.regexp_replace("name", "_", ""))).alias("needed"))
-    by_length = broadcast_if_bounded(people.groupBy(F.length("lname").alias("len"))
+    by_length = F.broadcast(people.groupBy(F.length("lname").alias("len"))
                                      .agg(F.min("player_id").alias("player_id")))
     via_all = (wildcard_only.join(by_length, by_length["len"] >= wildcard_only["needed"])
                .groupBy("name").agg(F.min("player_id").alias("player_id")))

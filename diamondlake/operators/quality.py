@@ -104,3 +104,49 @@ def status_report(teams: DataFrame, games: DataFrame, batting: DataFrame,
         F.lit("recent").alias("section"), F.col("game_pk").cast("string").alias("item"),
         F.concat_ws(" ", F.col("game_date").cast("string"), F.coalesce("status", F.lit(""))).alias("value"))
     return seasons.unionByName(cov_rows).unionByName(rec)
+
+
+# What box scores count for both sides: measure, batting column and pitching column.
+SHARED_MEASURES = (("runs", "runs", "runs_allowed"), ("hits", "hits", "hits_allowed"), ("walks", "walks", "walks"),
+                   ("strikeouts", "strikeouts", "strikeouts"), ("home_runs", "home_runs", "home_runs_allowed"))
+
+
+def repeated_ids(players: DataFrame) -> DataFrame:
+    """Player ids that more than one stored row has: ``player_id`` and ``rows``."""
+    return players.groupBy("player_id").agg(F.count("*").alias("rows")).filter("rows > 1")
+
+
+def reconcile_box_scores(games: DataFrame, batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """Each side's batting totals beside the opposing pitchers' totals and the final score.
+
+    Ten rows (two sides, five measures) for every known game with a line. Totals
+    without a line are NULL, and so is ``agrees`` where a total is missing. A
+    game with one team on both sides has no totals, as its lines can't be told apart.
+    """
+    lines = None
+    for table, bats in ((batting, True), (pitching, False)):
+        part = table.select("game_id", "team_id", F.lit(bats).alias("bats"), *[
+            F.coalesce(F.col(b if bats else p), F.lit(0)).cast("long").alias(m) for m, b, p in SHARED_MEASURES])
+        lines = part if lines is None else lines.unionByName(part)
+    names = [m for m, _, _ in SHARED_MEASURES]
+    teams = lines.groupBy("game_id", "team_id", "bats").agg(*[F.sum(m).alias(m) for m in names])
+    known = teams.join(games.select("game_id", "home_team_id", "away_team_id", "home_score", "away_score"), "game_id")
+    apart = ~F.col("home_team_id").eqNullSafe(F.col("away_team_id"))
+    home, away = (apart & (F.col("team_id") == F.col(f"{side}_team_id")) for side in ("home", "away"))
+    totals = F.struct(*names)
+    per_game = known.groupBy("game_id").agg(
+        F.any_value("home_score").alias("home_score"), F.any_value("away_score").alias("away_score"),
+        F.max(F.when(home & F.col("bats"), totals)).alias("home_bats"),
+        F.max(F.when(away & F.col("bats"), totals)).alias("away_bats"),
+        F.max(F.when(home & ~F.col("bats"), totals)).alias("home_pitches"),
+        F.max(F.when(away & ~F.col("bats"), totals)).alias("away_pitches"))
+    rows = per_game.select("game_id", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.lit(m).alias("measure"), F.col(f"{side}_bats.{m}").alias("batting_total"),
+                 F.col(f"{other}_pitches.{m}").alias("pitching_total"),
+                 (F.col(f"{side}_score") if m == "runs" else F.lit(None)).cast("int").alias("final_score"))
+        for side, other in (("home", "away"), ("away", "home")) for m in names])))
+    missing = (F.col("batting_total").isNull() | F.col("pitching_total").isNull()
+               | ((F.col("measure") == "runs") & F.col("final_score").isNull()))
+    agrees = ((F.col("batting_total") == F.col("pitching_total"))
+              & ((F.col("measure") != "runs") | (F.col("batting_total") == F.col("final_score"))))
+    return rows.withColumn("agrees", F.when(~missing, agrees))

@@ -58,11 +58,8 @@ def fit_runs_model(features: DataFrame, x1: str = "ops_9", x2: str = "ops_1_8",
                     F.col("n").cast("long").alias("n"))
 
 
-def compare_runs_models(features: DataFrame) -> DataFrame:
-    """OPS and wOBA models side by side, both fitted in one aggregation pass.
-
-    Always two rows; a model without enough rows has NULL values.
-    """
+def _runs_models(features: DataFrame) -> DataFrame:
+    """Moments and solutions of the OPS and the wOBA model, from one aggregation pass."""
     y = F.col("runs_per_game")
     models = {"OPS": ("ops_9", "ops_1_8"), "wOBA": ("wOBA_9", "wOBA_1_8")}
     aggs = []
@@ -73,9 +70,53 @@ def compare_runs_models(features: DataFrame) -> DataFrame:
     moments = features.agg(*aggs)
     per_model = moments.select(F.explode(F.array(
         *[F.struct(F.lit(name).alias("Metric"), F.col(f"`{name}`.*")) for name in models])).alias("m"))
-    m = _solve(per_model.select("m.*"))
-    return m.select("Metric", F.col("b1").alias("Coefficient_9"), F.col("b2").alias("Coefficient_1_8"),
-                    F.col("r2").alias("R_squared")).orderBy("Metric")
+    return _solve(per_model.select("m.*"))
+
+
+def compare_runs_models(features: DataFrame) -> DataFrame:
+    """OPS and wOBA models side by side.
+
+    Always two rows; a model without enough rows has NULL values.
+    """
+    return _runs_models(features).select("Metric", F.col("b1").alias("Coefficient_9"), F.col("b2").alias("Coefficient_1_8"),
+                                         F.col("r2").alias("R_squared")).orderBy("Metric")
+
+
+def score_scenario_table(features: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Predicted runs per game for every row of a table of scenarios.
+
+    ``scenarios`` has ``metric`` ('OPS' or 'wOBA'), ``current_9``, ``current_1_8``
+    and ``new_9``; its other columns are kept. Adds ``current_runs``,
+    ``new_runs`` and their ``difference``, NULL where the metric has no model.
+    """
+    models = _runs_models(features).select(F.col("Metric").alias("metric"), "intercept", "b1", "b2")
+    rest = F.col("intercept") + F.col("b2") * F.col("current_1_8")
+    return (scenarios.join(F.broadcast(models), "metric", "left")  # two rows
+            .withColumn("current_runs", rest + F.col("b1") * F.col("current_9"))
+            .withColumn("new_runs", rest + F.col("b1") * F.col("new_9"))
+            .withColumn("difference", F.col("new_runs") - F.col("current_runs")).drop("intercept", "b1", "b2"))
+
+
+def _per_metric(**metrics: dict[str, str]) -> Column:
+    """One row per metric, its columns taken from those named for it."""
+    return F.inline(F.array(*[F.struct(F.lit(metric).alias("metric"), *[F.col(c).alias(name) for name, c in columns.items()])
+                              for metric, columns in metrics.items()]))
+
+
+def ninth_hitter_what_if(features: DataFrame, hitters: DataFrame) -> DataFrame:
+    """Every team-season with its ninth hitter replaced by each regular one of the season.
+
+    ``features`` are team-season features and ``hitters`` the season, id, team
+    name, OPS and wOBA of regular ninth hitters. A season has a bounded number of
+    both, so their pairs grow with the number of seasons only.
+    """
+    current = features.select("season", "team_name", _per_metric(
+        OPS={"current_9": "ops_9", "current_1_8": "ops_1_8"}, wOBA={"current_9": "wOBA_9", "current_1_8": "wOBA_1_8"}))
+    new = hitters.select("season", "player_id", F.col("team_name").alias("player_team"),
+                         _per_metric(OPS={"new_9": "ops"}, wOBA={"new_9": "woba"}))
+    scored = score_scenario_table(features, current.join(new, ["metric", "season"]))
+    return scored.select("metric", "season", "team_name", "player_id", "player_team", "current_9", "current_1_8",
+                         "new_9", "current_runs", "new_runs", "difference")
 
 
 def score_scenarios(features: DataFrame, delta_9: float = 0.050) -> DataFrame:

@@ -53,15 +53,17 @@ SELECT season, team_name, batting_order, n AS plate_appearances, {_R['avg']} AS
 FROM s
 """
 
-GAME_SLOT_STATUS_SQL = """
-SELECT b.game_id,
-  CASE WHEN MAX(CASE WHEN batting_order = 9 AND COALESCE(hits, 0) + COALESCE(walks, 0)
-                          + COALESCE(hit_by_pitch, 0) > 0 THEN 1 ELSE 0 END) = 1 THEN 'Reached Base'
-       WHEN MAX(CASE WHEN batting_order = 9 THEN 1 ELSE 0 END) = 1 THEN 'No Reach'
-       ELSE 'No 9th Hitter' END AS ninth_hitter_status
-FROM box_scores_batting b
-WHERE b.game_id IN (SELECT game_id FROM games)
-GROUP BY b.game_id
+SLOT_STATS_ANY_SLOT_SQL = " UNION ALL ".join(
+    f"SELECT {slot} AS batting_order, * FROM ({TEAM_SLOT_STATS_SQL.replace('batting_order = 9', f'batting_order = {slot}')}) s"
+    for slot in range(1, 10))
+
+_NINE = "SELECT game_id FROM box_scores_batting WHERE game_id IS NOT NULL AND batting_order = 9"
+_REACHED = f"{_NINE} AND greatest(hits, walks, hit_by_pitch) > 0"
+GAME_SLOT_STATUS_SQL = f"""
+SELECT game_id, 'Reached Base' AS ninth_hitter_status FROM games WHERE game_id IN ({_REACHED})
+UNION ALL SELECT game_id, 'No Reach' FROM games WHERE game_id IN ({_NINE} EXCEPT {_REACHED})
+UNION ALL SELECT game_id, 'No 9th Hitter' FROM games
+WHERE game_id IN (SELECT game_id FROM box_scores_batting EXCEPT {_NINE})
 """
 
 SLOT_IMPACT_SQL = f"""
@@ -280,6 +282,16 @@ SELECT m1 AS base_ops_9, m2 AS base_ops_1_8, b0 + b1 * m1 + b2 * m2 AS baseline_
 FROM ({_ols_sql("ops_9", "ops_1_8")}) o
 """
 
+NINTH_HITTER_WHAT_IF_SQL = " UNION ALL ".join(f"""
+SELECT '{metric}' AS metric, f.season, f.team_name, p.player_id, p.team_name AS player_team,
+       f.{metric}_9 AS current_9, f.{metric}_1_8 AS current_1_8, p.{metric} AS new_9,
+       b0 + b1 * f.{metric}_9 + b2 * f.{metric}_1_8 AS current_runs,
+       b0 + b1 * p.{metric} + b2 * f.{metric}_1_8 AS new_runs, b1 * (p.{metric} - f.{metric}_9) AS difference
+FROM ({TEAM_SEASON_FEATURES_SQL}) f
+JOIN ({PLAYER_SLOT_STATS_SQL.replace('AS avg_ops,', f"AS OPS, {_R['woba']} AS wOBA,")}) p ON p.season = f.season,
+     ({_ols_sql(f"{metric}_9", f"{metric}_1_8")}) o""" for metric in ("OPS", "wOBA"))
+
+
 def _tables(spark: SparkSession, root: str):
     w = Warehouse(spark, root)
     return w.box_scores_batting, w.games, w.teams
@@ -298,6 +310,11 @@ def player_slot_stats(spark: SparkSession, root: str) -> DataFrame:
     return lineup.player_slot_stats(*_tables(spark, root))
 
 
+def slot_stats_any_slot(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship's rates for each of the nine slots."""
+    return lineup.slot_stats(*_tables(spark, root))
+
+
 def lineup_slot_stats(spark: SparkSession, root: str) -> DataFrame:
     return lineup.lineup_slot_stats(*_tables(spark, root))
 
@@ -328,6 +345,12 @@ def score_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return regression.score_scenarios(team_season_features(spark, root))
 
 
+def ninth_hitter_what_if(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per game if a team had any other regular ninth hitter of its season."""
+    return regression.ninth_hitter_what_if(team_season_features(spark, root),
+                                           lineup.player_slot_measures(*_tables(spark, root)))
+
+
 def league_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.league_trend(team_slot_stats(spark, root))
 

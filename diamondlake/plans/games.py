@@ -6,6 +6,8 @@ tables; the tests compare the two.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from diamondlake.operators import games as G
@@ -48,6 +50,44 @@ _PIT = [("hits_allowed", "hits_allowed"), ("runs_allowed", "runs_allowed"),
         ("strikeouts", "pitching_strikeouts"), ("home_runs_allowed", "home_runs_allowed")]
 
 
+_FINISHED = "game_type = 'R' AND status IN ('Final', 'Completed', 'Game Over') AND home_score + away_score IS NOT NULL"
+SEASON_STANDINGS_SQL = f"""
+WITH r AS (
+  SELECT g.season, t.team_id, t.team_name, t.league, t.division,
+    count(*) FILTER ((g.home_score > g.away_score) = (t.team_id = g.home_team_id) AND g.home_score != g.away_score) AS wins,
+    count(*) FILTER (g.home_score != g.away_score) AS decided,
+    sum(if(t.team_id = g.home_team_id, g.home_score, g.away_score)) AS runs_for,
+    sum(g.home_score + g.away_score) AS runs
+  FROM teams t JOIN (SELECT * REPLACE (coalesce(home_team_id, -1) AS home_team_id, coalesce(away_team_id, -1) AS away_team_id)
+                     FROM games WHERE {_FINISHED}) g
+    ON t.team_id IN (g.home_team_id, g.away_team_id) AND g.home_team_id != g.away_team_id
+  GROUP BY ALL)
+SELECT season, team_id, team_name, league, division, wins, decided - wins AS losses,
+  if(decided > 0, wins / decided, NULL) AS win_pct, runs_for, runs - runs_for AS runs_against,
+  (max(2 * wins - decided) OVER (PARTITION BY season, league, division) - (2 * wins - decided)) / 2 AS games_behind
+FROM r
+"""
+
+_SIDE_LINES = " UNION ALL ".join(
+    f"SELECT game_id, team_id, '{m}' AS measure, coalesce({b}, 0) AS batted, NULL AS pitched FROM box_scores_batting "
+    f"UNION ALL SELECT game_id, team_id, '{m}', NULL, coalesce({p}, 0) FROM box_scores_pitching"
+    for m, b, p in Q.SHARED_MEASURES)
+RECONCILE_BOX_SCORES_SQL = f"""
+WITH l AS ({_SIDE_LINES}),
+s AS (
+  SELECT game_id, 'home' AS side, home_team_id AS own, away_team_id AS other, home_score AS score FROM games
+  UNION ALL SELECT game_id, 'away', away_team_id, home_team_id, away_score FROM games),
+t AS (
+  SELECT s.game_id, side, measure, sum(batted) FILTER (team_id = own AND own IS DISTINCT FROM other) AS batting_total,
+    sum(pitched) FILTER (team_id = other AND own IS DISTINCT FROM other) AS pitching_total,
+    if(measure = 'runs', any_value(score), NULL) AS final_score
+  FROM s JOIN l ON l.game_id = s.game_id GROUP BY s.game_id, side, measure)
+SELECT *, CASE WHEN measure = 'runs' AND final_score IS NULL THEN NULL ELSE batting_total = pitching_total
+  AND (batting_total + pitching_total - batting_total = coalesce(final_score, pitching_total)) END AS agrees
+FROM t
+"""
+
+
 def _side_sql(side: str) -> str:
     bat = ", ".join(
         f"(SELECT COALESCE(SUM(COALESCE({c}, 0)), 0) FROM box_scores_batting b "
@@ -304,3 +344,16 @@ def pitcher_season_lines(spark: SparkSession, root: str) -> DataFrame:
     """Season lines of every pitcher with innings counted in outs, ERA and WHIP."""
     w = Warehouse(spark, root)
     return P.pitcher_season_lines(w.box_scores_pitching, w.games, w.players)
+
+
+def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return G.season_standings(w.games, w.teams)
+
+
+def reconcile_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Check every stored box score; warns first if stored player ids repeat."""
+    w = Warehouse(spark, root)
+    if repeated := Q.repeated_ids(w.players).count():
+        warnings.warn(f"{repeated} player ids have more than one row in players", stacklevel=2)
+    return Q.reconcile_box_scores(w.games, w.box_scores_batting, w.box_scores_pitching)

@@ -26,7 +26,19 @@ def _tidy_sql(section: str, sql: str, values: list[str], label: str | None = Non
             f"FROM (SELECT *{text} FROM ({sql}) x) y")
 
 
+_RATES = ["avg_avg", "avg_obp", "avg_slg", "avg_ops"]
+_FEATURES = ["ops_9", "ops_1_8", "wOBA_9", "wOBA_1_8", "runs_per_game", "games_played"]
+
+
+def _keyed_sql(sql: str, *keys: str) -> str:
+    return f"SELECT *, concat_ws(':', {', '.join(keys)}) AS key FROM ({sql}) k"
+
+
 NINTH_HITTER_STUDY_SQL = " UNION ALL ".join([
+    _tidy_sql("team_rates", _keyed_sql(analysis.TEAM_SLOT_STATS_SQL, "season", "team_name"), _RATES, "key"),
+    _tidy_sql("player_rates", _keyed_sql(analysis.PLAYER_SLOT_STATS_SQL, "season", "player_id", "team_name"), _RATES, "key"),
+    _tidy_sql("lineup_rates", _keyed_sql(analysis.LINEUP_SLOT_STATS_SQL, "season", "batting_order", "team_name"), _RATES, "key"),
+    _tidy_sql("features", _keyed_sql(analysis.TEAM_SEASON_FEATURES_SQL, "season", "team_name"), _FEATURES, "key"),
     _tidy_sql("team_summary", analysis.TEAM_SUMMARY_SQL, ["mean_ops", "max_ops", "min_ops", "team_seasons"]),
     _tidy_sql("league_trend", analysis.LEAGUE_TREND_SQL, ["mean_ops"], "season"),
     _tidy_sql("player_summary", analysis.PLAYER_SUMMARY_SQL, ["players", "max_games"]),
@@ -50,6 +62,11 @@ def _tidy(section: str, df: DataFrame, label: str | None = None) -> DataFrame:
         .alias("kv")).select("section", "kv.metric", "kv.value")
 
 
+def _keyed(df: DataFrame, values: list[str], *keys: str) -> DataFrame:
+    """The values with one text column that names their row, such as ``2025:9:Team``."""
+    return df.select(F.concat_ws(":", *[F.col(k).cast("string") for k in keys]).alias("key"), *values)
+
+
 def ninth_hitter_study(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     ctx = stage(spark, lineup.batting_with_context(w.box_scores_batting, w.games, w.teams), "study-context")
@@ -59,6 +76,10 @@ def ninth_hitter_study(spark: SparkSession, root: str) -> DataFrame:
     features = lineup.team_season_features(ctx, None, None)
     impact = lineup.slot_impact(w.box_scores_batting, w.games)
     parts = [
+        _tidy("team_rates", _keyed(team, _RATES, "season", "team_name"), "key"),
+        _tidy("player_rates", _keyed(player, _RATES, "season", "player_id", "team_name"), "key"),
+        _tidy("lineup_rates", _keyed(slots, _RATES, "season", "batting_order", "team_name"), "key"),
+        _tidy("features", _keyed(features, _FEATURES, "season", "team_name"), "key"),
         _tidy("team_summary", reports.team_summary(team)),
         _tidy("league_trend", reports.league_trend(team), "season"),
         _tidy("player_summary", reports.player_summary(player)),
