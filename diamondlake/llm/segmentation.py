@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from diamondlake.llm.staging import in_small_batches
 
-_REMEMBERED = 100_000
+_REMEMBERED = 400_000  # words, some 400 bytes each
 _LONG_PART = 48
 _CELLS = 1 << 15
 _TEXTS_AT_ONCE = 200
@@ -212,7 +212,7 @@ class Pieces:
         if n == 1:
             return ids, total, []
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for i in heapq.nsmallest(n - 1, range(len(parts)), key=losses.__getitem__):
+        for i in np.argsort(np.array(losses), kind="stable")[:n - 1].tolist():
             if (found := self.searched.get(parts[i])) is None or len(found) < n:
                 found = self.searched[parts[i]] = self.segment(parts[i], n)
             combined = heapq.nsmallest(n, [(loss + found[0][0] - score, picks + ((i, r),) if r else picks)
