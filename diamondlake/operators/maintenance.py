@@ -16,9 +16,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from diamondlake.functions.text import LOOSE_DECIMAL_TEXT, decimal_or_null
 from diamondlake.sources.feeds import (
     BATTER_FIELDS, PITCHER_FIELDS, PLAY_COLUMNS, earliest_by_key, latest_by_key,
-    latest_lineup_arrays, latest_starter_flags,
+    latest_lineup_arrays, latest_listed_plays, latest_starter_flags, own_or_event_hit_data, with_hit_data,
 )
 
 GAME_OUTPUT = ["game_id", "game_pk", "game_date", "game_datetime", "season", "game_type", "status",
@@ -248,22 +249,22 @@ def _positional_fill(batting: DataFrame, games: DataFrame, boxscore_feed: DataFr
 
     Only games with an unset slot and a lineup change; with ``min_lines``,
     only games with at least that many lines, and only their first
-    ``min_lines`` lines. The lineups join and the per-game window share one
-    partitioning by game_id.
+    ``min_lines`` lines. Lines of other games pass through without being
+    sorted.
     """
-    lineups = _game_lineups(boxscore_feed, games).filter(F.size("starters") > 0)
-    lined = batting.join(lineups, "game_id", "left")
+    open_games = batting.filter(F.col("batting_order").isNull()).select("game_id").distinct()
+    lineups = open_games.join(_game_lineups(boxscore_feed, games), "game_id", "left")
     per_game = Window.partitionBy("game_id")
     i = F.row_number().over(per_game.orderBy(*order)) - 1
     n = F.count(F.lit(1)).over(per_game)
-    unset = F.max(F.col("batting_order").isNull().cast("int")).over(per_game)
-    take = F.col("starters").isNotNull() & (F.col("unset") == 1) & (F.col("i") < F.size("starters"))
+    take = F.col("i") < F.size("starters")
     if min_lines is not None:
         take = take & (F.col("n") >= min_lines) & (F.col("i") < min_lines)
     slot = F.element_at(F.col("starters"), (F.col("i") + 1).cast("int"))["batting_order"]
-    return (lined.select("*", i.alias("i"), n.alias("n"), unset.alias("unset"))
-            .withColumn("batting_order", F.when(take, slot).otherwise(F.col("batting_order")))
-            .select(*batting.columns))
+    filled = (batting.join(lineups, "game_id").select("*", i.alias("i"), n.alias("n"))
+              .withColumn("batting_order", F.when(take, slot).otherwise(F.col("batting_order")))
+              .select(*batting.columns))
+    return batting.join(open_games, "game_id", "left_anti").unionByName(filled)
 
 
 def fill_batting_order(batting: DataFrame, games: DataFrame, boxscore_feed: DataFrame,
@@ -293,21 +294,12 @@ def patch_coordinates(plays: DataFrame, worklist: DataFrame, games: DataFrame,
     data wins over hit data in its events. Stored rows change only when both
     coordinates are present. Only landings of listed games are parsed.
     """
-    from diamondlake.sources.feeds import int_or_null, latest_landing_plays, own_or_event_hit_data
-    from diamondlake.functions.text import LOOSE_DECIMAL_TEXT, decimal_or_null
-
     listed = (worklist.select("game_id", "at_bat_index").filter(F.col("at_bat_index").isNotNull())
               .distinct().join(games.select("game_id", F.col("game_pk").alias("key")), "game_id"))
-    landed = latest_landing_plays(play_feed, listed)
-    hit = own_or_event_hit_data(F.col("p"))
-    candidates = landed.select(
-        "key", "pos", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
-        decimal_or_null(hit["coordinates"]["coordX"], LOOSE_DECIMAL_TEXT).alias("x"),
-        decimal_or_null(hit["coordinates"]["coordY"], LOOSE_DECIMAL_TEXT).alias("y"))
-    first = earliest_by_key(candidates.join(listed, ["key", "at_bat_index"], "left_semi"),
-                            ["key", "at_bat_index"], ["pos"], ["x", "y"])
-    patch = (first.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-             .join(listed, ["key", "at_bat_index"]).select("game_id", "at_bat_index", "x", "y"))
+    landed = with_hit_data(latest_listed_plays(play_feed, listed), own_or_event_hit_data(F.col("p")))
+    x, y = (decimal_or_null(F.col(f"hit.coordinates.{c}"), LOOSE_DECIMAL_TEXT) for c in ("coordX", "coordY"))
+    patch = (landed.select("game_id", "at_bat_index", x.alias("x"), y.alias("y"))
+             .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
     # One left join: the patch holds at most one row per key, so stored rows
     # (repeated ones included) are neither lost nor multiplied.
     joined = plays.join(patch, ["game_id", "at_bat_index"], "left")

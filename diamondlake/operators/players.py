@@ -6,8 +6,9 @@ typed name act as wildcards. Each name takes the lowest matching id.
 
 The substring match is a pattern join. To avoid comparing every name with
 every player, players are indexed by the distinct character n-grams of their
-lower-cased names (n = 1 to 3). A name is joined only with players sharing
-one n-gram of the longest literal (wildcard-free) part of its pattern: the
+lower-cased names (n = 1 to 3). A name that is itself an n-gram takes the lowest
+id listed for it. Other names are joined only with players sharing
+one n-gram of the longest literal (wildcard-free) part of their pattern: the
 n-gram that the fewest players hold. Every real match contains that part,
 so the candidate set is exact before the LIKE check. Names made only of
 wildcards carry no literal part; such a name matches every player whose
@@ -33,59 +34,49 @@ def _grams(col, n: int):
 def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
     """One row per distinct name: the lowest matching player id and how it matched.
 
-    ``names`` is read by three branches of the plan; pass a stored or staged
+    ``names`` is read by several branches of the plan; pass a stored or staged
     table rather than an expensive computation.
     """
-    names = names.select("name").distinct()
     people = players.select("player_id", F.lower(F.col("full_name")).alias("lname")).filter(
-        F.col("lname").isNotNull())
+        F.col("lname").isNotNull() & F.col("player_id").isNotNull())
+    typed = names.select("name").distinct().withColumn("lname", F.lower("name"))
+    exact = typed.join(people, "lname", "left").groupBy("name").agg(F.min("player_id").alias("exact_id"))
 
-    exact = (names.join(people, F.lower(names["name"]) == people["lname"])
-             .groupBy("name").agg(F.min("player_id").alias("player_id")))
-
-    pending = names.join(exact.select("name"), "name", "left_anti")
+    lname = F.lower(F.col("name"))
     # Backslash is LIKE's escape character; double it so it matches itself.
-    typed = F.regexp_replace(F.lower(F.col("name")), r"\\", r"\\\\")
-    pattern = F.concat(F.lit("%"), typed, F.lit("%"))
-    literal_parts = F.split(F.lower(F.col("name")), "[%_]")
-    longest = F.aggregate(literal_parts, F.lit(""),
+    pattern = F.concat(F.lit("%"), F.regexp_replace(lname, r"\\", r"\\\\"), F.lit("%"))
+    longest = F.aggregate(F.split(lname, "[%_]"), F.lit(""),
                           lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc))
-    probe = pending.select("name", pattern.alias("pattern"), longest.alias("lit"))
-    probe = probe.withColumn("n", F.least(F.length("lit"), F.lit(GRAM)))
-    index = None
-    for n in range(1, GRAM + 1):
-        part = people.select("player_id", "lname", F.lit(n).alias("n"),
-                             F.explode(_grams(F.col("lname"), n)).alias("gram"))
-        index = part if index is None else index.unionByName(part)
-    # Any n-gram of the literal part is exact, so a long literal probes with
-    # its rarest n-gram: a common one ('an', 'son') would pair the name with
-    # a large share of all players before the LIKE check.
-    gram_counts = index.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("players"))
-    long_probe = probe.filter(F.col("n") == GRAM).select(
-        "name", "pattern", "n", F.explode(_grams(F.col("lit"), GRAM)).alias("gram"))
-    rarest = (long_probe.join(gram_counts, ["n", "gram"], "left")
-              .groupBy("name", "pattern", "n")
-              .agg(F.min_by("gram", F.coalesce("players", F.lit(0))).alias("gram")))
-    short_probe = probe.filter((F.col("n") > 0) & (F.col("n") < GRAM)).select(
-        "name", "pattern", "n", F.col("lit").alias("gram"))
-    with_gram = rarest.unionByName(short_probe)
-    via_gram = (with_gram.join(index, ["n", "gram"])
-                .filter(F.like(F.col("lname"), F.col("pattern")))
-                .groupBy("name").agg(F.min("player_id").alias("player_id")))
+    probe = exact.filter(F.col("exact_id").isNull() & F.col("name").isNotNull()).select(
+        "name", pattern.alias("pattern"), longest.alias("lit"),
+        ((longest == lname) & (F.length(lname) <= GRAM)).alias("is_gram"))
+
+    index = people.select("player_id", "lname", F.explode(F.array_distinct(F.concat(
+        *[_grams(F.col("lname"), n) for n in range(1, GRAM + 1)]))).alias("gram"))
+    grams = index.groupBy("gram").agg(F.count(F.lit(1)).alias("players"), F.min("player_id").alias("player_id"))
+    # Any n-gram of the literal part is exact, so a name probes with its rarest
+    # one: a common one ('an', 'son') would pair the name with a large share of
+    # all players before the LIKE check.
+    rarest = (probe.filter(F.col("lit") != "")
+              .select("name", "pattern", "is_gram", F.explode(_grams(F.col("lit"), GRAM)).alias("gram"))
+              .join(grams, "gram").groupBy("name", "pattern", "is_gram")
+              .agg(F.min_by(F.struct("gram", "player_id"), F.struct("players", "gram")).alias("g")))
+    via_gram = (rarest.filter(~F.col("is_gram")).select("name", "pattern", F.col("g.gram").alias("gram"))
+                .join(index, "gram").filter(F.like(F.col("lname"), F.col("pattern")))
+                .groupBy("name").agg(F.min("player_id").alias("sub_id")))
     # A name made only of wildcards matches every player whose name has at
     # least as many characters as the name has '_'. Players are reduced to
     # the lowest id per name length, a table bounded by the longest name.
-    wildcard_only = probe.filter(F.col("n") == 0).select(
+    wildcard_only = probe.filter(F.col("lit") == "").select(
         "name", (F.length("name") - F.length(F.regexp_replace("name", "_", ""))).alias("needed"))
     by_length = F.broadcast(people.groupBy(F.length("lname").alias("len"))
                                      .agg(F.min("player_id").alias("player_id")))
     via_all = (wildcard_only.join(by_length, by_length["len"] >= wildcard_only["needed"])
-               .groupBy("name").agg(F.min("player_id").alias("player_id")))
-    substring = via_gram.unionByName(via_all)
+               .groupBy("name").agg(F.min("player_id").alias("sub_id")))
+    substring = (rarest.filter("is_gram").select("name", F.col("g.player_id").alias("sub_id"))
+                 .unionByName(via_gram).unionByName(via_all))
 
-    out = (names.join(exact.withColumnRenamed("player_id", "exact_id"), "name", "left")
-           .join(substring.withColumnRenamed("player_id", "sub_id"), "name", "left"))
-    return out.select(
+    return exact.join(substring, "name", "left").select(
         "name", F.coalesce("exact_id", "sub_id").alias("player_id"),
         F.when(F.col("exact_id").isNotNull(), "exact").when(F.col("sub_id").isNotNull(), "substring")
         .alias("match"))

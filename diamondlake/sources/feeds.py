@@ -424,6 +424,11 @@ def exploded_plays(play_feed: DataFrame) -> DataFrame:
     return p.select("key", "sequence", F.posexplode(plays).alias("pos", "p"))
 
 
+def with_hit_data(plays: DataFrame, hit: Column) -> DataFrame:
+    """Plays with their hit data as ``hit``, parsed once for all columns taken from it."""
+    return plays.withColumn("hit", F.explode(F.array(hit)))
+
+
 def play_base_runners(play_feed: DataFrame) -> DataFrame:
     """Runners on first, second and third after each landed play (replays once)."""
     ex = exploded_plays(play_feed)
@@ -437,9 +442,9 @@ def play_base_runners(play_feed: DataFrame) -> DataFrame:
 
 def play_hit_data(play_feed: DataFrame) -> DataFrame:
     """Batted-ball measurements of each landed play from its first non-empty event hit data."""
-    ex = exploded_plays(play_feed)
+    ex = with_hit_data(exploded_plays(play_feed), first_hit_data(F.col("p.playEvents")))
     return ex.select("sequence", "pos", int_or_null(F.col("p.atBatIndex")).alias("at_bat_index"),
-                     *hit_columns(first_hit_data(F.col("p.playEvents")))
+                     *hit_columns(F.col("hit"))
                      ).dropDuplicates(["sequence", "pos"]).drop("pos")
 
 
@@ -457,7 +462,7 @@ def parse_plays(play_feed: DataFrame, replays_once: bool = True) -> DataFrame:
     With ``replays_once`` false, copies of a replayed landing are kept; the
     merging jobs collapse them in their own choice of the latest landing.
     """
-    ex = exploded_plays(play_feed)
+    ex = with_hit_data(exploded_plays(play_feed), first_hit_data(F.col("p.playEvents")))
     p = F.col("p")
     balls, strikes = int_or_null(p["count"]["balls"]), int_or_null(p["count"]["strikes"])
     first_runs = F.try_element_at(F.coalesce(p["result"]["runners"], F.array()), F.lit(1)).getField("runs")
@@ -480,7 +485,7 @@ def parse_plays(play_feed: DataFrame, replays_once: bool = True) -> DataFrame:
         decimal_or_null(p["pitchData"]["startSpeed"], LOOSE_DECIMAL_TEXT).alias("pitch_speed"),
         F.coalesce(int_or_null(first_runs), F.lit(0)).alias("runs_scored"),
         F.coalesce(int_or_null(p["result"]["rbi"]), F.lit(0)).alias("rbi"),
-        *hit_columns(first_hit_data(p["playEvents"])),
+        *hit_columns(F.col("hit")),
         p["playEndTime"].alias("play_end_time"))
     return rows.dropDuplicates(["sequence", "pos"]) if replays_once else rows
 
@@ -530,15 +535,22 @@ def own_or_event_hit_data(play: Column) -> Column:
     return F.when(own_ok, F.from_json(own, HIT_SCHEMA)).otherwise(first_hit_data(play["playEvents"]))
 
 
-def latest_landing_plays(play_feed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Plays of the highest-sequence parseable landing of each wanted key.
+def latest_listed_plays(play_feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each listed play in the highest-sequence parseable landing of its game.
 
-    ``keys`` holds the wanted ``key`` values; other landings are dropped
-    before any payload is parsed. Only the plays of the winning landing per
-    key leave the partial aggregation.
+    ``listed`` holds ``key``, ``game_id`` and ``at_bat_index``. Landings of other
+    games are dropped before any payload is parsed, and every landing is cut to
+    the listed plays before the latest is chosen. ``p`` is the first play with
+    the index, or NULL.
     """
-    wanted = play_feed.join(keys.select("key").distinct(), "key", "left_semi")
-    landings = _parsed(wanted, PLAY_SCHEMA).select("key", "sequence", F.coalesce(
-        F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>")).alias("plays"))
-    latest = latest_by_key(landings, ["key"], ["sequence"], ["sequence", "plays"])
-    return latest.select("key", "sequence", F.posexplode("plays").alias("pos", "p"))
+    per_game = listed.groupBy("key").agg(F.collect_set(F.struct("game_id", "at_bat_index")).alias("listed"))
+    indexes = F.transform("listed", lambda x: x["at_bat_index"])
+    plays = F.filter(F.coalesce(F.col("j.allPlays"), F.array().cast(f"array<{_PLAY}>")),
+                     lambda p: F.array_contains(indexes, int_or_null(p["atBatIndex"])))
+    landings = _parsed(play_feed.join(per_game, "key"), PLAY_SCHEMA).select(
+        "key", "sequence", "listed", plays.alias("plays"))
+    latest = latest_by_key(landings, ["key"], ["sequence"], ["listed", "plays"])
+    return latest.select(F.explode(F.transform("listed", lambda x: F.struct(
+        x["game_id"].alias("game_id"), x["at_bat_index"].alias("at_bat_index"),
+        F.try_element_at(F.filter("plays", lambda p: int_or_null(p["atBatIndex"]) == x["at_bat_index"]),
+                         F.lit(1)).alias("p")))).alias("x")).select("x.*")

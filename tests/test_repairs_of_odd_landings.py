@@ -44,7 +44,8 @@ def test_schedule_must_be_an_array(spark):
 def test_empty_landing_does_not_hide_an_earlier_one(spark):
     feed = spark.createDataFrame([(1, 1, '{"allPlays":[{"playId":"a","atBatIndex":"0"}]}'), (1, 2, "")],
                                  "key long, sequence long, payload string")
-    assert [r.sequence for r in feeds.latest_landing_plays(feed, feed.select("key")).collect()] == [1]
+    listed = feed.select("key", F.lit(7).cast("long").alias("game_id"), F.lit(0).alias("at_bat_index")).distinct()
+    assert [r.p is None for r in feeds.latest_listed_plays(feed, listed).collect()] == [False]
 
 
 def test_starter_under_an_unusual_key_prevents_marking(spark):
