@@ -1,12 +1,18 @@
-"""Runnable stream jobs: process every landing of a feed and return the merged table."""
+"""Runnable stream jobs: process every landing of a feed and return the merged table.
+
+The ``apply_*`` jobs save the merged rows to the warehouse instead. Run them again with the same
+state folder to take in what has landed since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diamondlake.operators import maintenance as M
 from diamondlake.plans import maintenance as merges
 from diamondlake.session import new_work_dir
 from diamondlake.sources.tables import Warehouse, table_path
+from diamondlake.sources.writer import Saver
 from diamondlake.streaming import landings as L
 
 
@@ -64,3 +70,37 @@ def stream_schedule_landings(spark: SparkSession, root: str, state_root: str | N
     state_root = _run(spark, root, "schedule_feed", parser, state_root, files_per_batch)
     out = L.games_state(w.games, L.deltas(spark, state_root, schema))
     return out.select("game_id", "game_pk", "game_date", "season", "status", "home_score", "away_score")
+
+
+def apply_boxscore_stream(spark: SparkSession, root: str, state_root: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Save the batting lines of newly landed box scores; returns what was written."""
+    w, saver = Warehouse(spark, root), Saver(spark, root, root)
+    parser = L.boxscore_parser(w.games)
+    _run(spark, root, "boxscore_feed", parser, state_root, files_per_batch)
+
+    def save(lines: DataFrame) -> None:
+        stored = w.box_scores_batting
+        carry = [c for c in stored.columns if c not in M.BATTING_OUTPUT]
+        saver.save("box_scores_batting", M.upsert_batting_lines(stored, lines, w.games, carry),
+                   lines.join(w.games.select("game_id", "season"), "game_id"))
+
+    L.apply_new_deltas(spark, state_root, parser(w.boxscore_feed.limit(0)).schema, ["game_id", "player_id"],
+                       ["sequence", "line_no"], save)
+    return saver.summary({"quarantined": L.quarantined(spark, state_root)})
+
+
+def apply_schedule_stream(spark: SparkSession, root: str, state_root: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Save the games of newly landed schedules; returns what was written."""
+    w, saver = Warehouse(spark, root), Saver(spark, root, root)
+    parser = L.schedule_parser()
+    _run(spark, root, "schedule_feed", parser, state_root, files_per_batch)
+
+    def save(entries: DataFrame) -> None:
+        carry = [c for c in w.games.columns if c not in M.GAME_OUTPUT]
+        saver.save("games", M.upsert_games(w.games, entries, carry), entries)
+
+    L.apply_new_deltas(spark, state_root, parser(w.schedule_feed.limit(0)).schema, ["game_pk"],
+                       ["sequence", "pos"], save)
+    return saver.summary({"quarantined": L.quarantined(spark, state_root)})

@@ -11,21 +11,23 @@ Every delta row carries its landing sequence. The current table is the
 stored table merged with all deltas by "highest sequence wins" (or "first
 stored wins" for plays), which gives the same result for any arrival order
 or grouping of landings, replays and late arrivals included. Deltas are
-small, append-only and partitioned by batch; :func:`compact` folds them
-into one staged table when they pile up.
+small, append-only and partitioned by batch; :func:`apply_new_deltas` saves
+what they change in the stored table, each batch once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from diamondlake.operators import maintenance as M
-from diamondlake.session import new_work_dir
 from diamondlake.sources import feeds
 from diamondlake.sources.tables import table_schema
+from diamondlake.sources.writer import stage
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -64,25 +66,47 @@ def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, pars
     return query
 
 
-def deltas(spark: SparkSession, state_root: str, schema) -> DataFrame:
-    """All delta rows written so far (empty with the given schema before the first batch)."""
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a folder (none before its first write)."""
     try:
-        return spark.read.schema(schema).parquet(f"{state_root}/deltas").drop("batch")
-    except Exception as err:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
 
 
+def deltas(spark: SparkSession, state_root: str, schema: StructType) -> DataFrame:
+    """All delta rows written so far (empty with the given schema before the first batch)."""
+    return _written(spark, f"{state_root}/deltas", schema).select(*schema.names)
+
+
 def quarantined(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(f"{state_root}/quarantine").drop("batch")
 
 
-def compact(spark: SparkSession, state_root: str, schema) -> DataFrame:
-    """Fold the current deltas into one staged table and return it."""
-    path = new_work_dir(spark, "stream-compaction") + "/deltas.parquet"
-    deltas(spark, state_root, schema).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def apply_new_deltas(spark: SparkSession, state_root: str, schema: StructType, keys: list[str],
+                     order: list[str], save: Callable[[DataFrame], None]) -> None:
+    """Hand ``save`` the rows that changed since the last call: per key the greatest ``order``.
+
+    ``applied/upto=<batch>`` holds the current row of every key and the batch
+    that brought it, so applied batches are not read again and a late, older
+    landing changes nothing. It is written after ``save``; a stop in between
+    only saves the same rows again.
+    """
+    schema = StructType([*schema.fields, StructField("batch", LongType())])
+    current = _written(spark, f"{state_root}/applied", StructType([*schema.fields, StructField("upto", LongType())]))
+    upto = current.agg(F.max("upto")).first()[0]
+    upto = -1 if upto is None else upto
+    new = _written(spark, f"{state_root}/deltas", schema).filter(F.col("batch") > upto)
+    newest = new.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return
+    rows = current.filter(F.col("upto") == upto).drop("upto").unionByName(new)
+    latest = stage(spark, feeds.latest_by_key(rows, keys, order, [c for c in rows.columns if c not in keys]),
+                   "stream-state")
+    save(latest.filter(F.col("batch") > upto).drop("batch"))
+    latest.write.mode("overwrite").parquet(f"{state_root}/applied/upto={newest}")
 
 
 # ---- the three feeds ---------------------------------------------------------------------

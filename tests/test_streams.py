@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from support import data_root, rows_of
 from diamondlake.operators import maintenance as M
+from diamondlake.plans import streams
 from diamondlake.sources import feeds
 from diamondlake.sources.tables import Warehouse
 from diamondlake.streaming import landings as L
@@ -60,3 +61,23 @@ def test_schedule_and_play_streams_equal_batch(spark):
         L.run_landing_stream(spark, src, feed_name, parser, state, files_per_batch=1)
         schema = parser(wh.table(feed_name).limit(0)).schema
         assert rows_of(merge(L.deltas(spark, state, schema))) == rows_of(batch()), feed_name
+
+
+def test_applied_streams_leave_the_batch_merge_in_the_warehouse(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "odd"))
+    root, state = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("warehouse-", "stream-state-"))
+    for name in ("games", "box_scores_batting"):
+        wh.table(name).write.parquet(f"{root}/{name}.parquet")
+    for feed, apply, table, cols, want in (
+            ("boxscore_feed", streams.apply_boxscore_stream, "box_scores_batting", M.BATTING_OUTPUT,
+             M.upsert_batting_lines(wh.box_scores_batting, feeds.ingest_batting(wh.boxscore_feed, wh.games), wh.games)),
+            ("schedule_feed", streams.apply_schedule_stream, "games", M.GAME_OUTPUT,
+             M.upsert_games(wh.games, feeds.ingest_schedule(wh.schedule_feed)))):
+        # Odd sequences land first, so half of the later landings are older than those applied.
+        for odd in (1, 0):
+            landed = wh.table(feed).filter(F.col("sequence") % 2 == odd)
+            landed.coalesce(1).write.mode("append").parquet(f"{root}/{feed}.parquet")
+            written = [r.item for r in apply(spark, root, f"{state}/{feed}").collect()]
+            assert table in written
+        assert rows_of(Warehouse(spark, root).table(table).select(*cols)) == rows_of(want.select(*cols))
+        assert table not in [r.item for r in apply(spark, root, f"{state}/{feed}").collect()]
