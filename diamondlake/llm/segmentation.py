@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 from diamondlake.llm.staging import in_small_batches
 
-_REMEMBERED = 400_000  # words, some 400 bytes each
+_REMEMBERED = 300_000  # words, some 270 bytes each
 _LONG_PART = 48
 _CELLS = 1 << 15
 _TEXTS_AT_ONCE = 200
@@ -64,7 +64,8 @@ class Pieces:
         several = [p for p in self.scores if len(p) > 1]
         self.parts = re.compile(r"(?s).+" if any(" " in p.lstrip(" ") for p in several) else
                                 r"(?s) *[^ ]+| +" if any("\n" in p for p in several) else r" *[^ \n]+| +|\n")
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        # Ids as the bytes of 32-bit numbers, which take a quarter of a tuple's memory.
+        self.known: dict[str, tuple[bytes, float, float]] = {}
         self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def _index(self) -> None:
@@ -117,7 +118,7 @@ class Pieces:
     def _search_one(self, part: str) -> None:
         options = self.segment(part, 2)
         loss = options[0][0] - options[1][0] if len(options) > 1 else np.inf
-        self.known[part] = options[0][1], options[0][0], loss
+        self.known[part] = np.array(options[0][1], np.int32).tobytes(), options[0][0], loss
 
     def _forward(self, group: list[str], length: int) -> None:
         """Viterbi passes over words of one length, from both ends."""
@@ -162,7 +163,7 @@ class Pieces:
             if best == -np.inf:
                 self._search_one(part)
             else:
-                self.known[part] = tuple(row[row >= 0].tolist()), best, lost
+                self.known[part] = row[row >= 0].tobytes(), best, lost
 
     def segment(self, part: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The n best (score, ids) of a piece of text, best first; ties in order of ids' places."""
@@ -208,7 +209,7 @@ class Pieces:
         if not parts:
             return np.zeros(0, np.int32), 0.0, []
         best, scores, losses = zip(*map(self.known.__getitem__, parts), strict=True)
-        ids, total = np.fromiter(chain.from_iterable(best), np.int32), sum(scores)
+        ids, total = np.frombuffer(b"".join(best), np.int32), sum(scores)
         if n == 1:
             return ids, total, []
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
@@ -219,7 +220,7 @@ class Pieces:
                                            for loss, picks in combined for r, (score, _) in enumerate(found)])
         others = []
         for loss, picks in combined[1:]:
-            changes = [{"start": sum(map(len, best[:i])), "pieces": len(best[i]),
+            changes = [{"start": sum(map(len, best[:i])) // 4, "pieces": len(best[i]) // 4,
                         "ids": list(self.searched[parts[i]][r][1])} for i, r in sorted(picks)]
             others.append({"score": total - loss, "changes": changes})
         return ids, total, others
