@@ -191,3 +191,26 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [(i, p, t) for i, (p, t) in enumerate(files)]
     found = sorted(licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect())
     assert [x.licence for x in found] == ["MIT", "CC-BY-NC-4.0", "MIT", "CC-BY-NC-4.0", "Apache-2.0", None, None]
+
+
+def _licences(spark, files):
+    rows = [(i, p, t) for i, (p, t) in enumerate(files)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    return [x.licence for x in sorted(found.collect())]
+
+
+def test_headers_texts_and_tags_name_their_licence(spark):
+    texts = dict(licences.TEMPLATES[len(licences.NOTICES):])
+    gpl = ("/* tool.c - reads things\n * Copyright (C) 2020 A. Writer\n *\n * This program is free software: you can redistribute it\n"
+           " * and/or modify it under the terms of the GNU General Public License as\n * published by the Free Software Foundation, "
+           "either version 3 of the\n * License, or (at your option) any later version.\n */\nint main() { return 0; }")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nlet x = 1")
+    files = {"a.c": (gpl, "GPL-3.0"), "b.c": (gpl.replace("version 3", "version 2"), "GPL-2.0"), "c.js": (mpl, "MPL-2.0"),
+             "d.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"), "e.py": ("x = 'Released under the Zlib License.'", None),
+             "f.rs": ("// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"), "g.txt": ("Nothing is said here.", None)}
+    files |= {f"{name}/LICENSE": (f"Copyright (c) 2020, A. Writer\n\n{text}", name) for name, text in texts.items()}
+    files |= {f"{name}/x.c": ("", name) for name in texts}
+    files |= {f"{name}.txt": (f"What follows is its licence.\n{text}", name) for name, text in texts.items()}
+    found = _licences(spark, [(path, text) for path, (text, _) in files.items()])
+    assert dict(zip(files, found)) == {path: want for path, (_, want) in files.items()}
