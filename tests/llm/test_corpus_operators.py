@@ -214,3 +214,12 @@ def test_headers_texts_and_tags_name_their_licence(spark):
     files |= {f"{name}.txt": (f"What follows is its licence.\n{text}", name) for name, text in texts.items()}
     found = _licences(spark, [(path, text) for path, (text, _) in files.items()])
     assert dict(zip(files, found)) == {path: want for path, (_, want) in files.items()}
+
+
+@pytest.mark.parametrize("size", [15, 5000])
+def test_notices_are_found_among_few_and_many_files(spark, size):
+    mit = " ".join(dict(licences.TEMPLATES)["MIT"].split())
+    notices = [(mit, "MIT"), ("Licensed under CC BY 4.0. Write to the authors for other uses of these pictures.", "CC-BY-4.0"),
+               ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', "Apache-2.0")]
+    found = _licences(spark, [(f"{i}.txt", f"word{i} {notices[i % 3][0]} more{i}") for i in range(size)])
+    assert found == [notices[i % 3][1] for i in range(size)]
