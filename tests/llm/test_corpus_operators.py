@@ -185,6 +185,15 @@ def test_repeated_blocks_of_a_host_go_and_articles_stay(spark):
     assert all("says something" in found[i] and "every page" not in found[i] for i in range(5))
 
 
+def test_text_on_few_pages_of_a_large_host_goes(spark):
+    notice = "<div>Notice {0} is n{0} for a{0} b{0} c{0} d{0} e{0} f{0}</div>"
+    pages = [(i, f"http://h.com/{i}", (notice.format(i % 20) if i < 60 else "") + f"<p>{i} is said here") for i in range(6000)]
+    pages += [(6000 + i, f"http://other{i}.com/", notice.format(50)) for i in range(3)]
+    found = {x.page_id: x.text for x in page_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"{i} is said here" for i in range(6000)) and all(found[6000 + i] for i in range(3))
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under CC BY-NC 4.0."), ("a/x.c", ""),
              ("a/b/c/y.c", None), ("a/z.c", "text\nLicensed under the Apache License, Version 2.0."), ("d/e.c", "none"), (None, "x")]
