@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def piece_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The best segmentation of each text into vocabulary pieces."""
-    return segmentation.encode_documents(docs, jobs.piece_model(), n=1).select("doc_id", "ids", "score")
+    """The best segmentation of each text into vocabulary pieces, and where the next best differ."""
+    return segmentation.encode_documents(docs, jobs.piece_model()).select("doc_id", "ids", "score", "others")
 
 
 STAGES = [

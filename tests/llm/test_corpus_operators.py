@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from diamondlake.llm import (curriculum, host_quality, language, licences, page_text, segmentation, sentence_spans,
                              simhash, url_rules, vector_search)
 from diamondlake.llm.components import connected_components
@@ -175,6 +176,11 @@ def test_segmentations_come_in_order_and_decode(docs):
     assert texts == {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
 
 
+def test_sequences_come_with_the_next_best_segmentations(spark, docs):
+    found = {x.doc_id: x for x in corpus_pipeline.piece_sequences(spark, docs.where("doc_id < 5"), "").collect()}
+    assert len(found) == 5 and all(len(x.others) == 2 and x.others[0].score <= x.score for x in found.values())
+
+
 def test_repeated_blocks_of_a_host_go_and_articles_stay(spark):
     menu = "<ul><li>Home<li>About</ul><div>All of this is said on every page of the site</div>"
     pages = [(i, f"http://h.com/{i}", f"{menu}<div>Page {i} says something that number {i} alone says &amp; means</div>")
