@@ -3,7 +3,8 @@
 A host written from its last label to its first (``com.example.www.``) is the
 prefix of all its subdomains, so a rule's host is an interval of such keys. URLs
 and interval ends are sorted together, and every URL takes over the stack of
-rules that are open where it stands.
+hosts that are open where it stands. The starts of its path, as long as the paths of
+these hosts' rules, are then joined to the rules.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _open_rules(rules: DataFrame) -> DataFrame:
-    """The stack of rules from each end of a host's interval on: ``key``, ``stack``."""
-    own = (rules.where("host != ''").withColumn("key", _key(F.col("host")))
-           .groupBy("key").agg(F.collect_set(F.struct(
-               F.length("host").alias("host_length"), F.length("path").alias("path_length"),
-               F.concat("host", "path").alias("rule"), "verdict", "path")).alias("own")))
+def _open_hosts(rules: DataFrame) -> DataFrame:
+    """The stack of hosts with rules from each end of a host's interval on: ``key``, ``stack``.
+
+    Each host comes with the lengths that its rules' paths have.
+    """
+    own = (rules.where("host != ''").groupBy("host").agg(F.array_sort(F.collect_set(F.length("path"))).alias("lengths"))
+           .select(_key(F.col("host")).alias("key"), F.array(F.struct("host", "lengths")).alias("own")))
     above = own.select(F.col("key").alias("inner"), F.explode(F.expr(
         "transform(sequence(1, size(split(key, '[.]')) - 1), "
         "i -> concat(array_join(slice(split(key, '[.]'), 1, i), '.'), '.'))")).alias("key"))
@@ -68,21 +70,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     URLs are dealt at random over as many sorted partitions as the session
     shuffles to, so that no host fills one; each partition gets the ends of all intervals.
-    The rules of one host and those above it are held together, so a single
-    host should have thousands of rules at most.
+    A host can have any number of rules: only the different lengths of their paths are held together.
     """
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
+    urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                         url_path(F.col(url_col)).alias("path"))
     urls = urls.withColumn("part", F.expr(f"pmod(xxhash64(id, host, path), {parts})")).withColumn("key", _key(F.col("host")))
-    ends = _open_rules(rules).withColumn("part", F.expr(f"explode(sequence(0L, {parts - 1}L))"))
+    ends = _open_hosts(rules).withColumn("part", F.expr(f"explode(sequence(0L, {parts - 1}L))"))
     swept = (ends.withColumn("is_url", F.lit(False))
              .unionByName(urls.withColumn("is_url", F.lit(True)), allowMissingColumns=True))
     order = Window.partitionBy("part").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = F.filter(F.last("stack", ignorenulls=True).over(order), lambda r: F.col("path").startswith(r["path"]))
-    best = F.array_max(F.transform(fitting, lambda r: F.struct(
-        (r["host_length"] + r["path_length"]).alias("length"), r["host_length"].alias("host_length"),
-        r["rule"].alias("rule"), r["verdict"].alias("verdict"))))
-    return (swept.withColumn("best", best).where("is_url")
+    starts = F.flatten(F.transform("above", lambda h: F.transform(
+        F.filter(h["lengths"], lambda n: n <= F.length("path")),
+        lambda n: F.struct(h["host"].alias("rule_host"), F.left(F.col("path"), n).alias("rule_path")))))
+    tried = (swept.withColumn("above", F.last("stack", ignorenulls=True).over(order)).where("is_url")
+             .select("row", "id", "host", "path", F.explode_outer(starts).alias("start"))
+             .select("row", "id", "host", "path", "start.*"))
+    known = (rules.where("host != ''").groupBy(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"))
+             .agg(F.max("verdict").alias("verdict")))
+    fits = F.when(F.col("verdict").isNotNull(), F.struct(
+        F.length(F.concat("rule_host", "rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
+        F.concat("rule_host", "rule_path").alias("rule"), "verdict"))
+    return (tried.join(known, ["rule_host", "rule_path"], "left").groupBy("row", "id", "host", "path").agg(F.max(fits).alias("best"))
             .select(F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

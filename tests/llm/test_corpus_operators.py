@@ -110,6 +110,16 @@ def test_longest_rule_wins(spark):
     assert [x.rule for x in sorted(found)] == list(urls.values())
 
 
+def test_a_host_can_have_many_rules(spark):
+    rules = spark.range(50_000).selectExpr("if(id % 2 = 0, 'allow', 'block') AS verdict", "'a.com' AS host", "concat('/', id, '/') AS path")
+    rules = rules.union(url_rules.rule_table(spark, [("block", "www.a.com", "/")]))
+    pages = spark.range(20_000).selectExpr("id AS page_id", "concat('http://www.a.com/', id * 3, '/x') AS url")
+    found = {x.page_id: (x.rule, x.verdict) for x in url_rules.judge_urls(pages, rules).collect()}
+    # Shorter rules of a.com lose to the one of the longer host.
+    assert found == {i: (f"a.com/{3 * i}/", "block" if i % 2 else "allow") if 1000 <= 3 * i < 50_000 else ("www.a.com/", "block")
+                     for i in range(20_000)}
+
+
 def test_search_equals_all_products_with_ties(spark):
     r = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in r.integers(-3, 4, 4)]) for i in range(300)] + [(i, [1.0] * 4) for i in range(300, 900)]
