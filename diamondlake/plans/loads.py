@@ -39,6 +39,11 @@ def _keep(stored: DataFrame, output: list[str]) -> list[str]:
     return [c for c in stored.columns if c not in output]
 
 
+def _read(saver: Saver, w: Warehouse, feed: str, keys: DataFrame) -> DataFrame:
+    """Landings of the given keys, each payload parsed once and stored for all who draw on it."""
+    return stage(saver.spark, feeds.read_landings(w.table(feed).join(keys, "key", "left_semi"), feed), f"load-{feed}")
+
+
 def _box_scores(saver: Saver, w: Warehouse, games_state: DataFrame, landings: DataFrame) -> None:
     bat = stage(saver.spark, feeds.ingest_batting(landings, games_state), "load-batting")
     pit = stage(saver.spark, feeds.ingest_pitching(landings, games_state), "load-pitching")
@@ -63,7 +68,7 @@ def load_date_range(spark: SparkSession, root: str, start: str = "2024-04-01", e
     games_state = stage(spark, M.upsert_games(w.games, sched, _keep(w.games, M.GAME_OUTPUT)), "load-games")
     saver.save("games", games_state, sched)
     todo = G.completed_games(games_state, start, end).select(F.col("game_pk").alias("key"))
-    _box_scores(saver, w, games_state, w.boxscore_feed.join(todo, "key", "left_semi"))
+    _box_scores(saver, w, games_state, _read(saver, w, "boxscore_feed", todo))
     return saver.summary({"games_loaded": todo})
 
 
@@ -88,14 +93,13 @@ def load_seasons(spark: SparkSession, root: str, seasons: Sequence[int] | None =
     work = stage(spark, G.season_worklist(games_state.filter(wanted), w.box_scores_batting,
                                           resume_from=resume_from), "load-worklist")
     keys = work.select(F.col("game_pk").alias("key"))
-    box = w.boxscore_feed.join(keys, "key", "left_semi")
-    plays = w.play_feed.join(keys, "key", "left_semi")
+    box, plays = _read(saver, w, "boxscore_feed", keys), _read(saver, w, "play_feed", keys)
     saver.append("players", M.new_players(w.players, feeds.players_from_boxscores(box, games_state)),
                  w.players)
     _box_scores(saver, w, games_state, box)
     parsed_plays = stage(spark, feeds.known_plays(plays, games_state), "load-plays")
     saver.append("play_by_play", M.new_plays(w.play_by_play, parsed_plays, games_state), w.play_by_play)
-    errors = feeds.payload_quarantine({"boxscore_feed": box, "play_feed": plays})
+    errors = feeds.unread_landings(box).unionByName(feeds.unread_landings(plays, "allPlays"))
     return saver.summary({"games_loaded": work, "landing_errors": errors})
 
 
@@ -110,13 +114,12 @@ def backfill_games(spark: SparkSession, root: str, with_plays: bool = True,
     box_ids = stage(spark, listed.filter(F.col("list") == "boxscore").select("game_id")
                     .unionByName(missing).distinct(), "backfill-box-ids")
     with_pk = lambda ids: ids.join(w.games.select("game_id", F.col("game_pk").alias("key")), "game_id")
-    box = w.boxscore_feed.join(with_pk(box_ids).select("key"), "key", "left_semi")
-    _box_scores(saver, w, w.games, box)
+    _box_scores(saver, w, w.games, _read(saver, w, "boxscore_feed", with_pk(box_ids).select("key")))
     extra = {"box_score_games": box_ids}
     if with_plays:
         play_ids = stage(spark, listed.filter(F.col("list") == "playbyplay").select("game_id").distinct(),
                          "backfill-play-ids")
-        plays = w.play_feed.join(with_pk(play_ids).select("key"), "key", "left_semi")
+        plays = _read(saver, w, "play_feed", with_pk(play_ids).select("key"))
         parsed = stage(spark, feeds.known_plays(plays, w.games), "backfill-plays")
         saver.append("play_by_play", M.new_plays(w.play_by_play, parsed, w.games), w.play_by_play)
         extra["play_games"] = play_ids

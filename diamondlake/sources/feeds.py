@@ -15,7 +15,9 @@ Each payload is parsed exactly once. Conditions on parsed fields are folded
 into the arrays that are exploded rather than written as filters: the
 optimizer pushes a filter below the projection that parses the payload and
 would parse it again to evaluate the condition. A payload that is not valid
-JSON contributes nothing, even where Spark could read a prefix of it.
+JSON contributes nothing, even where Spark could read a prefix of it. Jobs that
+take several kinds of rows from the same landings parse them once with
+:func:`read_landings`, store the result and hand it to the parsers below.
 """
 
 from __future__ import annotations
@@ -57,6 +59,12 @@ PERSON_SCHEMA = ("people array<struct<id string, fullName string, firstName stri
                  "primaryPosition struct<abbreviation string>, batSide struct<code string>, "
                  "pitchHand struct<code string>>>")
 
+PAYLOAD_SCHEMAS = {"team_feed": TEAM_SCHEMA, "schedule_feed": SCHEDULE_SCHEMA, "boxscore_feed": BOXSCORE_SCHEMA,
+                   "play_feed": PLAY_SCHEMA, "person_feed": PERSON_SCHEMA}
+
+# Value read after each payload; it only comes back if the payload is whole.
+_END = "end of landing"
+
 # Batting and pitching fields of a box-score entry and the stored columns they fill.
 BATTER_FIELDS = (("ab", "at_bats"), ("r", "runs"), ("h", "hits"), ("doubles", "doubles"),
                  ("triples", "triples"), ("hr", "home_runs"), ("rbi", "rbi"), ("bb", "walks"),
@@ -68,30 +76,58 @@ PITCHER_FIELDS = (("h", "hits_allowed"), ("r", "runs_allowed"), ("er", "earned_r
 STARTER_ORDERS = tuple(str(100 * slot) for slot in range(1, 10))
 
 
-def is_json(payload: Column) -> Column:
-    """Whether a payload is exactly one JSON value, of any size.
+def _elements(payload: Column, element: str, last: str) -> Column:
+    """The payload and a known last value, read together as an array of ``element``.
 
-    The payload is read as the only element of an array, which text after the
-    value, a second value or an empty payload breaks. Single quotes and NaN aren't JSON.
+    Spark's reader accepts more than one JSON value and ignores what follows the
+    first. Here the known value comes back as the second and last element only if the
+    payload is exactly one JSON value: a bracket too many ends the array early, a
+    second value makes it longer. Single quotes and NaN aren't JSON.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)
-    return F.coalesce(F.size(elements) == 1, F.lit(False))
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(f",{last}]")), f"array<{element}>", strict)
+
+
+def _complete(elements: Column, last: Column) -> Column:
+    """Whether the array read by :func:`_elements` has the payload and the known last value."""
+    return F.coalesce((F.size(elements) == 2) & (last == _END), F.lit(False))
+
+
+def _usable(payload: Column, schema: str) -> Column:
+    """The parsed payload in an array of one [payload, end]; empty if it isn't JSON of the schema's kind."""
+    if schema.startswith("array<"):
+        read = _elements(payload, schema, f'[{{"game_id":"{_END}"}}]')
+        return F.filter(F.array(read), lambda a: _complete(a, F.try_element_at(a, F.lit(2))[0]["game_id"]))
+    read = _elements(payload, f"struct<{schema}, landing_end string>", f'{{"landing_end":"{_END}"}}')
+    return F.filter(F.array(read), lambda a: _complete(a, F.try_element_at(a, F.lit(2))["landing_end"]))
+
+
+def read_landings(feed: DataFrame, name: str) -> DataFrame:
+    """Landings of the named feed with their payload parsed as ``j``, NULL where it can't be used.
+
+    Every parser of this module takes these rows in place of the raw feed, so that a
+    job which needs several of them parses each payload once.
+    """
+    parsed = F.try_element_at(_usable(F.col("payload"), PAYLOAD_SCHEMAS[name]), F.lit(1))[0]
+    return feed.withColumn("j", parsed).drop("payload")
+
+
+def unread_landings(landings: DataFrame, field: str | None = None) -> DataFrame:
+    """Landings from :func:`read_landings` without a usable payload (or without ``field`` in it), replays once."""
+    missing = F.col("j").isNull() if field is None else F.col(f"j.{field}").isNull()
+    return landings.filter(missing).select("key", "sequence").dropDuplicates(["sequence"])
 
 
 def _parsed(feed: DataFrame, schema: str) -> DataFrame:
     """Landings whose payload is valid JSON, with the payload parsed once as ``j``.
 
-    Spark's parser accepts more than JSON and keeps the fields it read before a
-    syntax error, so validity is tested apart. Valid JSON of an
-    unexpected shape yields no fields; a schedule must be an array. The rows
-    are kept or dropped by exploding a zero- or one-element array rather than by
+    Valid JSON of an unexpected shape yields no fields; a schedule must be an array.
+    The rows are kept or dropped by exploding a zero- or one-element array rather than by
     a filter, which the optimizer would push below the parse and repeat it.
     """
-    valid = is_json(F.col("payload"))
-    if schema.startswith("array<"):
-        valid = valid & F.col("payload").rlike(r"^\s*\[")
-    return feed.withColumn("j", F.explode(F.when(valid, F.array(F.from_json("payload", schema)))))
+    if "j" in feed.columns:
+        return feed.filter(F.col("j").isNotNull())
+    return feed.withColumn("j", F.explode(_usable(F.col("payload"), schema))).withColumn("j", F.col("j")[0])
 
 
 def _known(df: DataFrame, games: DataFrame, key: str = "key") -> DataFrame:
@@ -497,14 +533,27 @@ def ingest_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
 
 # ---- validation --------------------------------------------------------------------------
 
-def _shape_ok(feed_name: str, payload: Column) -> Column:
+# The list that a payload of a feed must hold; a box score need only be an object.
+_REQUIRED = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}
+
+
+def _fault(feed_name: str, payload: Column) -> Column:
+    """NULL for a usable payload, else ``bad_shape`` or ``not_json``.
+
+    Usable payloads are parsed once; only the others are read again to tell the two apart.
+    """
     if feed_name == "schedule_feed":
-        return payload.rlike(r"^\s*\[")
-    is_object = payload.rlike(r"^\s*\{")
-    if feed_name == "boxscore_feed":
-        return is_object
-    field = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}[feed_name]
-    return is_object & F.from_json(payload, f"{field} array<string>")[field].isNotNull()
+        shaped = F.exists(F.array(_elements(payload, "array<string>", f'["{_END}"]')),
+                          lambda a: _complete(a, F.try_element_at(a, F.lit(2))[0]) & a[0].isNotNull())
+    else:
+        field = _REQUIRED.get(feed_name)
+        read = _elements(payload, f"struct<{f'{field} array<string>, ' if field else ''}landing_end string>",
+                         f'{{"landing_end":"{_END}"}}')
+        shaped = F.exists(F.array(read), lambda a: _complete(a, F.try_element_at(a, F.lit(2))["landing_end"])
+                          & (a[0][field] if field else a[0]).isNotNull())
+    json = F.exists(F.array(_elements(payload, "string", f'"{_END}"')),
+                    lambda a: _complete(a, F.try_element_at(a, F.lit(2))))
+    return F.when(~shaped, F.when(json, "bad_shape").otherwise("not_json"))
 
 
 def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -513,8 +562,7 @@ def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
     for name, feed in feeds.items():
         key = F.col("season").cast("long") if name == "team_feed" else F.col("key")
         checked = feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), "payload")
-        payload = F.col("payload")
-        reason = F.when(~is_json(payload), "not_json").when(~_shape_ok(name, payload), "bad_shape")
+        reason = _fault(name, F.col("payload"))
         # The reason is exploded rather than filtered on, so the payload is
         # parsed once: a filter would be pushed below the parse and repeat it.
         rows = checked.select("feed", "sequence", "key",

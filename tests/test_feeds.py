@@ -169,3 +169,45 @@ def test_payload_quarantine_shapes(spark):
     assert got == [("boxscore_feed", 9, 1, "bad_shape"), ("person_feed", 7, 1, "not_json"),
                    ("play_feed", 5, 1, "bad_shape"), ("schedule_feed", 2, 1, "bad_shape"),
                    ("schedule_feed", 3, 1, "not_json"), ("team_feed", 10, 2024, "bad_shape")]
+
+
+def test_text_after_the_json_value_voids_a_landing(spark):
+    # Made-up landings: whole payloads followed by a closing bracket too many, more text or a second value.
+    games = _games(spark, [(7, 700, 2025)])
+    teams = json.dumps({"teams": [{"id": 1, "name": "One"}]})
+    people = json.dumps({"people": [{"id": 5, "fullName": "Eve Park"}]})
+    schedule = json.dumps([{"game_id": 10, "game_date": "2024-08-01", "home_id": 1, "away_id": 2}])
+    cases = {
+        "team_feed": (teams, lambda f: feeds.ingest_teams(f)),
+        "schedule_feed": (schedule, lambda f: feeds.ingest_schedule(f)),
+        "boxscore_feed": (json.dumps(BOX), lambda f: feeds.ingest_batting(f, games)),
+        "play_feed": (json.dumps(PLAY), lambda f: feeds.ingest_plays(f, games)),
+        "person_feed": (people, lambda f: feeds.ingest_people(f)),
+    }
+    for name, (payload, ingest) in cases.items():
+        key = "season" if name == "team_feed" else "key"
+        broken = [payload + tail for tail in ("]", "}", "] x", " x", "," + payload, payload, "],[" + payload)]
+        feed = _feed(spark, [(700, i, p) for i, p in enumerate(["[]]", "{}]", "", None, *broken])], key)
+        assert ingest(feed).count() == 0, name
+        reasons = [r.reason for r in feeds.payload_quarantine({name: feed}).collect()]
+        assert reasons == ["not_json"] * feed.count(), name
+        whole = _feed(spark, [(700, 1, f" {payload}\n")], key)
+        assert ingest(whole).count() > 0 and feeds.payload_quarantine({name: whole}).count() == 0, name
+
+
+def test_each_payload_is_parsed_once(spark):
+    games = _games(spark, [(7, 700, 2025)])
+    box, plays = _feed(spark, [(700, 1, json.dumps(BOX))]), _feed(spark, [(700, 1, json.dumps(PLAY))])
+    for df in (feeds.ingest_batting(box, games), feeds.players_from_boxscores(box, games),
+               feeds.starting_lineups(box), feeds.play_base_runners(plays)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1, plan
+
+
+def test_landings_read_once_give_the_same_rows(spark):
+    games = _games(spark, [(7, 700, 2025)])
+    feed = _feed(spark, [(700, 1, json.dumps(BOX)), (700, 2, json.dumps(BOX) + "]"), (700, 2, "["), (700, 3, "{}")])
+    read = feeds.read_landings(feed, "boxscore_feed")
+    for ingest in (feeds.ingest_batting, feeds.ingest_pitching, feeds.players_from_boxscores):
+        assert sorted(ingest(read, games).collect()) == sorted(ingest(feed, games).collect())
+    assert [r.sequence for r in feeds.unread_landings(read).collect()] == [2]
