@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import maintenance as M
+from diamondlake.operators import reloads
 from diamondlake.operators.quality import order_state_counts as state_counts
 from diamondlake.plans import ingest as parsers
 from diamondlake.plans import spray as spray_sql
@@ -267,6 +268,37 @@ def dedupe_stored_plays(spark: SparkSession, root: str) -> DataFrame:
                       "coord_x", "coord_y", "season")
 
 
+REPAIR_RELOADED_GAMES_SQL = """
+WITH sets AS (SELECT game_id, list_sort(list(DISTINCT (season, player_id))) AS pairs FROM box_scores_batting GROUP BY 1),
+orphans AS (SELECT * FROM sets WHERE game_id NOT IN (SELECT game_id FROM games)),
+stored AS (SELECT pairs, CASE WHEN count(*) = 1 THEN min(game_id) END AS current_game_id
+           FROM sets WHERE game_id IN (SELECT game_id FROM games) GROUP BY pairs)
+SELECT o.game_id AS old_game_id, s.current_game_id,
+       (SELECT count(*) FROM box_scores_batting b WHERE b.game_id = o.game_id) AS batting_lines,
+       (SELECT count(*) FROM box_scores_pitching p WHERE p.game_id = o.game_id) AS pitching_lines,
+       (SELECT count(*) FROM play_by_play y WHERE y.game_id = o.game_id) AS plays
+FROM orphans o LEFT JOIN stored s USING (pairs)
+"""
+
+
+def repair_reloaded_games(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Move or remove rows that reloaded games left under an old id, and list those ids.
+
+    The repaired tables go to ``target``, by default a fresh folder; give ``root`` to repair in place. Batting lines,
+    by which the games are found, are saved last, so a run that was cut off can be repeated.
+    """
+    w, saver = Warehouse(spark, root), Saver(spark, root, target)
+    batting, pitching, plays = w.box_scores_batting, w.box_scores_pitching, w.play_by_play
+    found = stage(spark, reloads.reloaded_games(batting, w.games), "reloaded-games")
+    report = stage(spark, reloads.report_reloads(found, batting, pitching, plays), "reloaded-games-report")
+    old = found.filter(F.col("current_game_id").isNotNull()).select(F.col("old_game_id").alias("game_id"))
+    for name, rows, repair in (("box_scores_pitching", pitching, reloads.move_reloaded),
+                               ("play_by_play", plays, reloads.move_reloaded),
+                               ("box_scores_batting", batting, reloads.without_reloaded)):
+        saver.save(name, repair(rows, found), rows.join(old, "game_id", "left_semi"))
+    return report
+
+
 def _order_view(df: DataFrame) -> DataFrame:
     return df.select("game_id", "player_id", "batting_order")
 
