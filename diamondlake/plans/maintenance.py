@@ -383,16 +383,17 @@ def apply_upsert_box_scores(spark: SparkSession, root: str, landings_root: str |
     are counted in the summary.
     """
     w, lw, saver = _open(spark, root, landings_root)
-    _quarantine(saver, lw, "boxscore_feed")
+    landings = stage(spark, feeds.read_landings(lw.boxscore_feed, "boxscore_feed"), "box-score-landings")
+    saver.side_table(LANDING_QUARANTINE, feeds.payload_quarantine({"boxscore_feed": landings}), ["feed", "sequence"])
     season_of = w.games.select("game_id", "season")
-    bat = stage(spark, feeds.ingest_batting(lw.boxscore_feed, w.games), "batting-landings")
-    pit = stage(spark, feeds.ingest_pitching(lw.boxscore_feed, w.games), "pitching-landings")
+    bat = stage(spark, feeds.ingest_batting(landings, w.games), "batting-landings")
+    pit = stage(spark, feeds.ingest_pitching(landings, w.games), "pitching-landings")
     bs, ps = w.box_scores_batting, w.box_scores_pitching
     saver.save("box_scores_batting", M.upsert_batting_lines(bs, bat, w.games, _kept(bs, M.BATTING_OUTPUT)),
                bat.join(season_of, "game_id"))
     saver.save("box_scores_pitching", M.upsert_pitching_lines(ps, pit, w.games, _kept(ps, M.PITCHING_OUTPUT)),
                pit.join(season_of, "game_id"))
-    return saver.summary({"unknown_game_landings": feeds.unknown_game_landings(lw.boxscore_feed, w.games)})
+    return saver.summary({"unknown_game_landings": feeds.unknown_game_landings(landings, w.games)})
 
 
 def apply_conform_batting_rows(spark: SparkSession, root: str, landings_root: str | None = None) -> DataFrame:

@@ -76,6 +76,10 @@ PITCHER_FIELDS = (("h", "hits_allowed"), ("r", "runs_allowed"), ("er", "earned_r
 STARTER_ORDERS = tuple(str(100 * slot) for slot in range(1, 10))
 
 
+# The list that a payload of a feed must hold; a box score need only be an object.
+_REQUIRED = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}
+
+
 def _elements(payload: Column, element: str, last: str) -> Column:
     """The payload and a known last value, read together as an array of ``element``.
 
@@ -97,25 +101,23 @@ def _usable(payload: Column, schema: str) -> Column:
     """The parsed payload in an array of one [payload, end]; empty if it isn't JSON of the schema's kind."""
     if schema.startswith("array<"):
         read = _elements(payload, schema, f'[{{"game_id":"{_END}"}}]')
-        return F.filter(F.array(read), lambda a: _complete(a, F.try_element_at(a, F.lit(2))[0]["game_id"]))
+        return F.filter(F.array(read), lambda a: a[0].isNotNull() & _complete(a, F.try_element_at(a, F.lit(2))[0]["game_id"]))
     read = _elements(payload, f"struct<{schema}, landing_end string>", f'{{"landing_end":"{_END}"}}')
-    return F.filter(F.array(read), lambda a: _complete(a, F.try_element_at(a, F.lit(2))["landing_end"]))
+    return F.filter(F.array(read), lambda a: a[0].isNotNull() & _complete(a, F.try_element_at(a, F.lit(2))["landing_end"]))
 
 
 def read_landings(feed: DataFrame, name: str) -> DataFrame:
     """Landings of the named feed with their payload parsed as ``j``, NULL where it can't be used.
 
     Every parser of this module takes these rows in place of the raw feed, so that a
-    job which needs several of them parses each payload once.
+    job which needs several of them parses each payload once. Only landings that belong in
+    quarantine keep their ``payload``, as :func:`payload_quarantine` reads it again.
     """
     parsed = F.try_element_at(_usable(F.col("payload"), PAYLOAD_SCHEMAS[name]), F.lit(1))[0]
-    return feed.withColumn("j", parsed).drop("payload")
-
-
-def unread_landings(landings: DataFrame, field: str | None = None) -> DataFrame:
-    """Landings from :func:`read_landings` without a usable payload (or without ``field`` in it), replays once."""
-    missing = F.col("j").isNull() if field is None else F.col(f"j.{field}").isNull()
-    return landings.filter(missing).select("key", "sequence").dropDuplicates(["sequence"])
+    # Exploding an array of one keeps the parse from being repeated for each column taken from it.
+    read = feed.withColumn("j", F.explode(F.array(parsed)))
+    missing = F.col(f"j.{_REQUIRED[name]}" if name in _REQUIRED else "j").isNull()
+    return read.withColumn("unread", missing).withColumn("payload", F.when(missing, F.col("payload")))
 
 
 def _parsed(feed: DataFrame, schema: str) -> DataFrame:
@@ -533,10 +535,6 @@ def ingest_plays(play_feed: DataFrame, games: DataFrame) -> DataFrame:
 
 # ---- validation --------------------------------------------------------------------------
 
-# The list that a payload of a feed must hold; a box score need only be an object.
-_REQUIRED = {"play_feed": "allPlays", "person_feed": "people", "team_feed": "teams"}
-
-
 def _fault(feed_name: str, payload: Column) -> Column:
     """NULL for a usable payload, else ``bad_shape`` or ``not_json``.
 
@@ -556,10 +554,20 @@ def _fault(feed_name: str, payload: Column) -> Column:
     return F.when(~shaped, F.when(json, "bad_shape").otherwise("not_json"))
 
 
+def fault_of_unread(feed_name: str) -> Column:
+    """Why a landing from :func:`read_landings` was not read; NULL for usable ones."""
+    return F.when(F.col("unread"), _fault(feed_name, F.col("payload")))
+
+
 def payload_quarantine(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Landings that are not JSON or have the wrong top-level shape, per feed and sequence."""
+    """Landings that are not JSON or have the wrong top-level shape, per feed and sequence.
+
+    The feeds may be raw or come from :func:`read_landings`, which spares usable payloads a second parse.
+    """
     out = None
     for name, feed in feeds.items():
+        if "unread" in feed.columns:
+            feed = feed.filter("unread")
         key = F.col("season").cast("long") if name == "team_feed" else F.col("key")
         checked = feed.select(F.lit(name).alias("feed"), "sequence", key.alias("key"), "payload")
         reason = _fault(name, F.col("payload"))

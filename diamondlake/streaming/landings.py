@@ -18,9 +18,10 @@ what they change in the stored table, each batch once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,30 +35,38 @@ Parser = Callable[[DataFrame], DataFrame]
 
 def _batch_writer(root: str, feed_name: str, parse: Parser):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        q = feeds.payload_quarantine({feed_name: batch})
+        # Both writes draw on the parsed batch, so it is kept until they are done.
+        read = feeds.read_landings(batch, feed_name).persist()
+        q = feeds.payload_quarantine({feed_name: read})
         q.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-        parse(batch).write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+        parse(read).write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
+        read.unpersist()
     return write_batch
 
 
-def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, parse: Parser,
-                       state_root: str, files_per_batch: int | None = None,
-                       continuous: bool = False):
-    """Start (or resume) the stream of one landing folder into ``state_root``.
+def landing_stream(spark: SparkSession, feed_path: str, feed_name: str,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """The stream of a folder that receives landing files (subfolders included).
+
+    A single landed Parquet file is read as a one-file stream.
+    """
+    reader = spark.readStream.schema(table_schema(feed_name))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if feed_path.endswith(".parquet"):
+        return reader.option("basePath", feed_path.rsplit("/", 1)[0]).parquet(feed_path + "*")
+    return reader.option("recursiveFileLookup", "true").parquet(feed_path)
 
-    ``feed_path`` is a folder receiving landing files (subfolders included),
-    or a single landed Parquet file, which is then read as a one-file stream.
+
+def run_stream(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], state_root: str,
+               continuous: bool = False):
+    """Start (or resume) a stream whose batches ``write_batch`` saves, with its progress in ``state_root``.
 
     With ``continuous`` false the stream processes what has landed and stops
     (an available-now trigger); otherwise it keeps running and the caller
     owns the returned query.
     """
-    reader = spark.readStream.schema(table_schema(feed_name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.option("recursiveFileLookup", "true").parquet(feed_path) if not feed_path.endswith(".parquet") else (
-        reader.option("basePath", feed_path.rsplit("/", 1)[0]).parquet(feed_path + "*"))
-    writer = (stream.writeStream.foreachBatch(_batch_writer(state_root, feed_name, parse))
+    writer = (stream.writeStream.foreachBatch(write_batch).outputMode("append")
               .option("checkpointLocation", f"{state_root}/_checkpoint"))
     if continuous:
         return writer.start()
@@ -66,7 +75,15 @@ def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, pars
     return query
 
 
-def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def run_landing_stream(spark: SparkSession, feed_path: str, feed_name: str, parse: Parser,
+                       state_root: str, files_per_batch: int | None = None,
+                       continuous: bool = False):
+    """Start (or resume) the stream of one landing folder into ``state_root``."""
+    return run_stream(landing_stream(spark, feed_path, feed_name, files_per_batch),
+                      _batch_writer(state_root, feed_name, parse), state_root, continuous)
+
+
+def written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a folder (none before its first write)."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -78,35 +95,44 @@ def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def deltas(spark: SparkSession, state_root: str, schema: StructType) -> DataFrame:
     """All delta rows written so far (empty with the given schema before the first batch)."""
-    return _written(spark, f"{state_root}/deltas", schema).select(*schema.names)
+    return written(spark, f"{state_root}/deltas", schema).select(*schema.names)
 
 
 def quarantined(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(f"{state_root}/quarantine").drop("batch")
 
 
+def same_key(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    """Join condition on keys that may be NULL."""
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+
+
 def apply_new_deltas(spark: SparkSession, state_root: str, schema: StructType, keys: list[str],
                      order: list[str], save: Callable[[DataFrame], None]) -> None:
     """Hand ``save`` the rows that changed since the last call: per key the greatest ``order``.
 
-    ``applied/upto=<batch>`` holds the current row of every key and the batch
-    that brought it, so applied batches are not read again and a late, older
-    landing changes nothing. It is written after ``save``; a stop in between
-    only saves the same rows again.
+    Each call adds the keys and order it applied as ``applied/upto=<batch>``, so applied
+    batches are not read again and a late, older landing changes nothing. It does so
+    after ``save``; a stop in between only saves the same rows again.
     """
-    schema = StructType([*schema.fields, StructField("batch", LongType())])
-    current = _written(spark, f"{state_root}/applied", StructType([*schema.fields, StructField("upto", LongType())]))
-    upto = current.agg(F.max("upto")).first()[0]
-    upto = -1 if upto is None else upto
-    new = _written(spark, f"{state_root}/deltas", schema).filter(F.col("batch") > upto)
+    fields = [*keys, *order]
+    applied = written(spark, f"{state_root}/applied",
+                      StructType([*(schema[c] for c in fields), StructField("upto", LongType())]))
+    upto = applied.agg(F.max("upto")).first()[0]
+    new = written(spark, f"{state_root}/deltas", StructType([*schema.fields, StructField("batch", LongType())])).filter(
+        F.col("batch") > F.lit(-1 if upto is None else upto))
     newest = new.agg(F.max("batch")).first()[0]
     if newest is None:
         return
-    rows = current.filter(F.col("upto") == upto).drop("upto").unionByName(new)
-    latest = stage(spark, feeds.latest_by_key(rows, keys, order, [c for c in rows.columns if c not in keys]),
-                   "stream-state")
-    save(latest.filter(F.col("batch") > upto).drop("batch"))
-    latest.write.mode("overwrite").parquet(f"{state_root}/applied/upto={newest}")
+    latest = feeds.latest_by_key(new.drop("batch"), keys, order, [c for c in schema.names if c not in keys])
+    # A row without order marks a call that changed nothing.
+    past = applied.filter(F.col(order[0]).isNotNull()).groupBy(*keys).agg(F.max(F.struct(*order)).alias("past"))
+    changed = stage(spark, latest.join(past, same_key(latest, past, keys), "left").filter(
+        F.col("past").isNull() | (F.struct(*order) > F.col("past"))).select(*[latest[c] for c in schema.names]), "stream-changes")
+    save(changed)
+    marker = spark.createDataFrame([tuple(None for _ in fields)], StructType(
+        [StructField(c, schema[c].dataType) for c in fields]))
+    changed.select(*fields).unionByName(marker).write.mode("overwrite").parquet(f"{state_root}/applied/upto={newest}")
 
 
 # ---- the three feeds ---------------------------------------------------------------------

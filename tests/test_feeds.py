@@ -210,4 +210,4 @@ def test_landings_read_once_give_the_same_rows(spark):
     read = feeds.read_landings(feed, "boxscore_feed")
     for ingest in (feeds.ingest_batting, feeds.ingest_pitching, feeds.players_from_boxscores):
         assert sorted(ingest(read, games).collect()) == sorted(ingest(feed, games).collect())
-    assert [r.sequence for r in feeds.unread_landings(read).collect()] == [2]
+    assert [(r.sequence, r.reason) for r in feeds.payload_quarantine({"boxscore_feed": read}).collect()] == [(2, "not_json")]

@@ -81,3 +81,32 @@ def test_applied_streams_leave_the_batch_merge_in_the_warehouse(spark):
             assert table in written
         assert rows_of(Warehouse(spark, root).table(table).select(*cols)) == rows_of(want.select(*cols))
         assert table not in [r.item for r in apply(spark, root, f"{state}/{feed}").collect()]
+
+
+def test_play_stream_saves_what_the_batch_append_gives(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "odd"))
+    root, state = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("warehouse-", "stream-state-"))
+    for name in ("games", "play_by_play"):
+        wh.table(name).write.parquet(f"{root}/{name}.parquet")
+    # Even sequences first: games that land again bring newer plays in the second call.
+    for rest in (0, 1):
+        wh.play_feed.filter(F.col("sequence") % 2 == rest).coalesce(1).write.mode("append").parquet(f"{root}/play_feed.parquet")
+        assert "play_by_play" in [r.item for r in streams.apply_play_stream(spark, root, state).collect()]
+    want = M.append_plays(wh.play_by_play, feeds.known_plays(wh.play_feed, wh.games), wh.games)
+    assert rows_of(Warehouse(spark, root).play_by_play.select(*want.columns)) == rows_of(want)
+    assert [r.item for r in streams.apply_play_stream(spark, root, state).collect()] == ["quarantined"]
+
+
+def test_rate_stream_takes_back_earlier_landings_across_restarts(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "odd"))
+    want = rows_of(streams.stream_ninth_hitter_rates(spark, os.path.join(data_root(), "odd")))
+    root, state = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("warehouse-", "stream-state-"))
+    wh.games.write.parquet(f"{root}/games.parquet")
+    # Newest landings first, then older ones and replays of the newest.
+    middle = wh.boxscore_feed.agg(F.percentile("sequence", 0.5)).first()[0]
+    for part in (F.col("sequence") > middle, F.col("sequence") % 3 == 0, F.lit(True)):
+        wh.boxscore_feed.filter(part).coalesce(1).write.mode("append").parquet(f"{root}/boxscore_feed.parquet")
+        got = streams.stream_ninth_hitter_rates(spark, root, state)
+    assert rows_of(got) == want and want
+    q = L.quarantined(spark, state)
+    assert q.select("sequence").distinct().count() == feeds.payload_quarantine({"boxscore_feed": wh.boxscore_feed}).count()
