@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondlake.llm import curriculum, host_quality, page_text, segmentation, sentence_spans, simhash, url_rules
+from diamondlake.llm import curriculum, host_quality, packing, page_text, segmentation, sentence_spans, simhash, url_rules
 from diamondlake.llm import language as lang
 from diamondlake.llm import vector_search
 from diamondlake.llm.staging import in_small_batches
@@ -74,3 +74,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that earlier documents hold."""
     return sentence_spans.remove_repeated_runs(read_table(spark, root, "documents")).select("doc_id", "text")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut into pieces of full token sequences, with a checksum of each piece's ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, root, "documents"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
