@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from diamondlake.llm import curriculum, host_quality, packing, page_text, segmentation, sentence_spans, simhash, url_rules
 from diamondlake.llm import language as lang
-from diamondlake.llm import vector_search
+from diamondlake.llm import vector_codes, vector_search
 from diamondlake.llm.staging import in_small_batches
 from diamondlake.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(read_table(spark, root, "documents"), path)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """A code of eight codebook entries for every vector, its error and a checksum of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(codebooks)))
