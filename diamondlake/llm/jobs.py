@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from diamondlake.llm import curriculum, host_quality, packing, page_text, segmentation, sentence_spans, simhash, url_rules
 from diamondlake.llm import language as lang
-from diamondlake.llm import vector_codes, vector_search
+from diamondlake.llm import source_terms, vector_codes, vector_search
 from diamondlake.llm.staging import in_small_batches
 from diamondlake.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """A code of eight codebook entries for every vector, its error and a checksum of the codebooks."""
     codes, codebooks = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
     return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebooks_digest(codebooks)))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How every source of documents differs from the others of its language, and its most telling terms."""
+    return source_terms.compare_sources(read_table(spark, root, "documents"))
