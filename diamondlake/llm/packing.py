@@ -9,52 +9,88 @@ combinations want them; the rest is laid end to end and cut.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
+import string
+import unicodedata
+from array import array
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from diamondlake.llm.staging import in_small_batches, staged
 
 # Words that a Python process remembers, and the length from which a word is not worth remembering.
-_KNOWN_WORDS, _LONG_WORD = 400_000, 100
+_KNOWN_WORDS, _LONG_WORD = 800_000, 100
+_TEXTS_AT_ONCE = 64
+# Marks that may follow a word as one run; an apostrophe may also begin a short form.
+_MARKS = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
-    """Token ids of texts for a vocabulary that never joins words across white space."""
+    """Token ids of texts for vocabularies of lower-case words.
+
+    Such a vocabulary drops white space and splits words into runs of letters, single digits and runs of other
+    characters, so a word has the same ids wherever it stands. Words of letters, with or without marks behind
+    them, skip the tokenizer's own patterns, which take most of its time.
+    """
 
     def __init__(self, path: str, end_id: int | None):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.letters.normalizer = normalizers.Lowercase()
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
         self.end = b"" if end_id is None else self._bytes([end_id])
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.kind).tobytes()
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return dict(zip(words, (self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(
-            texts, add_special_tokens=False)), strict=True))
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a UTF-8 text as little-endian numbers; only the end id for a null one."""
-        words = (text or b"").split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > _KNOWN_WORDS:
-                self.known = {}
-                new = list(dict.fromkeys(words))
-            self.known |= self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, words)) + self.end
-        for w in new:
-            if len(w) > _LONG_WORD:
-                del self.known[w]
+        return array(self.kind.char, ids).tobytes()
+
+    def _ids(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        return [self._bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: Iterable[bytes]) -> None:
+        other, marked, stems = {}, [], {}
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            stem = text.rstrip(_MARKS)
+            if not (stem.isalpha() and unicodedata.is_normalized("NFC", stem)):
+                other[word] = text
+                continue
+            marks, bare = text[len(stem):], word
+            if marks:
+                bare = word[:-len(marks)]
+                marked.append((word, bare, marks))
+                if marks not in self.marks:
+                    self.marks[marks] = self._ids(self.tokenizer, [marks])[0]
+            if bare not in self.known:
+                stems[bare] = stem
+        self.known |= zip(other, self._ids(self.tokenizer, list(other.values())), strict=True)
+        self.known |= zip(stems, self._ids(self.letters, list(stems.values())), strict=True)
+        for word, bare, marks in marked:
+            self.known[word] = self.known[bare] + self.marks[marks]
+        if len(self.marks) > _KNOWN_WORDS:
+            self.marks = {}
+
+    def encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian numbers; only the end id for a null one."""
+        words = [(text or b"").split() for text in texts]
+        new = set(itertools.chain.from_iterable(words)).difference(self.known)
+        self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+        for word in new:
+            if len(word) > _LONG_WORD:
+                self.known.pop(word, None)
+        if len(self.known) > _KNOWN_WORDS:
+            # The words met first are the commonest.
+            self.known = dict(itertools.islice(self.known.items(), _KNOWN_WORDS // 2))
         return ids
 
 
@@ -66,7 +102,9 @@ def _encoder(path: str, end_id: int | None) -> WordEncoder:
 def token_ids(text: Column, path: str, end_id: int | None) -> Column:
     """Ids of a text as packed little-endian numbers of ``WordEncoder.kind``."""
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_encoder(path, end_id).encode)
+        encoder, rows = _encoder(path, end_id), texts.to_list()
+        return pd.Series([ids for i in range(0, len(rows), _TEXTS_AT_ONCE) for ids in encoder.encode(rows[i:i + _TEXTS_AT_ONCE])],
+                         dtype=object)
     return F.pandas_udf(encode, BinaryType())(text.cast("binary"))
 
 
