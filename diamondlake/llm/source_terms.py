@@ -25,7 +25,7 @@ from diamondlake.llm.staging import in_small_batches, staged
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 SCALE = 1_000_000_000
 # Different terms that a task counts before it hands them on; sources and terms of a cell of pairs.
-_COUNTED, _CELL_SOURCES, _CELL_TERMS = 300_000, 64, 4096
+_COUNTED, _CELL_SOURCES, _CELL_TERMS = 300_000, 64, 1024
 
 
 def terms(text: bytes | None) -> list[bytes]:
@@ -71,31 +71,45 @@ def skyband(rows: np.ndarray, k: int) -> np.ndarray:
     The last column must hold different values, so that no two rows dominate each other.
     """
     order = np.lexsort(rows.T[::-1])
-    kept = np.zeros((0, rows.shape[1]), dtype=rows.dtype)
+    ordered = np.ascontiguousarray(rows[order].T)[1:]  # what comes earlier is no larger in the first column
+    kept = ordered[:, :0]
     inside = np.zeros(len(rows), dtype=bool)
-    # Rows are dominated by earlier ones only. Those left out need no counting: what dominates them counts.
+
+    def dominators(by: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.logical_and.reduce([b[None] <= o[:, None] for b, o in zip(by, of, strict=True)])
+
+    # Rows left out need no counting: what dominates them dominates whatever they do.
     for start in range(0, len(rows), 256):
-        block = order[start:start + 256]
-        by_kept = (kept[None] <= rows[block][:, None]).all(axis=2).sum(axis=1)
-        block = block[by_kept < k]
-        among = (rows[block][None] <= rows[block][:, None]).all(axis=2).sum(axis=1) - 1
-        block = block[by_kept[by_kept < k] + among < k]
-        inside[block] = True
-        kept = np.concatenate([kept, rows[block]])
+        block = ordered[:, start:start + 256]
+        by_kept = dominators(kept, block).sum(axis=1)
+        near = np.flatnonzero(by_kept < k)
+        among = np.tril(dominators(block[:, near], block[:, near]), -1).sum(axis=1)
+        near = near[by_kept[near] + among < k]
+        inside[order[start + near]] = True
+        kept = np.concatenate([kept, block[:, near]], axis=1)
     return inside
 
 
 def _skybands(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     """The terms of a partition that fewer than ``k`` others of their language and source dominate."""
-    kept: dict[tuple[str, str], pd.DataFrame] = {}
+    held: list[pd.DataFrame] = []
+
+    def thin() -> None:
+        rows = pd.concat(held, ignore_index=True)
+        # Python orders strings by code points, as UTF-8 does.
+        points = np.stack([-rows["n"].to_numpy(), rows["lang_n"].to_numpy(), np.argsort(np.argsort(rows["term"].to_numpy()))], axis=1)
+        inside = np.zeros(len(rows), dtype=bool)
+        for group in rows.groupby(["lang", "source"], sort=False).indices.values():
+            inside[group] = skyband(points[group], k)
+        held[:] = [rows[inside]]
+
     for frame in frames:
-        for group, rows in frame.groupby(["lang", "source"], sort=False):
-            rows = pd.concat([kept[group], rows], ignore_index=True) if group in kept else rows.reset_index(drop=True)
-            # Places in UTF-8 order, which is the order of the encoded terms.
-            place = np.argsort(np.argsort(rows["term"].map(str.encode).to_numpy(), kind="stable"))
-            points = np.stack([-rows["n"].to_numpy(), rows["lang_n"].to_numpy(), place], axis=1)
-            kept[group] = rows[skyband(points, k)]
-    yield from kept.values()
+        held.append(frame)
+        if sum(map(len, held[1:])) > _COUNTED:
+            thin()
+    if held:
+        thin()
+    yield from held
 
 
 def _compare_sources(cell: pd.DataFrame) -> pd.DataFrame:
@@ -119,17 +133,17 @@ def _compare_sources(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"lang": [], "source": [], "item": [], "value": []})
 
 
-def _pairs(kept: DataFrame, groups: DataFrame, most_sources: int, most_terms: int) -> DataFrame:
+def _pairs(kept: DataFrame, groups: DataFrame, most_sources: int) -> DataFrame:
     """Summed differences of all pairs of sources of a language.
 
     Sources and terms are dealt over blocks; a cell holds the terms of one block for two blocks of sources.
     """
-    blocks, slices = math.ceil(most_sources / _CELL_SOURCES), math.ceil(most_terms / _CELL_TERMS)
+    blocks, slices = math.ceil(most_sources / _CELL_SOURCES), f"greatest(1, ceil(terms / {_CELL_TERMS}))"
     # The number of kept terms in each slice, which sources without any of them need too.
-    kept = kept.withColumn("slice", F.expr(f"cast(pmod(xxhash64(term, 7), {slices}) AS INT)"))
+    kept = kept.withColumn("slice", F.expr(f"cast(pmod(xxhash64(term, 7), {slices}) AS INT)")).drop("terms")
     sizes = kept.select("lang", "term", "slice").distinct().groupBy("lang", "slice").agg(F.count("*").alias("kept"))
     absent = groups.select("lang", "source", _share("0", "total", "terms").alias("p"), F.lit(None).cast("string").alias("term"),
-                           F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+                           F.expr(f"explode(sequence(0, cast({slices} - 1 AS INT))) AS slice"))
     rows = absent.join(sizes, ["lang", "slice"], "left").na.fill(0, ["kept"]).unionByName(
         kept.withColumn("kept", F.lit(0).cast("long"))).withColumn("side", F.expr(f"cast(pmod(xxhash64(source), {blocks}) AS INT)"))
     cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
@@ -166,8 +180,7 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, best: int = 10, text_co
     kept = counted.where("term != ''")
     languages = counted.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.expr("count(DISTINCT nullif(term, ''))").alias("terms"))
     groups = staged(counted.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(languages, "lang"), "source-groups")
-    most = groups.groupBy("lang").agg(F.count("*").alias("sources"), F.max("terms").alias("terms")).agg(
-        F.max("sources"), F.max("terms")).first()
+    most = groups.groupBy("lang").count().agg(F.max("count")).first()[0]
     shares = kept.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total", "terms")).withColumn(
         "q", _share("lang_n", "lang_total", "terms"))
 
@@ -176,7 +189,7 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, best: int = 10, text_co
     thinned = telling.mapInPandas(band, telling.schema).repartition("lang", "source").mapInPandas(band, telling.schema)
     by_term = thinned.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                              difference(F.col("p"), F.col("q")).alias("value"))
-    by_pair = _pairs(shares.select("lang", "source", "term", "p"), groups, most[0] or 1, most[1] or 1).select(
+    by_pair = _pairs(shares.select("lang", "source", "term", "p", "terms"), groups, most or 1).select(
         "lang", "source", F.lit("pair").alias("part"), "item", "value")
     return by_pair.unionByName(by_term).withColumn("rank", F.expr(
         "row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)")).where(
