@@ -15,6 +15,7 @@ these are searched.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from functools import lru_cache
 from itertools import chain
@@ -29,6 +30,7 @@ from diamondlake.llm.staging import in_small_batches
 
 _REMEMBERED = 300_000  # words, some 270 bytes each
 _LONG_PART = 48
+_EARLY = 3000  # about as many merges make pieces that are rarely left in a text
 _CELLS = 1 << 15
 _TEXTS_AT_ONCE = 200
 _FACTOR = 0x9E3779B97F4A7C15  # any odd number
@@ -57,6 +59,7 @@ class Pieces:
                 text = piece.replace("▁", " ")
                 self.scores[text] = (model.get_score(i), i)
                 self.written.append(text.encode())
+        self._weigh()
         self.longest = max(map(len, self.scores), default=1)
         self._index()
         # A character without a piece is written in bytes and scores below every letter.
@@ -68,6 +71,19 @@ class Pieces:
         self.known: dict[str, tuple[bytes, float, float]] = {}
         self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
+    def _weigh(self) -> None:
+        """Turn the places of a vocabulary that learned by merging pairs into logarithms of shares.
+
+        Such a vocabulary scores its pieces 0, -1, -2 and so on, in the order of merging. Added up, places would prefer
+        several early pieces to the one that they make. The share of a piece is taken to fall as one over its
+        place, but more slowly at the start, as the earliest pieces mostly went into later ones.
+        """
+        places = [1 - score for score, _ in self.scores.values()]
+        if not all(place >= 1 and place == int(place) for place in places):
+            return  # these are logarithms of shares already
+        whole = math.log(sum(1 / (place + _EARLY) for place in places)) if places else 0.0
+        self.scores = {piece: (-math.log(1 - score + _EARLY) - whole, i) for piece, (score, i) in self.scores.items()}
+
     def _index(self) -> None:
         """A hash table of the pieces, probed with the hashes of many strings at once."""
         hashes = {self._hash(piece): piece for piece in self.scores}
@@ -205,6 +221,12 @@ class Pieces:
         self._learn(new)
         return [self._combine(p, n) for p in parts]
 
+    def _options(self, part: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The known best segmentation of a word and the n - 1 next ones; the search may order equal ones differently."""
+        ids, score, _ = self.known[part]
+        best = tuple(np.frombuffer(ids, np.int32).tolist())
+        return [(score, best), *(option for option in self.segment(part, n) if option[1] != best)][:n]
+
     def _combine(self, parts: list[str], n: int) -> tuple[np.ndarray, float, list[dict]]:
         if not parts:
             return np.zeros(0, np.int32), 0.0, []
@@ -215,7 +237,7 @@ class Pieces:
         combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for i in np.argsort(np.array(losses), kind="stable")[:n - 1].tolist():
             if (found := self.searched.get(parts[i])) is None or len(found) < n:
-                found = self.searched[parts[i]] = self.segment(parts[i], n)
+                found = self.searched[parts[i]] = self._options(parts[i], n)
             combined = heapq.nsmallest(n, [(loss + found[0][0] - score, picks + ((i, r),) if r else picks)
                                            for loss, picks in combined for r, (score, _) in enumerate(found)])
         others = []
