@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import os
 import string
 import unicodedata
 from array import array
@@ -45,6 +46,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.letters.normalizer = normalizers.Lowercase()
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.letters.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
         self.end = b"" if end_id is None else self._bytes([end_id])
         self.known: dict[bytes, bytes] = {}
@@ -73,7 +75,11 @@ class WordEncoder:
             if bare not in self.known:
                 stems[bare] = stem
         self.known |= zip(other, self._ids(self.tokenizer, list(other.values())), strict=True)
-        self.known |= zip(stems, self._ids(self.letters, list(stems.values())), strict=True)
+        accented = {bare: stem for bare, stem in stems.items() if not stem.isascii()}
+        self.known |= zip(accented, self._ids(self.letters, list(accented.values())), strict=True)
+        for bare in stems.keys() - accented.keys():
+            # Plain letters stand for themselves in the vocabulary.
+            self.known[bare] = self._bytes([t.id for t in self.model.tokenize(stems[bare].lower())])
         for word, bare, marks in marked:
             self.known[word] = self.known[bare] + self.marks[marks]
         if len(self.marks) > _KNOWN_WORDS:
@@ -96,6 +102,8 @@ class WordEncoder:
 
 @functools.cache
 def _encoder(path: str, end_id: int | None) -> WordEncoder:
+    # Spark runs a task on every core already; the tokenizer's own threads would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path, end_id)
 
 
