@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondlake.llm import curriculum, host_quality, packing, page_text, segmentation, sentence_spans, simhash, url_rules
+from diamondlake.llm import curriculum, host_quality, licences, packing, page_text, segmentation, sentence_spans, simhash, url_rules
 from diamondlake.llm import language as lang
 from diamondlake.llm import source_terms, vector_codes, vector_search
 from diamondlake.llm.staging import in_small_batches
@@ -92,3 +92,8 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
 def source_differences(spark: SparkSession, root: str) -> DataFrame:
     """How every source of documents differs from the others of its language, and its most telling terms."""
     return source_terms.compare_sources(read_table(spark, root, "documents"))
+
+
+def file_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence of every file of the source trees, by its own notice or the nearest directory with a licence file."""
+    return licences.scan_licences(read_table(spark, root, "source_files"), id_col="file_id", text_col="content")
