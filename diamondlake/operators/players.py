@@ -80,3 +80,28 @@ def resolve_players(players: DataFrame, names: DataFrame) -> DataFrame:
         "name", F.coalesce("exact_id", "sub_id").alias("player_id"),
         F.when(F.col("exact_id").isNotNull(), "exact").when(F.col("sub_id").isNotNull(), "substring")
         .alias("match"))
+
+
+def map_person_ids(sightings: DataFrame, players: DataFrame) -> DataFrame:
+    """The stored player behind each (``person_id``, ``name``) of another source, found by name and position.
+
+    ``sightings`` has one row per time and ``position`` that a person was seen. A name, whatever
+    its case, that one player has is that player's (``match`` 'name'). Of several players, the one at a position
+    that the person was seen at is taken ('name and position'), if there is just one; else ``player_id``
+    is NULL ('ambiguous'), as for names that no player has ('none').
+
+    Players are reduced to the lowest and highest id per name, and per name and position: they
+    are equal if there is one player. So a common name never pairs all its players with all its persons.
+    """
+    ends = [F.min("player_id").alias("low"), F.max("player_id").alias("high")]
+    people = players.select("player_id", "position", F.lower("full_name").alias("lname"))
+    by_name = people.groupBy("lname").agg(*ends)
+    by_position = people.filter("position != ''").groupBy("lname", "position").agg(
+        F.min("player_id").alias("low_at"), F.max("player_id").alias("high_at"))
+    seen = sightings.select("person_id", "name", "position").distinct().withColumn("lname", F.lower("name"))
+    found = (seen.join(by_name, "lname", "left").join(by_position, ["lname", "position"], "left").groupBy("person_id", "name")
+             .agg(*[F.min(c).alias(c) for c in ("low", "high", "low_at")], F.max("high_at").alias("high_at")))
+    match = F.expr("""CASE WHEN low IS NULL THEN 'none' WHEN low = high THEN 'name'
+                           WHEN low_at = high_at THEN 'name and position' ELSE 'ambiguous' END""")
+    return found.select("person_id", "name", F.expr("CASE WHEN low = high THEN low WHEN low_at = high_at THEN low_at END")
+                        .alias("player_id"), match.alias("match"))

@@ -7,6 +7,9 @@ separate aggregates is needed.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,3 +153,31 @@ def reconcile_box_scores(games: DataFrame, batting: DataFrame, pitching: DataFra
     agrees = ((F.col("batting_total") == F.col("pitching_total"))
               & ((F.col("measure") != "runs") | (F.col("batting_total") == F.col("final_score"))))
     return rows.withColumn("agrees", F.when(~missing, agrees))
+
+
+# Columns that refer to the id of another table: table -> column -> table referred to.
+REFERENCES = {
+    "players": {"current_team_id": "teams"},
+    "games": {"home_team_id": "teams", "away_team_id": "teams"},
+    "box_scores_batting": {"game_id": "games", "player_id": "players", "team_id": "teams"},
+    "box_scores_pitching": {"game_id": "games", "player_id": "players", "team_id": "teams"},
+    "play_by_play": {"game_id": "games", "batter_id": "players", "pitcher_id": "players"},
+}
+_IDS = {"teams": "team_id", "games": "game_id", "players": "player_id"}
+
+
+def audit_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Ids that stored rows refer to and no table holds, with the number of rows that do.
+
+    ``tables`` maps the names in ``REFERENCES``, and ``teams``, to their rows. Each table is read
+    once for all its references, and only one row per column and id leaves a task. NULL refers to nothing.
+    """
+    used = []
+    for name, columns in REFERENCES.items():
+        refs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("to"), F.col(c).cast("long").alias("missing_id"))
+                         for c, to in columns.items()])
+        used.append(tables[name].select(F.lit(name).alias("table_name"), F.inline(refs)).filter("missing_id IS NOT NULL")
+                    .groupBy("table_name", "column_name", "to", "missing_id").agg(F.count("*").alias("row_count")))
+    held = [tables[name].select(F.lit(name).alias("to"), F.col(c).cast("long").alias("missing_id")) for name, c in _IDS.items()]
+    return (reduce(DataFrame.unionByName, used).join(reduce(DataFrame.unionByName, held), ["to", "missing_id"], "left_anti")
+            .select("table_name", "column_name", "missing_id", "row_count"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diamondlake.operators import lineup, regression, reports
+from diamondlake.operators import batting_order, lineup, parks, regression, reports
 from diamondlake.plans.sqlparts import rates, rnd, sums
 from diamondlake.sources.tables import Warehouse
+from diamondlake.sources.writer import stage
 
 _R = rates()
 
@@ -417,3 +418,16 @@ def filter_team_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def search_teams(spark: SparkSession, root: str) -> DataFrame:
     return reports.search_teams(team_slot_stats(spark, root), SEARCH_PATTERN)
+
+
+def batting_order_what_if(spark: SparkSession, root: str) -> DataFrame:
+    """Runs each team-season's lineup would score with its ninth hitter in any other place."""
+    w = Warehouse(spark, root)
+    return batting_order.batting_order_what_if(w.box_scores_batting, w.games)
+
+
+def park_adjusted_batting(spark: SparkSession, root: str) -> DataFrame:
+    """Every batter's season against the league's average, with the effects of ballparks taken out."""
+    w = Warehouse(spark, root)
+    by_park = stage(spark, parks.batting_by_park(w.box_scores_batting, w.games), "batting-by-park")
+    return parks.park_adjusted_batting(by_park, parks.park_effects(w.games))

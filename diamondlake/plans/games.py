@@ -357,3 +357,20 @@ def reconcile_box_scores(spark: SparkSession, root: str) -> DataFrame:
     if repeated := Q.repeated_ids(w.players).count():
         warnings.warn(f"{repeated} player ids have more than one row in players", stacklevel=2)
     return Q.reconcile_box_scores(w.games, w.box_scores_batting, w.box_scores_pitching)
+
+
+def _references_sql() -> str:
+    keys = {"teams": "team_id", "games": "game_id", "players": "player_id"}
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(*) AS row_count FROM {table} r "
+        f"WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {to} t WHERE t.{keys[to]} = r.{column}) GROUP BY {column}"
+        for table, columns in Q.REFERENCES.items() for column, to in columns.items())
+
+
+AUDIT_REFERENCES_SQL = _references_sql()
+
+
+def audit_references(spark: SparkSession, root: str) -> DataFrame:
+    """Find stored rows that refer to games, teams or players which the warehouse lacks."""
+    w = Warehouse(spark, root)
+    return Q.audit_references({name: w.table(name) for name in ("teams", *Q.REFERENCES)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from diamondlake.operators import players
 from diamondlake.sources import feeds
 from diamondlake.sources.tables import Warehouse
 
@@ -349,3 +350,32 @@ def starting_lineups(spark: SparkSession, root: str) -> DataFrame:
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return feeds.payload_quarantine({name: w.table(name) for name in FEEDS})
+
+
+MAP_PERSON_IDS_SQL = f"""
+WITH landed AS (SELECT DISTINCT payload FROM boxscore_feed WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+entries AS (
+  SELECT unnest([json_extract(payload, '$.awayBatters[*]'), json_extract(payload, '$.awayPitchers[*]'),
+                 json_extract(payload, '$.homeBatters[*]'), json_extract(payload, '$.homePitchers[*]')]) AS list
+  FROM landed),
+people AS (SELECT unnest(list) AS x FROM entries),
+seen AS (
+  SELECT DISTINCT {int_text_sql("json_extract_string(x, '$.personId')")} AS person_id,
+         json_extract_string(x, '$.name') AS name, json_extract_string(x, '$.position') AS position
+  FROM people),
+persons AS (SELECT person_id, name, list(position) AS positions FROM seen WHERE person_id <> 0 AND name <> '' GROUP BY ALL),
+candidates AS (
+  SELECT s.person_id, s.name, list(p.player_id) FILTER (p.player_id IS NOT NULL) AS ids,
+         list(p.player_id) FILTER (p.position <> '' AND list_contains(s.positions, p.position)) AS at_position
+  FROM persons s LEFT JOIN players p ON lower(p.full_name) = lower(s.name) GROUP BY ALL)
+SELECT person_id, name, CASE WHEN len(ids) = 1 THEN ids[1] WHEN len(at_position) = 1 THEN at_position[1] END AS player_id,
+       CASE WHEN ids IS NULL THEN 'none' WHEN len(ids) = 1 THEN 'name' WHEN len(at_position) = 1 THEN 'name and position'
+            ELSE 'ambiguous' END AS match
+FROM candidates
+"""
+
+
+def map_person_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Find the stored player behind every person in landed box scores, for feeds with ids of their own."""
+    w = Warehouse(spark, root)
+    return players.map_person_ids(feeds.landed_persons(w.boxscore_feed), w.players)

@@ -10,13 +10,17 @@ table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondlake.operators import games as G
+from diamondlake.operators import lineup
 from diamondlake.operators import maintenance as M
+from diamondlake.plans import analysis
+from diamondlake.plans import maintenance as merges
 from diamondlake.sources import feeds, files
 from diamondlake.sources.tables import Warehouse
 from diamondlake.sources.writer import Saver, stage
@@ -124,3 +128,41 @@ def backfill_games(spark: SparkSession, root: str, with_plays: bool = True,
         saver.append("play_by_play", M.new_plays(w.play_by_play, parsed, w.games), w.play_by_play)
         extra["play_games"] = play_ids
     return saver.summary(extra)
+
+
+def _over(sql: str, **tables: str) -> str:
+    """DuckDB SQL reading other tables in place of the named ones."""
+    return re.sub(rf"\b({'|'.join(tables)})\b(?!_)", lambda m: tables[m[1]], sql)
+
+
+REFRESH_NINTH_HITTERS_SQL = f"""
+WITH merged_games AS MATERIALIZED ({merges.UPSERT_GAMES_SQL}),
+merged_lines AS MATERIALIZED ({_over(merges.UPSERT_BATTING_LINES_SQL, games="merged_games")}),
+slots AS MATERIALIZED ({_over(merges.LINEUP_REPAIR_SQL, games="merged_games", box_scores_batting="merged_lines")}),
+repaired AS MATERIALIZED (
+  SELECT m.* REPLACE (s.batting_order AS batting_order) FROM merged_lines m JOIN slots s USING (game_id, player_id))
+SELECT * FROM ({_over(analysis.TEAM_SLOT_STATS_SQL, games="merged_games", box_scores_batting="repaired")}) t
+"""
+
+
+def refresh_ninth_hitters(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Take in newly landed schedules and box scores, repair the lineups, and rate every team's ninth hitters.
+
+    Games and batting lines are saved to ``target``, by default a fresh folder; give ``root`` to refresh
+    in place. Landings that can't be read go to the target's quarantine table. Each payload is parsed once.
+    """
+    w, saver = Warehouse(spark, root), Saver(spark, root, target)
+    schedules, boxes = (stage(spark, feeds.read_landings(w.table(feed), feed), f"refresh-{feed}")
+                        for feed in ("schedule_feed", "boxscore_feed"))
+    saver.side_table(merges.LANDING_QUARANTINE, feeds.payload_quarantine({"schedule_feed": schedules, "boxscore_feed": boxes}),
+                     ["feed", "sequence"])
+    sched = stage(spark, feeds.ingest_schedule(schedules), "refresh-schedule")
+    games = stage(spark, M.upsert_games(w.games, sched, _keep(w.games, M.GAME_OUTPUT)), "refresh-games")
+    stored = w.box_scores_batting
+    lines = stage(spark, M.upsert_batting_lines(stored, feeds.ingest_batting(boxes, games, replays_once=False), games,
+                                                _keep(stored, M.BATTING_OUTPUT)), "refresh-batting")
+    repaired = stage(spark, M.lineup_repair(lines, games, boxes), "refresh-lineups")
+    saver.save("games", games, sched)
+    # Merged lines have no slot until the repair, so these are all lines that may have changed.
+    saver.save("box_scores_batting", repaired, lines.filter(F.col("batting_order").isNull()))
+    return lineup.team_slot_stats(repaired, games, w.teams)

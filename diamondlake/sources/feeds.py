@@ -292,6 +292,20 @@ def unknown_game_landings(boxscore_feed: DataFrame, games: DataFrame) -> DataFra
             .join(games.select(F.col("game_pk").alias("key")), "key", "left_anti"))
 
 
+def _sightings() -> Column:
+    """Everyone in a parsed box score, away batters first, home pitchers last."""
+    lists = [("awayBatters", "a"), ("awayPitchers", "b"), ("homeBatters", "c"), ("homePitchers", "d")]
+    return F.concat(*[F.transform(F.coalesce(F.col(f"j.{n}"), F.array()), _sighting(tag)) for n, tag in lists])
+
+
+def landed_persons(boxscore_feed: DataFrame) -> DataFrame:
+    """``person_id``, ``name`` and ``position`` of every named entry in every landed box score, of known games or not."""
+    people = F.transform(_sightings(), lambda x: F.struct(
+        int_or_null(x["personId"], "long").alias("person_id"), x["name"].alias("name"), _blank(x["position"]).alias("position")))
+    named = F.filter(people, lambda x: (x["person_id"] != 0) & (x["name"] != ""))
+    return _parsed(boxscore_feed, BOXSCORE_SCHEMA).select(F.inline(named))
+
+
 PLAYER_COLUMNS = ["full_name", "first_name", "last_name", "position", "bat_side", "pitch_hand"]
 
 
@@ -306,9 +320,7 @@ def players_from_boxscores(boxscore_feed: DataFrame, games: DataFrame) -> DataFr
     """One player row per person seen in box scores of known games, first sighting winning."""
     p = _parsed(boxscore_feed, BOXSCORE_SCHEMA).join(
         games.select(F.col("game_pk").alias("key")), "key", "left_semi")
-    lists = [("awayBatters", "a"), ("awayPitchers", "b"), ("homeBatters", "c"), ("homePitchers", "d")]
-    tagged = [F.transform(F.coalesce(F.col(f"j.{n}"), F.array()), _sighting(tag)) for n, tag in lists]
-    ex = p.select("sequence", F.posexplode(F.concat(*tagged)).alias("pos", "x"))
+    ex = p.select("sequence", F.posexplode(_sightings()).alias("pos", "x"))
     name = _blank(F.col("x.name"))
     first, last = _split_name(name)
     rows = ex.select(

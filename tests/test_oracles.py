@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows
-from diamondlake.plans import analysis, exports, games, ingest, maintenance, plays, spray, streams, study
+from diamondlake.plans import analysis, exports, games, ingest, loads, maintenance, plays, spray, streams, study
 
 CASES = [(mod, name[:-4].lower(), getattr(mod, name))
-         for mod in (analysis, exports, games, ingest, maintenance, plays, spray, streams, study) for name in dir(mod) if name.endswith("_SQL")]
+         for mod in (analysis, exports, games, ingest, loads, maintenance, plays, spray, streams, study) for name in dir(mod) if name.endswith("_SQL")]
 
 
 @pytest.mark.parametrize("mod,job,sql", CASES, ids=[c[1] for c in CASES])
