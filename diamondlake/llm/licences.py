@@ -56,8 +56,10 @@ _SPDX = (r"(?i:SPDX-License-Identifier):[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*"
          r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)")
 # Terms on a smaller share of the files weigh the same, so that weights don't grow with the number of files.
 _RARE = 0.01
-# Texts of more terms are found in other files by their opening.
-_LONGEST_NOTICE, _OPENING, _ANCHORS = 250, 25, 5
+# Texts of more terms are found in other files by passages of 25 terms, one in every 250.
+_LONGEST_NOTICE, _PASSAGE, _ANCHORS = 250, 25, 5
+# Texts are searched in blocks of so many terms, each with its surroundings.
+_BLOCK = 2000
 
 
 def _terms(text: str) -> list[str]:
@@ -84,8 +86,38 @@ def term_weights(files: DataFrame, text_col: str = "text") -> DataFrame:
                   .select("term", (1 + F.log(total / F.col("count"))).alias("weight")), "term-weights")
 
 
-def _passages(words: Column, templates: list[list[str]], named: list[str | None], weight: dict[str, float]) -> Column:
-    """Passages of ``words`` that lie around a template's telling terms as the template does."""
+def _telling_passages(terms: list[str], others: list[list[str]]) -> list[list[str]]:
+    """The opening of a long text, and from every 250 terms of it the first passage that half differs from all ``others``."""
+    def runs(text: list[str]) -> list[tuple[str, ...]]:
+        return [tuple(text[i:i + 5]) for i in range(len(text) - 4)]
+
+    shared = {run for text in others for run in runs(text)}
+    own = [run not in shared for run in runs(terms)]
+    passages = [terms[:_PASSAGE]]
+    for start in range(_PASSAGE, len(terms) - _PASSAGE, _LONGEST_NOTICE):
+        places = range(start, min(start + _LONGEST_NOTICE, len(terms)) - _PASSAGE + 1)
+        first = next((i for i in places if 2 * sum(own[i:i + _PASSAGE - 4]) > _PASSAGE - 4), None)
+        if first is not None:
+            passages.append(terms[first:first + _PASSAGE])
+    return passages
+
+
+def _blocks(words: Column, whole: Column) -> Column:
+    """``words`` in blocks, each with as many words before and after it as the longest notice has.
+
+    Work within a block is bounded, so a file takes time in proportion to its length. If ``whole``
+    is true, all words follow as a passage of their own.
+    """
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1, F.lit(_BLOCK)))
+    before = lambda i: F.least(i, F.lit(_LONGEST_NOTICE))
+    parts = F.transform(starts, lambda i: F.struct(before(i).alias("before"), F.slice(
+        words, i - before(i) + 1, before(i) + _BLOCK + _LONGEST_NOTICE).alias("words"), F.lit(False).alias("whole")))
+    return F.when(whole, F.concat(parts, F.array(F.struct(F.lit(0).alias("before"), words.alias("words"), F.lit(True).alias("whole"))))
+                  ).otherwise(parts)
+
+
+def _passages(blocks: DataFrame, templates: list[list[str]], named: list[str | None], weight: dict[str, float]) -> DataFrame:
+    """Each block's ``passages`` that lie around a template's telling terms as the template does, in place of its words."""
     places: dict[str, set[tuple[int, int]]] = {}
     for passage, name in zip(templates, named, strict=True):
         if len(passage) > _LONGEST_NOTICE:
@@ -96,11 +128,18 @@ def _passages(words: Column, templates: list[list[str]], named: list[str | None]
                 places.setdefault(term, set()).add((i, len(passage)))
     offsets = F.from_json(F.lit(json.dumps({t: [{"before": i, "size": n} for i, n in sorted(p)] for t, p in places.items()})),
                           "map<string, array<struct<before: int, size: int>>>")
-    found = F.filter(F.transform(words, lambda t, i: F.when(t.isin(list(places)), F.struct(t.alias("term"), i.alias("at")))),
+    within = lambda i: ~F.col("whole") & (i >= F.col("before")) & (i < F.col("before") + _BLOCK)
+    found = F.filter(F.transform("words", lambda t, i: F.when(t.isin(list(places)) & within(i), F.struct(t.alias("term"), i.alias("at")))),
                      lambda x: x.isNotNull())
-    spans = F.array_distinct(F.flatten(F.transform(found, lambda x: F.transform(F.try_element_at(offsets, x["term"]), lambda o: F.struct(
-        F.greatest(x["at"] - o["before"], F.lit(0)).alias("start"), o["size"].alias("size"))))))
-    return F.transform(spans, lambda s: F.slice(words, s["start"] + 1, s["size"]))
+    # A span is one number, start * 1000 + size, as distinct numbers are found by hashing and distinct structs by comparing all.
+    spans = F.array_distinct(F.flatten(F.transform(found, lambda x: F.transform(
+        F.try_element_at(offsets, x["term"]), lambda o: F.greatest(x["at"] - o["before"], F.lit(0)) * 1000 + o["size"]))))
+    cut = lambda span: F.slice("words", F.floor(span / 1000).cast("int") + 1, span % 1000)
+    # Of equal passages, next to each other once sorted by their hashes, the first is kept.
+    hashed = F.sort_array(F.transform(spans, lambda span: F.struct(F.xxhash64(cut(span)).alias("hash"), span.alias("span"))))
+    first = F.filter("hashed", lambda x, i: (i == 0) | (x["hash"] != F.get("hashed", i - 1)["hash"]))
+    found = F.when(F.col("whole"), F.array("words")).otherwise(F.transform(first, lambda x: cut(x["span"])))
+    return blocks.withColumn("hashed", hashed).withColumn("passages", found).drop("before", "words", "whole", "hashed")
 
 
 def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_cosine: float = 0.6,
@@ -110,7 +149,8 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     Returns one row per input row: the id, ``path``, ``licence``, ``cosine`` (of the
     best passage with its template; 1 for an SPDX tag, whose expression is the licence) and
     ``origin``: ``notice`` for a passage in the file itself, ``directory`` for one inherited; all
-    null if there is neither. Whole texts are scanned. A term weighs by how few files hold it, and
+    null if there is neither. Whole texts are scanned; of long licence texts, parts are
+    found too, by passages that tell them from other licences. A term weighs by how few files hold it, and
     by the logarithm of its count in the passage. Of equally close templates the later by name
     counts; if a directory has several licence files, the closest match does. Files without a path
     have no directory; null texts have no notice. Other columns are not read.
@@ -124,9 +164,11 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     named = [m[1].lower() if (m := re.search(r"\*([\w.-]+)\*", text)) else None for _, text in templates]
     for licence, terms in list(zip(licences, split, strict=True)):
         if len(terms) > _LONGEST_NOTICE:
-            licences.append(licence)
-            split.append(terms[:_OPENING])
-            named.append(None)
+            others = [text for other, text in zip(licences[:len(templates)], split, strict=False) if other != licence]
+            for passage in _telling_passages(terms, others):
+                licences.append(licence)
+                split.append(passage)
+                named.append(None)
     known = _table(spark, [{"term": t} for t in sorted({t for terms in split for t in terms})], "term: string")
     weight = {t: rarest for terms in split for t in terms} | dict(weights.join(F.broadcast(known), "term").collect())
     rows = []
@@ -137,17 +179,17 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     vectors = (_table(spark, rows, "term: string, template: int, x: double, named: boolean")
                .groupBy("term").agg(F.collect_list(F.struct("template", "x", "named")).alias("like")))
 
-    words = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), _words(text_col).alias("words"),
-                         F.regexp_extract(text_col, _SPDX, 1).alias("tag"))
-    passages = _passages(F.col("words"), split, named, weight)
-    whole = F.when(F.col("path").rlike(_LICENCE_FILE), F.array("words")).otherwise(F.array().cast("array<array<string>>"))
-    found = staged(words.select(F.monotonically_increasing_id().alias("row"), "id", "path", "tag",
-                                F.array_distinct(F.concat(whole, passages)).alias("passages")), "licence-passages")
+    words = files.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(path_col).alias("path"),
+                         _words(text_col).alias("words"), F.regexp_extract(text_col, _SPDX, 1).alias("tag"))
+    blocks = (words.withColumn("blocks", _blocks(F.col("words"), F.col("path").rlike(_LICENCE_FILE))).drop("words")
+              .select("row", "id", "path", "tag", F.posexplode_outer("blocks").alias("block", "b"))
+              .select("row", "id", "path", "tag", "block", "b.*"))
+    found = staged(_passages(blocks, split, named, weight), "licence-passages")
 
     # All terms of a file's passages meet in one task, so only this step moves them.
-    terms = (found.where(F.size("passages") > 0).select("row", "passages").repartition("row")
-             .select("row", F.posexplode("passages").alias("passage", "words"))
-             .select("row", "passage", F.explode("words").alias("term")).groupBy("row", "passage", "term").count()
+    terms = (found.where(F.size("passages") > 0).select("row", "block", "passages").repartition("row")
+             .select("row", "block", F.posexplode("passages").alias("place", "words"))
+             .select("row", F.struct("block", "place").alias("passage"), F.explode("words").alias("term")).groupBy("row", "passage", "term").count()
              .join(F.broadcast(weights), "term", "left").join(F.broadcast(vectors), "term", "left")
              .withColumn("x", (1 + F.log("count")) * F.coalesce("weight", F.lit(rarest))))
     own_square = F.array(F.struct(F.lit(-1).alias("template"), F.col("x").alias("x"), F.lit(True).alias("named")))
@@ -162,7 +204,7 @@ def scan_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
         .select("row", F.struct(F.round(F.col("best.product") / F.col("norm"), 6).alias("cosine"), F.col("best.licence")).alias("match"))
         .where(F.col("match.cosine") >= least_cosine).groupBy("row").agg(F.max("match").alias("match")))
     tagged = F.when(F.col("tag") != "", F.struct(F.lit(1.0).alias("cosine"), F.col("tag").alias("licence")))
-    judged = staged(found.drop("passages").join(closest, "row", "left").select(
+    judged = staged(found.where(F.coalesce("block", F.lit(0)) == 0).join(closest, "row", "left").select(
         "id", "path", F.coalesce(tagged, "match").alias("own"),
         F.regexp_extract("path", r"(?s)^(.*/)?", 1).alias("directory")), "licence-notices")
 

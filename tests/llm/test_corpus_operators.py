@@ -241,6 +241,19 @@ def test_headers_texts_and_tags_name_their_licence(spark):
     assert dict(zip(files, found)) == {path: want for path, (_, want) in files.items()}
 
 
+def test_parts_of_long_licence_texts_name_their_licence(spark):
+    texts = dict(licences.TEMPLATES[len(licences.NOTICES):])
+    parts = [("GPL-2.0", 4000, None), ("GPL-3.0", 6000, 20000), ("LGPL-2.1", 8000, None), ("Apache-2.0", 3000, None), ("MPL-2.0", 5000, 9000)]
+    assert _licences(spark, [(f"{name}/x", texts[name][a:b]) for name, a, b in parts]) == [name for name, _, _ in parts]
+
+
+def test_notices_are_found_anywhere_in_long_files(spark):
+    """Also across the ends of blocks, among thousands of mentions of licences that say nothing."""
+    mention, notice = "the gnu tools and the mit campus are mentioned here ", "This is released under the MIT License. "
+    files = [(f"{i}/notes", mention * (195 + i) + notice + mention * 1000) for i in range(0, 12, 2)] + [("x/notes", mention * 2000)]
+    assert _licences(spark, files) == ["MIT"] * 6 + [None]
+
+
 @pytest.mark.parametrize("size", [15, 5000])
 def test_notices_are_found_among_few_and_many_files(spark, size):
     mit = " ".join(dict(licences.TEMPLATES)["MIT"].split())
