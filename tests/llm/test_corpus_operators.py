@@ -60,6 +60,13 @@ def test_close_fingerprints_are_all_found(spark, max_bits):
     assert {tuple(x) for x in found.collect()} == want
 
 
+def test_anchors_are_never_broadcast(spark, capsys):
+    prints = spark.range(2000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    simhash.close_pairs(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_of_odd_rows(docs, empty):
     rows = [tuple(r) for r in simhash.near_duplicates(docs).collect()]
     groups = {i: c for i, _, c in rows}
