@@ -67,6 +67,15 @@ def test_anchors_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_of_many_documents_need_no_broadcast_of_anchors(spark, capsys, monkeypatch):
+    joined = []
+    monkeypatch.setattr(simhash, "connected_components", lambda pairs: joined.append(pairs) or connected_components(pairs))
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', id, id * 7, id * 11, id % 3)").alias("text"))
+    assert simhash.near_duplicates(docs).count() == 300
+    joined[0].explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_near_duplicates_of_odd_rows(docs, empty):
     rows = [tuple(r) for r in simhash.near_duplicates(docs).collect()]
     groups = {i: c for i, _, c in rows}
