@@ -217,6 +217,21 @@ def test_repeated_blocks_of_a_host_go_and_articles_stay(spark):
     assert all("says something" in found[i] and "every page" not in found[i] for i in range(5))
 
 
+def test_repetition_decides_which_container_holds_the_articles(spark):
+    teaser = '<article class="card">Read this. It is on every page. Nobody reads it.</article>'
+    story = '<div class="story-{0}">Only page {0} says a{0}. It also says b{0}. And then c{0}. And d{0}.</div>'
+    copied = "<div class='x'>New {0}.</div><article>Told by many. Over and over. By every page. In the same words. Again.</article>"
+    pages = [(i, f"http://cards.com/{i}", teaser + story.format(i)) for i in range(5)]
+    pages += [(10 + i, f"http://copies.com/{i}", copied.format(i)) for i in range(4)]
+    pages += [(20 + i, f"http://stories.com/{i}", "<div>One and the same line of words is on every page here</div>" + story.format(i // 4))
+              for i in range(12)]
+    found = {x.page_id: x.text for x in page_text.main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Only page {i} says a{i}. It also says b{i}. And then c{i}. And d{i}." for i in range(5))
+    assert all(found[10 + i] == "Told by many. Over and over. By every page. In the same words. Again." for i in range(4))
+    assert all(found[20 + i] == found[i // 4] for i in range(12))
+
+
 def test_text_on_few_pages_of_a_large_host_goes(spark):
     notice = "<div>Notice {0} is n{0} for a{0} b{0} c{0} d{0} e{0} f{0}</div>"
     pages = [(i, f"http://h.com/{i}", (notice.format(i % 20) if i < 60 else "") + f"<p>{i} is said here") for i in range(6000)]
