@@ -8,6 +8,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from diamondlake.llm import segmentation
 from diamondlake.llm.segmentation import Pieces, model_content
 
 
@@ -54,3 +55,18 @@ def test_common_words_stay_whole(pieces, path):
     ids = pieces.encode([text], 1)[0][0]
     assert [own.id_to_piece(int(i)) for i in pieces.encode(["The cat sat"], 1)[0][0]] == ["▁The", "▁cat", "▁sat"]
     assert len(ids) <= 1.02 * len(own.encode(text))
+
+
+def test_full_memory_keeps_the_words_met_first(path, monkeypatch):
+    monkeypatch.setattr(segmentation, "_REMEMBERED", 8)
+    pieces = Pieces(model_content(path))
+    pieces.encode(["the cat sat"], 1)
+    pieces.encode(["one two three four"], 1)
+    known = set(pieces.known)
+    (ids, *_), = pieces.encode(["the dogs ran far away"], 1)
+    assert " the" in known & set(pieces.known) and len(pieces.known) <= 8
+    assert pieces.decode(ids.tolist()) == "the dogs ran far away"
+    learned = []
+    monkeypatch.setattr(pieces, "_learn", learned.append)
+    pieces.encode(["the cat sat"], 1)
+    assert learned == [set()]
