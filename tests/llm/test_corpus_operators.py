@@ -99,6 +99,14 @@ def test_repeated_passage_stays_in_the_first_document_only(spark, words, empty):
     assert sentence_spans.remove_repeated_runs(empty).columns == empty.columns
 
 
+def test_a_filter_on_cleaned_texts_does_not_clean_them_again(spark, docs, capsys):
+    kept = corpus_pipeline.repeated_passages(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    texts = [x.text for x in sentence_spans.remove_repeated_runs(docs).collect()]
+    assert sorted(x.text for x in kept.collect()) == sorted(t for t in texts if t and t.strip(" "))
+
+
 def test_pieces_of_a_text_join_to_it():
     text = "A b.  C\n\n d " + "long word " * 60 + "end?! x"
     assert "".join(piece for piece, _ in sentence_spans.sentences(text)) == text
